@@ -1,0 +1,54 @@
+"""Cutting an ordered table into slices of similar size, so that each can be sorted by itself.
+
+The split points are rows of the table, compared on the whole sort key. Slices are therefore
+balanced for any distribution, even if most rows tie in the leading columns. The choice of split
+points affects only the balance, never a result.
+
+Both steps are SQL text, because the published views need them too.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from tillhouse.execution import shuffle_partitions
+
+_SLICES_PER_PARTITION = 16
+
+
+def slice_count(spark: SparkSession) -> int:
+    """Enough slices for their uneven sizes to average out over the shuffle partitions."""
+    return shuffle_partitions(spark) * _SLICES_PER_PARTITION
+
+
+def split_points_sql(source: str, sort_key: Sequence[str], slices: int) -> str:
+    """A query for fewer than ``slices`` sort keys, drawn evenly from the rows of ``source``.
+
+    One hash deals the rows into lots and another picks a row from each lot. That takes a single
+    pass, needs no row count and gives the same points however the rows are partitioned.
+    """
+    key = ", ".join(sort_key)
+    drawn = ", ".join(f"min_by({column}, _draw) AS {column}" for column in sort_key)
+    return f"""
+        SELECT {drawn}
+        FROM (SELECT {key}, xxhash64({key}) AS _draw FROM {source})
+        GROUP BY pmod(hash(_draw), {max(slices - 1, 1)})
+    """
+
+
+def sliced_sql(source: str, split_points: str, sort_key: Sequence[str], slices: int) -> str:
+    """A query that adds ``_slice``, the number of split points at or before the row.
+
+    It also adds ``_sort_key``, the key columns as one struct. The binary search is written out
+    step by step, because a lambda would take the query out of generated code.
+    """
+    key = f"struct({', '.join(sort_key)})"
+    query = f"""
+        SELECT *, {key} AS _sort_key, 0 AS _slice,
+            (SELECT sort_array(collect_list({key})) FROM {split_points}) AS _points
+        FROM {source}
+    """
+    for bit in reversed(range(max(slices - 1, 1).bit_length())):
+        stride = f"IF(get(_points, _slice + {2**bit - 1}) <= _sort_key, {2**bit}, 0)"
+        query = f"SELECT * EXCEPT (_slice), _slice + {stride} AS _slice FROM ({query})"
+    return f"SELECT * EXCEPT (_points) FROM ({query})"
