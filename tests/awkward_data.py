@@ -10,7 +10,7 @@ from decimal import Decimal
 from tests.helpers import date_row
 from tillhouse.schemas import SALES_COLUMNS
 
-LABELS = [None, "", "North", "north", "North ", "Süd", "Süd"]
+LABELS = [None, "", "North", "north", "North ", "Süd", "Su\u0308d"]
 NAMES = [
     *LABELS,
     'Shelf, 24" wide',
@@ -26,13 +26,13 @@ NAMES = [
     "#hash",
     "NA",
     "null",
-    "﻿marked",
-    "～",
+    "\ufeffmarked",
+    "\uff5e",
     "🌿",
     "long " * 2000,
 ]
 CUSTOMER_IDS = [None, "", " C1", "c1", *(f"C{number}" for number in range(1, 60))]
-PRODUCT_IDS = [None, "", "P1 ", "🌿", "～", *(f"P{number}" for number in range(1, 40))]
+PRODUCT_IDS = [None, "", "P1 ", "🌿", "\uff5e", *(f"P{number}" for number in range(1, 40))]
 GOOD_AMOUNTS = [None, "0", "-0", "10", "10", "1.005", "-1.005", "-0.004", "007.5", "2.4" + "9" * 17]
 BAD_AMOUNTS = ["", "tbd", "1,204.50", "1e3", " 5", "5\n", "+5", ".5", "5.", "1" * 13, "٥"]
 GOOD_DATES = ["29/2/2020", "29/02/2000", "1/1/1900", "31/12/2099", "30/12/2011", "5/1/2019"]
@@ -83,16 +83,18 @@ def _csv_lines(draw: random.Random, extract: list[dict]) -> list[dict]:
         return text if plain else '"' + text.replace('"', '""') + '"'
 
     def body(columns: list[str]) -> list[str]:
-        lines = [",".join(cell(row.get(name)) for name in columns) for row in draw.sample(extract, 60)]
+        sampled = draw.sample(extract, 60)
+        lines = [",".join(cell(row.get(name)) for name in columns) for row in sampled]
         line = lines[0]
-        broken = ["", " ", line + ",", line.rpartition(",")[0], '"' + line, 'x"y' + line, line + '"']
+        broken = ["", " ", line + ",", line.rpartition(",")[0]]
+        broken += ['"' + line, 'x"y' + line, line + '"']
         return draw.sample(lines + broken, len(lines) + len(broken))
 
     plain = list(SALES_COLUMNS)
     shuffled = draw.sample([*plain, "remark"], len(plain) + 1)
     files = {
         -3: [",".join(plain), *body(plain), ",".join(plain)],
-        2: ["﻿" + ",".join(f'" {name.upper()}\t"' for name in shuffled), *body(shuffled)],
+        2: ["\ufeff" + ",".join(f'" {name.upper()}\t"' for name in shuffled), *body(shuffled)],
         10: [",".join(plain[::-1]).title().replace("_", "-"), *body(plain[::-1])],
         11: [",".join(plain).replace("_", " ") + ",", *body([*plain, ""])],
         20: [",".join(plain)],

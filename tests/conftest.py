@@ -3,14 +3,20 @@
 import os
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
 from tests.helpers import write_tables
 
 settings.register_profile(
-    "spark", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark",
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
+    # Shrinking a failure would run hundreds of Spark jobs.
+    phases=[Phase.explicit, Phase.generate],
 )
 settings.load_profile("spark")
 
@@ -42,7 +48,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """The sample retailer, with 400,000 facts: enough to judge the models."""
+    """The sample retailer, with 400,000 facts: enough to measure the models' accuracy."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

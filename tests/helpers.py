@@ -1,18 +1,23 @@
 """Building small inputs, and comparing Spark's results with DuckDB's."""
 
+import csv
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse import Warehouse
 from tillhouse.schemas import RAW_CSV_LINES, RAW_SALES, STAR_TABLES
+from tillhouse.sources import files
 
 TABLES = {"raw_sales": RAW_SALES, "raw_csv_lines": RAW_CSV_LINES, **STAR_TABLES}
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -88,6 +93,30 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(map(tuple, result.select(*columns or result.columns).collect()))
 
 
+def csv_rows(folder: Path) -> list[list[str]]:
+    """The header and all records of an exported report, read without Spark."""
+    parts = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="") as part:
+            parts.append(list(csv.reader(part)))
+    return [parts[0][0], *(record for part in parts for record in part[1:])]
+
+
+@contextmanager
+def stopped_at(path_part: str, after_marking: bool = False):
+    """Expect the block to die when it marks a batch or stage with this in its path as complete."""
+    touch = files.touch
+
+    def die(spark, path: str) -> None:
+        if after_marking or path_part not in path:
+            touch(spark, path)
+        if path_part in path:
+            raise RuntimeError("stopped by the test")
+
+    with patch.object(files, "touch", die), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, months_apart
 from tillhouse.functions.money import share_pct, total, total_or_zero
-from tillhouse.operators.running import with_running_totals
+from tillhouse.operators.running import rough_position, with_running_totals
 from tillhouse.schemas import TOTAL
 from tillhouse.warehouse.star import Warehouse
 
@@ -42,10 +42,11 @@ def running_accounts(warehouse: Warehouse) -> DataFrame:
     """Every purchase with its line number, the spend so far and the days since the one before."""
     lines = with_running_totals(
         purchases(warehouse).select("saleskey", "customerkey", "fulldate", "totalsales"),
-        by=["customerkey"],
-        order_by=[F.col("fulldate"), F.col("saleskey")],
+        by="customerkey",
+        order_by=["fulldate", "saleskey"],
+        position=rough_position(F.unix_date("fulldate"), F.col("saleskey")),
         totals={"line_number": F.lit(1), "spend": F.coalesce("totalsales", F.lit(0))},
-        previous={"previous_date": F.col("fulldate")},
+        previous="previous_date",
     )
     return lines.select(
         "saleskey",

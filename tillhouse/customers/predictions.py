@@ -39,7 +39,10 @@ def lapse_probabilities(warehouse: Warehouse, cutoff: date, months: int = 6) ->
     ]
     probability = F.lit(0.5) if examples.isEmpty() else fit_logistic(examples, features, lapsed)
     return histories.where(F.col("origin") == cutoff).select(
-        "customerkey", "recency_days", lapsed.alias("lapsed"), probability.alias("lapse_probability")
+        "customerkey",
+        "recency_days",
+        lapsed.alias("lapsed"),
+        probability.alias("lapse_probability"),
     )
 
 
@@ -78,7 +81,7 @@ def spend_predictions(warehouse: Warehouse, cutoff: date, months: int = 6) -> Da
         "customerkey",
         F.col("recent_spend").alias("previous_spend"),
         F.col("next_spend").alias("actual_spend"),
-        predicted.alias("predicted_spend"),
+        F.round(predicted, 2).alias("predicted_spend"),
     )
 
 

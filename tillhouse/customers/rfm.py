@@ -1,6 +1,7 @@
 """Recency, frequency and monetary value (RFM): metrics, quartile scores and named segments."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.functions.ordering import largest_first, place_in
-from tillhouse.operators.tiles import with_tiles
+from tillhouse.operators.tiles import Tiling
+from tillhouse.sources.scratch import materialise
 from tillhouse.warehouse.star import Warehouse
 
 QUARTILES = 4
 # What each score ranks by, ascending: the most recent, frequent and valuable customers come first.
 RANKINGS = {"r_score": "recency_days", "f_score": "-frequency", "m_score": "-monetary"}
+QUARTILE_SCORES = Tiling(RANKINGS, key="customerkey", tiles=QUARTILES)
 
 # The segment names, in display order.
 SEGMENTS = ("Champions", "Loyal Customers", "Potential Loyalists", "At Risk", "Lost / Inactive")
@@ -55,7 +58,7 @@ def rfm_scores(metrics: DataFrame, best_is_high: bool = False, by: Sequence[str]
         best_is_high: score the best quartile 4 instead of 1.
         by: score each group of these columns by itself.
     """
-    scores = with_tiles(metrics, RANKINGS, "customerkey", QUARTILES, by)
+    scores = replace(QUARTILE_SCORES, by=by).apply(metrics)
     if best_is_high:
         scores = scores.withColumns({name: QUARTILES + 1 - F.col(name) for name in RANKINGS})
     return scores.withColumn("rfm_segment", F.concat_ws("", *RANKINGS))
@@ -98,11 +101,14 @@ def regional_scores(warehouse: Warehouse, as_of: date | None = None) -> DataFram
     """Quartile scores within each customer's own region, so every market has a best quarter."""
     regions = warehouse.table("dimcustomer").select("customerkey", "region")
     scores = rfm_scores(rfm_metrics(warehouse, as_of).join(regions, "customerkey"), by=["region"])
-    return scores.select("customerkey", "region", "recency_days", "frequency", "monetary", *RANKINGS)
+    return scores.select(
+        "customerkey", "region", "recency_days", "frequency", "monetary", *RANKINGS
+    )
 
 
 def approximate_scores(metrics: DataFrame) -> DataFrame:
     """Scores from sketched quartile cut-offs, 1 being best. Equal customers get equal scores."""
+    metrics = materialise(metrics)
     values = {
         name: F.coalesce(F.expr(ranking).cast("double"), F.lit(float("-inf")))
         for name, ranking in RANKINGS.items()

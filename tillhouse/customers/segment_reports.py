@@ -21,9 +21,10 @@ def segments_as_of(warehouse: Warehouse, days: list[date]) -> DataFrame:
     """
     all_days = F.lit(sorted(days)).cast("array<date>")
     stretch = F.size(F.filter(all_days, lambda day: day < F.col("fulldate")))
-    stretches = warehouse.table("dimdate").select("datekey", "fulldate", stretch.alias("stretch"))
+    dates = warehouse.table("dimdate").select("datekey", "fulldate", stretch.alias("stretch"))
+    covered = dates.where(F.col("stretch") < len(days))
     purchases = (
-        lookup(warehouse.facts, {"datekey": stretches.where(stretch < len(days))}, "inner")
+        lookup(warehouse.facts, {"datekey": covered}, "inner", calendars=["datekey"])
         .groupBy("customerkey", "stretch")
         .agg(*purchase_measures())
     )

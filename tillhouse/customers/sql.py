@@ -12,7 +12,8 @@ def scored(customers: str, within: str = "", best_is_high: bool = False) -> str:
         ))::INT AS {letter}_score"""
         for letter, measure in orders.items()
     )
-    return f"SELECT *, {scores}, r_score::TEXT || f_score || m_score AS rfm_segment FROM ({customers})"
+    digits = "r_score::TEXT || f_score || m_score"
+    return f"SELECT *, {scores}, {digits} AS rfm_segment FROM ({customers})"
 
 
 def labelled(scores: str) -> str:
@@ -67,7 +68,8 @@ RFM_SCORES_BY_REGION = f"""
 """
 
 RFM_SEGMENT_MIGRATION = f"""
-    SELECT coalesce(earlier.segment_label, 'New') AS from_segment, later.segment_label AS to_segment,
+    SELECT coalesce(earlier.segment_label, 'New') AS from_segment,
+        later.segment_label AS to_segment,
         count(*) AS customer_count, coalesce(sum(spent), 0)::DECIMAL(28, 2) AS revenue
     FROM ({_segments_on("SELECT DATE '2018-12-31'")}) later
     LEFT JOIN ({_segments_on("SELECT DATE '2017-12-31'")}) earlier

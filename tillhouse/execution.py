@@ -7,14 +7,15 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How wide the session's shuffles are."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -29,12 +30,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 
 @contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Cache the frames for the length of the block. Lost blocks are simply computed again."""
-    for frame in frames:
-        frame.persist()
+def shuffles_limited_to(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Narrow the session's shuffles for the length of the block; no limit changes nothing."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, partitions or usual))
     try:
         yield
     finally:
-        for frame in frames:
-            frame.unpersist()
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -20,7 +20,8 @@ def intermittent_forecast(weeks: DataFrame, by: Sequence[str], weight: float = 0
         weight: how far each selling week moves both estimates.
     """
     week = F.col("period_start")
-    selling_week = F.when(F.col("revenue") > 0, F.struct(week, F.col("revenue").cast("double").alias("size")))
+    size = F.col("revenue").cast("double")
+    selling_week = F.when(size > 0, F.struct(week, size.alias("size")))
     groups = weeks.groupBy(*by).agg(
         F.date_sub(F.min(week), 7).alias("week_before"),
         F.sort_array(F.collect_list(selling_week)).alias("sales"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import months_apart
+from tillhouse.functions.money import or_zero
 from tillhouse.operators.lookup import lookup
 
 HISTORY_MONTHS = 36
@@ -44,13 +45,13 @@ class Market:
         """Learn from the rows of daily or monthly ``period_totals`` that lie before the cutoff."""
         if cutoff.day != 1:
             raise ValueError(f"The cutoff must be the first day of a month: {cutoff}")
-        offset = months_apart("period_start", F.lit(cutoff))
-        known = totals.where(offset.between(-HISTORY_MONTHS, -1))
+        months = totals.withColumn("offset", months_apart("period_start", F.lit(cutoff)))
+        known = months.where(F.col("offset").between(-HISTORY_MONTHS, -1))
         # At most HISTORY_MONTHS rows.
-        by_offset = dict(known.groupBy(offset).agg(F.sum("revenue")).collect())
+        by_offset = dict(known.groupBy("offset").agg(F.sum("revenue")).collect())
         past = np.array([max(by_offset.get(at, 0), 0) for at in range(-HISTORY_MONTHS, 0)], float)
         ahead = _outlook(past[min(by_offset, default=-1) :], horizon)
-        return cls(cutoff, past, ahead, pool, _tilts(known, pool, offset, past))
+        return cls(cutoff, past, ahead, pool, _tilts(known, pool, past))
 
     def offset(self, day: Column | str) -> Column:
         """The offset of the day's month."""
@@ -92,14 +93,18 @@ def _outlook(past: np.ndarray, horizon: int) -> np.ndarray:
     return first_year[months % 12] * growth ** (count + months // 12)
 
 
-def _tilts(known: DataFrame, pool: str, offset: Column, past: np.ndarray) -> DataFrame:
+def _tilts(known: DataFrame, pool: str, past: np.ndarray) -> DataFrame:
     season = past.reshape(-1, 12).sum(axis=0) / (past.sum() or 1)
-    lines = F.sum("line_count") / 12
-    trust = lines / (lines + _HALF_TRUST_LINES)
-
-    def tilt(month: int) -> Column:
-        own = F.sum(F.when(F.pmod(offset, 12) == month, F.col("revenue")).otherwise(0))
-        ratio = F.coalesce(F.try_divide(own, F.sum("revenue") * float(season[month])), F.lit(1.0))
-        return 1 + trust * (F.least(F.greatest(ratio, F.lit(0.0)), F.lit(12.0)) - 1)
-
-    return known.groupBy(pool).agg(F.array(*map(tilt, range(12))).alias("tilt"))
+    by_month = (F.when(F.pmod("offset", 12) == month, F.col("revenue")) for month in range(12))
+    pools = known.groupBy(pool).agg(
+        F.array(*map(F.sum, by_month)).alias("by_month"),
+        F.sum("revenue").alias("revenue"),
+        (F.sum("line_count") / 12).alias("lines"),
+    )
+
+    def tilt(own: Column, common_part: Column) -> Column:
+        ratio = F.try_divide(or_zero(own), F.col("revenue") * common_part)
+        bounded = F.least(F.greatest(F.coalesce(ratio, F.lit(1.0)), F.lit(0.0)), F.lit(12.0))
+        return 1 + (bounded - 1) * F.col("lines") / (F.col("lines") + _HALF_TRUST_LINES)
+
+    return pools.select(pool, F.zip_with("by_month", F.lit(season.tolist()), tilt).alias("tilt"))

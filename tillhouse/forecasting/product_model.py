@@ -19,8 +19,14 @@ from tillhouse.sources.scratch import materialise
 from tillhouse.warehouse.star import Warehouse
 
 # The model's features are a product's mean share over so many months.
-_LOOKBACKS = (1, 3, 6, 12, 24)
-_TRAINING_CUTOFFS = 4
+_FEATURES = {
+    "month_share": 1,
+    "quarter_share": 3,
+    "half_year_share": 6,
+    "year_share": 12,
+    "two_year_share": 24,
+}
+_TRAINING_ORIGINS = 4
 
 
 def product_forecast(warehouse: Warehouse, cutoff: date, horizon: int = 3) -> DataFrame:
@@ -33,64 +39,57 @@ def product_forecast(warehouse: Warehouse, cutoff: date, horizon: int = 3) -> Da
         F.sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count")
     )
     market = Market.fit(materialise(pools), "subcategory", cutoff, horizon)
-    products = materialise(_share_histories(months, market, horizon))
+    histories = materialise(_share_histories(months, market, horizon))
 
     ahead = F.col("ahead")
-    share = F.greatest(_fit_share(products, horizon), F.lit(0.0))
+    share = F.greatest(_fit_share(histories.where(F.col("origin") < 0)), F.lit(0.0))
     return (
-        products.withColumn("origin", F.lit(0))
-        .withColumn("share", share)
-        .select("productkey", "tilt", "share", F.posexplode("actuals").alias("ahead", "actual"))
+        market.with_tilt(histories.where(F.col("origin") == 0))
+        .select("*", F.posexplode("actuals").alias("ahead", "actual"))
         .select(
             "productkey",
             F.add_months(F.lit(cutoff), ahead).alias("period_start"),
             "actual",
-            (F.col("share") * market.size(ahead)).alias("forecast"),
+            F.round(share * market.size(ahead), 2).alias("forecast"),
         )
     )
 
 
 def _share_histories(months: DataFrame, market: Market, horizon: int) -> DataFrame:
-    """Per product: the month it ``began``, its past ``shares`` of the market and its actuals."""
-    offset = market.offset("period_start")
-    past = F.when(offset < 0, F.struct(offset.alias("offset"), "revenue"))
-    products = months.groupBy("productkey", "subcategory").agg(
-        F.min(offset).alias("began"),
-        F.sort_array(F.collect_list(past)).alias("past"),
-        actuals(offset, horizon).alias("actuals"),
-    )
+    """Each product's mean shares of the market before and after the cutoff and earlier origins."""
+    offset, origin = F.col("offset"), F.col("origin")
+    origins = [-horizon * back for back in range(_TRAINING_ORIGINS + 1)]
 
-    def as_share(month: Column) -> Column:
-        share = F.try_divide(month["revenue"], market.size(month["offset"]))
-        return F.struct(month["offset"].alias("offset"), F.coalesce(share, F.lit(0.0)).alias("share"))
+    def mean_share(start: Column, end: Column) -> Column:
+        shares = F.sum(F.when((offset >= start) & (offset < end), F.col("share")))
+        months_on_sale = end - F.greatest(start, F.min(offset))
+        return F.coalesce(shares / months_on_sale, F.lit(0.0))
 
     return (
-        market.with_tilt(products.where(F.col("began") < 0))
-        .withColumn("shares", F.transform("past", as_share))
-        .drop("past")
+        market.with_tilt(months)
+        .withColumn("offset", market.offset("period_start"))
+        .withColumn("share", F.try_divide("revenue", market.size(offset)))
+        .repartition("productkey")
+        .withColumn("origin", F.explode(F.lit(origins)))
+        .groupBy("productkey", "subcategory", "origin")
+        .agg(
+            F.min(offset).alias("began"),
+            *(mean_share(origin - back, origin).alias(name) for name, back in _FEATURES.items()),
+            mean_share(origin, origin + horizon).alias("next_share"),
+            actuals(offset, horizon).alias("actuals"),
+        )
+        .where(F.col("began") < origin)
     )
 
 
-def _fit_share(products: DataFrame, horizon: int) -> Column:
-    """The predicted mean share in the months from a row's ``origin`` on."""
-    origin = F.col("origin")
-    features = [_mean_share(F.greatest(origin - back, "began"), origin) for back in _LOOKBACKS]
-    origins = F.lit([-horizon * back for back in range(1, _TRAINING_CUTOFFS + 1)])
-    examples = products.withColumn("origin", F.explode(origins)).where(F.col("began") < origin)
+def _fit_share(examples: DataFrame) -> Column:
+    """The predicted ``next_share``. Without examples to learn from, it is the long-run share."""
+    long_run = F.col("two_year_share")
     count = examples.count()
     if not count:
-        return features[-1]
+        return long_run
+    typical = _TRAINING_ORIGINS / count
     # A product's revenue scatters the more the larger it is, so large products weigh less.
-    typical_share = _TRAINING_CUTOFFS / count
-    weight = 1 / (1 + F.abs(features[-1]) / typical_share)
-    scaled = [feature / typical_share for feature in features]
-    target = _mean_share(origin, origin + horizon) / typical_share
-    return fit_linear(examples, scaled, target, weight) * typical_share
-
-
-def _mean_share(start: Column, end: Column) -> Column:
-    def add(so_far: Column, month: Column) -> Column:
-        within = (month["offset"] >= start) & (month["offset"] < end)
-        return so_far + F.when(within, month["share"]).otherwise(0.0)
-
-    return F.aggregate("shares", F.lit(0.0), add) / (end - start)
+    weight = 1 / (1 + F.abs(long_run) / typical)
+    features = [F.col(name) / typical for name in _FEATURES]
+    return fit_linear(examples, features, F.col("next_share") / typical, weight) * typical

@@ -35,7 +35,9 @@ MONTHLY_SALES_SERIES = _series(
     f"{WHOLE_STAR} WHERE fulldate < '2019-01-01'", "state, subcategory", "month"
 )
 
-WEEKLY_PRODUCT_SERIES = _series(f"{_PRODUCT_SALES} AND fulldate < '2018-12-31'", "productkey", "week")
+WEEKLY_PRODUCT_SERIES = _series(
+    f"{_PRODUCT_SALES} AND fulldate < '2018-12-31'", "productkey", "week"
+)
 
 DAILY_REVENUE_SPIKES = f"""
     SELECT subcategory, period_start AS fulldate, revenue,
@@ -112,7 +114,8 @@ FORECAST_HOLT_WINTERS = f"""
         FROM ({MONTHLY_SALES_SERIES}) GROUP BY ALL HAVING count(*) >= 24
     ),
     smoothing AS (
-        SELECT *, 12 AS seen, list_avg(y[1:12]) AS level, (list_avg(y[13:24]) - level) / 12 AS trend,
+        SELECT *, 12 AS seen, list_avg(y[1:12]) AS level,
+            (list_avg(y[13:24]) - level) / 12 AS trend,
             [value - level FOR value IN y[1:12]] AS seasons
         FROM series
         UNION ALL

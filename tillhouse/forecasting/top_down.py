@@ -30,8 +30,9 @@ def monthly_forecast(
         pool: the one of the ``by`` columns whose series have their season in common.
     """
     market = Market.fit(series, pool, cutoff, horizon)
-    offset, ahead = market.offset("period_start"), F.col("ahead")
-    fitted = series.groupBy(*by).agg(
+    offset, ahead = F.col("offset"), F.col("ahead")
+    months = series.withColumn("offset", market.offset("period_start"))
+    fitted = months.groupBy(*by).agg(
         F.min(offset).alias("began"),
         market.share_of(F.sum(market.weighted(F.col("revenue"), offset))).alias("share"),
         actuals(offset, horizon).alias("actuals"),
@@ -44,7 +45,7 @@ def monthly_forecast(
             F.add_months(F.lit(cutoff), ahead).alias("period_start"),
             (ahead + 1).alias("step"),
             "actual",
-            (F.col("share") * market.size(ahead)).alias("forecast"),
+            F.round(F.col("share") * market.size(ahead), 2).alias("forecast"),
         )
     )
 
@@ -72,8 +73,8 @@ def daily_ranges(sales: DataFrame, group: str, cutoff: date, months: int = 3) ->
     scatter = F.when(offset.between(-_RANGE_MONTHS, -1), F.try_divide(revenue, "expected"))
     quantiles = F.percentile(scatter, list(_RANGE_QUANTILES.values())).over(series)
     bounds = (
-        F.coalesce(F.col("quantiles")[place] * F.col("expected"), F.lit(0.0)).alias(name)
-        for place, name in enumerate(_RANGE_QUANTILES)
+        F.coalesce(F.round(F.get("quantiles", at) * F.col("expected"), 2), F.lit(0.0)).alias(name)
+        for at, name in enumerate(_RANGE_QUANTILES)
     )
     return (
         market.with_tilt(fill_gaps(totals, [group], Grain.DAY, F.lit(end - timedelta(days=1))))

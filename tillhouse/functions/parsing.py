@@ -5,20 +5,33 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import AMOUNT, DATE
 
+_YEAR = "(?:19|20)[0-9]{2}"
+_LEAP_YEAR = "(?:(?:19|20)(?:0[48]|[2468][048]|[13579][26])|2000)"
+_REAL_DAYS = (
+    f"(?:0?[1-9]|1[0-9]|2[0-8])/(?:0?[1-9]|1[0-2])/{_YEAR}",
+    f"(?:29|30)/(?:0?[13-9]|1[0-2])/{_YEAR}",
+    f"31/(?:0?[13578]|1[02])/{_YEAR}",
+    f"29/0?2/{_LEAP_YEAR}",
+)
 # \A and \z, because Java's $ also matches before a final line break.
-_DAY_FIRST_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?:19|20)[0-9]{2}\z"
+_DAY_FIRST_DATE = rf"\A(?:{'|'.join(_REAL_DAYS)})\z"
 _PLAIN_NUMBER = r"\A-?[0-9]{1,12}(?:[.][0-9]{1,18})?\z"
 
 
-def parse_day_first(text: Column) -> Column:
-    """The date in text such as ``7/3/2020``; null unless it is a real day from 1900 to 2099.
+def is_readable_date(text: Column) -> Column:
+    """Whether text such as ``7/3/2020`` is a real date from 1900 to 2099, day before month."""
+    return text.isNotNull() & text.rlike(_DAY_FIRST_DATE)
 
-    The parts are cast as an ISO date, so the session's time zone and parser policy play no part.
+
+def to_day(text: Column) -> Column:
+    """A readable date as a date.
+
+    The parts are cast in ISO order, so the session's time zone and parser policy play no part.
     """
     day = F.substring_index(text, "/", 1)
     month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
     year = F.substring_index(text, "/", -1)
-    return F.when(text.rlike(_DAY_FIRST_DATE), F.concat_ws("-", year, month, day).try_cast(DATE))
+    return F.concat_ws("-", year, month, day).try_cast(DATE)
 
 
 def is_readable_amount(text: Column) -> Column:

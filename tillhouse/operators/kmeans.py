@@ -6,6 +6,7 @@ close to the optimum that one or two passes over the points settle it.
 """
 
 from collections.abc import Sequence
+from itertools import starmap
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,22 +25,21 @@ def assign_clusters(points: DataFrame, coordinates: Sequence[str], k: int) -> Co
 
     Clusters are numbered from 1 by falling mean of the last coordinate.
     """
-    cells = (
-        F.floor(F.greatest(F.least(name, F.lit(_GRID_REACH)), F.lit(-_GRID_REACH)) * _CELLS_PER_UNIT)
-        for name in coordinates
-    )
+    edge = F.lit(_GRID_REACH)
+    on_grid = (F.greatest(-edge, F.least(name, edge)) for name in coordinates)
+    cells = (F.floor(value * _CELLS_PER_UNIT) for value in on_grid)
     sizes, means = _sizes_and_means(points, coordinates, F.struct(*cells))
     if not len(sizes):
         return F.lit(None).cast("int")
     centres = _best_start(means, sizes, k)
 
     for _ in range(_MAX_PASSES):
-        cluster = _nearest(coordinates, centres)
+        cluster = _nearest(coordinates, centres)["index"]
         sizes, means = _sizes_and_means(points, coordinates, cluster)
         if len(means) < k and (spare := _farthest_point(points, coordinates, means)) is not None:
             centres = np.vstack([means, spare])
             continue
-        moving = points.where(cluster != _nearest(coordinates, means)).count()
+        moving = points.where(cluster != _nearest(coordinates, means)["index"]).count()
         if len(means) == len(centres) and moving <= _SETTLED_SHARE * sizes.sum():
             numbers = (-means[:, -1]).argsort(kind="stable").argsort() + 1
             return F.lit(numbers.tolist())[cluster]
@@ -57,23 +57,21 @@ def _sizes_and_means(
     return table[:, 0], table[:, 1:] / table[:, :1]
 
 
-def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> Column:
-    def to(centre: list[float]) -> Column:
-        return sum((F.col(name) - value) ** 2 for name, value in zip(coordinates, centre))
-
-    return F.array(*map(to, centres.tolist()))
+def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:
+    """The squared ``distance`` to the nearest centre, and that centre's ``index``."""
 
+    def to(index: int, centre: list[float]) -> Column:
+        distance = sum((F.col(name) - value) ** 2 for name, value in zip(coordinates, centre))
+        return F.struct(distance.alias("distance"), F.lit(index).alias("index"))
 
-def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _squared_distances(coordinates, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return F.array_min(F.array(*starmap(to, enumerate(centres.tolist()))))
 
 
 def _farthest_point(
     points: DataFrame, coordinates: Sequence[str], centres: np.ndarray
 ) -> tuple[float, ...] | None:
     """The point farthest from every centre, to open a missing cluster; none if all are centres."""
-    distance = F.array_min(_squared_distances(coordinates, centres))
+    distance = _nearest(coordinates, centres)["distance"]
     apart = points.where(distance > 1e-20).select(*coordinates)
     return apart.orderBy(distance.desc(), *coordinates).first()
 
@@ -98,4 +96,5 @@ def _best_start(cells: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
                 break
         return centres
 
-    return min((run() for _ in range(_STARTS)), key=lambda found: sizes @ squared(found).min(axis=1))
+    runs = (run() for _ in range(_STARTS))
+    return min(runs, key=lambda found: sizes @ squared(found).min(axis=1))

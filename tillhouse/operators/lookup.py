@@ -1,15 +1,12 @@
 """Many-to-one joins that cope with both large lookup tables and very frequent keys."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import shuffle_partitions
-
-# The sample only decides which keys are spread over many tasks; every row is joined either way.
-_HOT_KEY_SAMPLE = 0.01
-_MAX_HOT_KEYS = 1000
+from tillhouse.operators.skew import hot_key_hashes, is_among
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -23,6 +20,7 @@ def lookup(
     tables: Mapping[str, DataFrame],
     how: str = "left",
     nulls_match: bool = False,
+    calendars: Collection[str] = (),
 ) -> DataFrame:
     """Add the columns of lookup tables to the rows.
 
@@ -33,29 +31,22 @@ def lookup(
         tables: for each key column of ``rows``, a table that is unique in a column of that name.
         how: ``"left"`` keeps the rows without a match, ``"inner"`` drops them.
         nulls_match: whether a null key finds the table's row with a null key.
+        calendars: the keys whose tables have one row per day, and so are always small enough.
     """
     joined = rows
     for key, table in tables.items():
         members = table.withColumnRenamed(key, "_member")
         own, member = F.col(key), F.col("_member")
         matches = own.eqNullSafe(member) if nulls_match else own == member
-        if fits_broadcast(members):
+        if key in calendars or fits_broadcast(members):
             members = F.broadcast(members)
         else:
-            joined, members = _salted(joined, members, key, _hot_key_hashes(rows, key))
+            joined, members = _salted(joined, members, key, hot_key_hashes(rows, key))
             matches &= F.col("_salt") == F.col("_member_salt")
         joined = joined.join(members, matches, how).drop("_member", "_salt", "_member_salt")
     return joined
 
 
-def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the n most frequent keys. No other key can hold more than 1/n of the rows."""
-    wanted = min(shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
-    sample = rows.select(F.xxhash64(key).alias("hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-    heaviest = sample.groupBy("hash").count().orderBy(F.desc("count")).take(wanted)
-    return [row.hash for row in heaviest]
-
-
 def _salted(
     rows: DataFrame, members: DataFrame, key: str, hot_hashes: list[int]
 ) -> tuple[DataFrame, DataFrame]:
@@ -65,8 +56,8 @@ def _salted(
     unlike a random number it comes out the same when a lost task runs again.
     """
     salts = shuffle_partitions(rows.sparkSession)
-    salt = F.when(F.xxhash64(key).isin(hot_hashes), F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(F.xxhash64("_member").isin(hot_hashes), salts - 1).otherwise(0)
+    salt = F.when(is_among(key, hot_hashes), F.spark_partition_id() % salts).otherwise(0)
+    last_salt = F.when(is_among("_member", hot_hashes), salts - 1).otherwise(0)
     return (
         rows.withColumn("_salt", salt),
         members.withColumn("_member_salt", F.explode(F.sequence(F.lit(0), last_salt))),

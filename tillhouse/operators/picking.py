@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 def first_per_key(rows: DataFrame, key: str, order_by: str) -> DataFrame:
     """The whole row with the lowest ``order_by`` of every key, nulls included; null is a key."""
     others = F.struct(*(column for column in rows.columns if column != key))
-    return rows.groupBy(key).agg(F.min_by(others, order_by).alias("first")).select(key, "first.*")
+    # This aggregate sorts, and a hash in front sorts faster than ids that all begin alike.
+    groups = rows.groupBy(F.xxhash64(key), key)
+    return groups.agg(F.min_by(others, order_by).alias("first")).select(key, "first.*")
 
 
 def top_per_group(

@@ -1,89 +1,95 @@
 """Running totals over groups of any size, a whole table included."""
 
 from collections.abc import Mapping, Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.slicing import slice_count, sliced_sql, split_points_sql
-from tillhouse.sources.scratch import materialise
+from tillhouse.execution import shuffle_partitions
+from tillhouse.operators.skew import SAMPLE_SHARE, hot_key_hashes, is_among
+
+_SLICES_PER_PARTITION = 8
+_MAX_SLICES = 2000
+
+
+def rough_position(whole_number: Column, tie_breaker: Column) -> Column:
+    """One float that never falls along the order of a whole number and then a bigint."""
+    # The logarithm of a bigint stays below 44, so the tie-breaker moves the sum by less than 1/2.
+    nudge = F.signum(tie_breaker) * F.log1p(F.abs(tie_breaker.cast("double"))) / 100
+    return whole_number.cast("double") + nudge
 
 
 def with_running_totals(
     rows: DataFrame,
-    order_by: Sequence[Column],
+    order_by: Sequence[str],
+    position: Column,
     totals: Mapping[str, Column],
-    by: Sequence[str] = (),
-    previous: Mapping[str, Column] | None = None,
+    by: str | None = None,
+    previous: str | None = None,
 ) -> DataFrame:
-    """Add sums up to and including each row, and values of the row before it.
+    """Add sums up to and including each row.
 
-    A plain window sorts each group in one task. Here the rows are cut into slices along group
-    and order, windows run within a slice, and a group that crosses into the next slice carries
-    its subtotals along. The rows are shuffled once but read three times, so materialise them
+    A plain window sorts each group in one task. Here the largest groups are cut into slices at
+    quantiles of the order, windows run within a slice, and the subtotals of the earlier slices
+    are added afterwards. The rows are shuffled once but read several times, so materialise them
     first if they are costly to compute.
 
     Args:
-        order_by: ascending sort expressions, unique within a group; negate one to sort descending.
+        order_by: the columns to sort by, ascending; never null, and unique within a group.
+        position: a number that never falls along that order and seldom ties, to cut slices by.
         totals: for each new column, the non-null values to add up.
-        by: the columns whose groups run separately; null is a group.
-        previous: for each new column, the value to take from the group's previous row.
+        by: the column whose groups run separately; null is a group.
+        previous: the name for a column that takes the first sort value of the row before.
     """
-    previous = previous or {}
-    order = {f"_order_{place}": column for place, column in enumerate(order_by)}
-    group = F.struct(F.lit(0), *by)
-    sliced, split_points = _sliced(
-        rows.withColumns({"_group": group, "_group_hash": F.xxhash64(group), **order}),
-        ["_group_hash", *order],
-    )
-    # Only a group with a split point can span slices, and a slice has at most two such groups.
-    # So both broadcasts are bounded by the number of slices, whatever the number of rows.
-    spanning = sliced.join(F.broadcast(split_points), "_group_hash", "left_semi")
-    carried = F.broadcast(_carried_in(spanning, list(order), totals, previous))
+    sliced = _sliced(rows, position)
+    group, is_large = F.lit(0), F.lit(True)
+    if by:
+        group, is_large = F.col(by), is_among(by, hot_key_hashes(rows, by))
+    # One row per large group and slice, and both of those have a fixed upper limit.
+    carried = F.broadcast(_carried_in(sliced.where(is_large), group, order_by[0], totals))
+    is_carried_here = group.eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_into"))
 
-    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
+    in_slice = Window.partitionBy(group, "_slice").orderBy(*order_by)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumns(
-        {"_opens_slice": F.row_number().over(in_slice) == 1}
-        | {name: F.sum(value).over(so_far) for name, value in totals.items()}
-        | {name: F.lag(value).over(in_slice) for name, value in previous.items()}
-    )
-    whole = {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in totals} | {
-        name: F.when(F.col("_opens_slice"), F.col(f"_carried_{name}")).otherwise(F.col(name))
-        for name in previous
-    }
+    local = {name: F.sum(value).over(so_far) for name, value in totals.items()}
+    whole = {name: F.coalesce(F.col(name) + F.col(f"_carried_{name}"), name) for name in totals}
+    if previous:
+        local[previous] = F.lag(order_by[0]).over(in_slice)
+        whole[previous] = F.coalesce(previous, "_carried_last")
     return (
-        local.join(carried, ["_group", "_slice"], "left")
+        sliced.withColumn("_slice", F.when(is_large, F.col("_slice")))
+        .withColumns(local)
+        .join(carried, is_carried_here, "left")
         .withColumns(whole)
         .select(*rows.columns, *whole)
     )
 
 
-def _sliced(rows: DataFrame, sort_key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows with their ``_slice``, and the split points between the slices."""
-    spark = rows.sparkSession
-    slices = slice_count(spark)
-    points = materialise(spark.sql(split_points_sql("{rows}", sort_key, slices), rows=rows))
-    sliced = spark.sql(sliced_sql("{rows}", "{points}", sort_key, slices), rows=rows, points=points)
-    return sliced.drop("_sort_key"), points
+def _sliced(rows: DataFrame, position: Column) -> DataFrame:
+    count = min(shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
+    positioned = rows.withColumn("_position", position.cast("double"))
+    shares = [cut / count for cut in range(1, count)]
+    cuts = positioned.sample(SAMPLE_SHARE, seed=0).approxQuantile("_position", shares, 0.1 / count)
+    splits = sorted({-inf, 0.0, *cuts, inf})
+    slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice")
+    return slicer.transform(positioned).withColumn("_slice", F.col("_slice").cast("int"))
 
 
 def _carried_in(
-    sliced: DataFrame,
-    order: list[str],
-    totals: Mapping[str, Column],
-    previous: Mapping[str, Column],
+    sliced: DataFrame, group: Column, sort_value: str, totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Per group and slice: the sums over the group's earlier slices, and their last values."""
-    subtotals = sliced.groupBy("_group", "_slice").agg(
+    """Per group and slice: the sums over the group's earlier slices, and their last sort value."""
+    subtotals = sliced.groupBy(group.alias("_group"), F.col("_slice").alias("_into")).agg(
+        F.max(sort_value).alias("_last"),
         *(F.sum(value).alias(name) for name, value in totals.items()),
-        *(F.max_by(value, F.struct(*order)).alias(name) for name, value in previous.items()),
     )
-    slices = Window.partitionBy("_group").orderBy("_slice")
+    slices = Window.partitionBy("_group").orderBy("_into")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     return subtotals.select(
         "_group",
-        "_slice",
+        "_into",
+        F.max("_last").over(earlier).alias("_carried_last"),
         *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals),
-        *(F.lag(name).over(slices).alias(f"_carried_{name}") for name in previous),
     )

@@ -1,138 +1,159 @@
-"""Exact ``ntile`` without sorting a whole population in one task.
+"""Exact ``ntile`` without sorting the population, let alone in one task.
 
-Only the rows that open a tile have to be found; all others get their tile by comparison. The
-rows are counted per slice, the counts tell which slices hold an opening row, and only those few
-slices are sorted. Several rankings share the same passes.
+Only the rows that open a tile have to be found; all others get their tile by comparison. They are
+narrowed down in three counting passes, which several rankings share:
 
-The result is one lazy query, so it can also be the body of a view.
+1. Rows are counted per band, a narrow range of values. The counts tell in which bands tiles open.
+2. The rows of those bands are counted per exact value and band of keys. This splits up a value
+   that a large part of the population has in common.
+3. The rows of the few cells that remain are put in order.
+
+The work is a single SQL query, so it can also be the body of a view.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.slicing import slice_count, sliced_sql, split_points_sql
+from tillhouse.sources.scratch import materialise
 
-_SORT_KEY = ("_ranking", "_value", "_keyless", "_key")
+# Bands are logarithmic and a thousandth of their value wide. However the values are spread, there
+# are fewer than 150,000 bands.
+_BANDS_PER_LOG_UNIT = 1000
+_MAX_BROADCAST_GROUPS = 10_000
 
 
-def with_tiles(
-    rows: DataFrame,
-    rankings: Mapping[str, str],
-    key: str,
-    tiles: int,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Add a tile number per ranking; earlier tiles take one leftover row each.
+@dataclass(frozen=True)
+class Tiling:
+    """Tile numbers by several rankings; earlier tiles take one leftover row each.
 
-    Equal to ``ntile(tiles) OVER (PARTITION BY by ORDER BY value NULLS FIRST, key NULLS LAST)``.
+    Each equals ``ntile(tiles) OVER (PARTITION BY by ORDER BY value NULLS FIRST, key NULLS LAST)``.
 
-    Args:
-        rankings: for each new column, a numeric SQL expression; negate it to rank descending.
-        key: the column that breaks ties, unique within a group.
+    Attributes:
+        rankings: for each new column, a numeric SQL expression. Negate it to rank descending.
+        key: the numeric column that breaks ties, unique within a group.
         by: the columns whose groups are tiled separately; null is a group.
     """
-    spark = rows.sparkSession
-    query = tiles_sql("{rows}", rows.columns, rankings, key, tiles, slice_count(spark), by)
-    return spark.sql(query, rows=rows)
-
-
-def tiles_sql(
-    source: str,
-    columns: Sequence[str],
-    rankings: Mapping[str, str],
-    key: str,
-    tiles: int,
-    slices: int,
-    by: Sequence[str] = (),
-) -> str:
-    """The query behind :func:`with_tiles`, over the ``columns`` of a table or a subquery."""
-    values = f"array({', '.join(rankings.values())})"
-    # A shuffle that depends on every column is the same in all passes, so Spark runs it only once.
-    return f"""
-        WITH population AS (
-            SELECT * FROM {source} DISTRIBUTE BY xxhash64({", ".join(columns)})
-        ),
-        entries AS (
-            SELECT *, {key} IS NULL AS _keyless, {key} AS _key
-            FROM population LATERAL VIEW posexplode({values}) AS _ranking, _value
-        ),
-        split_points AS ({split_points_sql("entries", _SORT_KEY, slices)}),
-        sliced AS ({sliced_sql("entries", "split_points", _SORT_KEY, slices)}),
-        openers AS ({_openers_sql("sliced", len(rankings), tiles, by)})
-        SELECT {", ".join(columns)}, {_tile_columns_sql(rankings, key, tiles)}
-        FROM ({_with_openers_sql("population", "openers", by)})
-    """
-
 
-def _openers_sql(sliced: str, rankings: int, tiles: int, by: Sequence[str]) -> str:
-    """One row per group: the sort keys of the rows that open the later tiles of each ranking."""
-    group = "".join(f"{column}, " for column in by)
-    # Without groups, fewer than `tiles` slices per ranking are wanted: a fixed, tiny number.
-    hint = "" if by else "/*+ BROADCAST(wanted) */"
-    openers = ", ".join(
-        f"min(_sort_key) FILTER (WHERE _ranking = {ranking} AND _tile = {tile}) AS _{ranking}_{tile}"
-        for ranking in range(rankings)
-        for tile in range(2, tiles + 1)
-    )
-    return f"""
-        WITH counted AS (
-            SELECT {group}_ranking, _slice, count(*) AS _size FROM {sliced} GROUP BY ALL
-        ),
-        stacked AS (
-            SELECT *,
-                sum(_size) OVER (PARTITION BY {group}_ranking ORDER BY _slice) - _size AS _before,
-                sum(_size) OVER (PARTITION BY {group}_ranking) AS _all
-            FROM counted
-        ),
-        wanted AS (
-            SELECT * FROM stacked
-            WHERE {_tile_sql("greatest(_before, 1)", tiles)} < {_tile_sql("_before + _size", tiles)}
-        ),
-        placed AS (
-            SELECT *,
-                _before + row_number() OVER (PARTITION BY {group}_ranking, _slice ORDER BY _sort_key)
-                    AS _place
+    rankings: Mapping[str, str]
+    key: str
+    tiles: int
+    by: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows with a tile column per ranking."""
+        rows = materialise(rows)
+        groups = rows.select(*self.by).distinct().count() if self.by else 1
+        return rows.sparkSession.sql(self.sql("{rows}", groups), rows=rows)
+
+    def sql(self, source: str, groups: int) -> str:
+        """The same as a query, which reads the table ``source`` four times.
+
+        Args:
+            groups: the number of groups. Each pass leaves fewer than ``tiles`` rows per ranking
+                and group, and these are broadcast unless the groups are many.
+        """
+        hint = "/*+ BROADCAST(found) */" if groups <= _MAX_BROADCAST_GROUPS else ""
+        key_band = _band_sql(f"double({self.key}) - _lowest_key")
+        in_bands = self._join_sql("entries", "bands", ["_ranking", "_band"])
+        in_cells = self._join_sql("in_bands", "cells", ["_ranking", "_value", "_key_band"])
+        return f"""
+            WITH entries AS (
+                SELECT {self._group}{self.key}, _ranking, _value, {_band_sql("_value")} AS _band
+                FROM {source} LATERAL VIEW
+                    posexplode(array({", ".join(self.rankings.values())})) AS _ranking, _value
+            ),
+            bands AS ({self._narrow_sql("entries", [], ["_band NULLS FIRST"])}),
+            in_bands AS (
+                SELECT {hint} own.*, found._outer, {key_band} AS _key_band FROM {in_bands}
+            ),
+            cells AS (
+                {self._narrow_sql("in_bands", ["_outer"], ["_value", "_key_band NULLS LAST"])}
+            ),
+            in_cells AS (SELECT {hint} own.* EXCEPT (_outer), found._outer FROM {in_cells}),
+            opening_rows AS (
+                {self._narrow_sql("in_cells", ["_outer"], ["_value", f"{self.key} NULLS LAST"])}
+            ),
+            openers AS ({self._openers_sql("opening_rows")})
+            SELECT * EXCEPT (_openers), {self._tile_columns_sql()}
+            FROM ({self._beside_openers_sql(source, hint)})
+        """
+
+    @property
+    def _group(self) -> str:
+        return "".join(f"{column}, " for column in self.by)
+
+    def _narrow_sql(self, rows: str, within: Sequence[str], order: Sequence[str]) -> str:
+        """Count the rows per part, as told by the ``order`` columns; keep the parts opening a tile.
+
+        A part's ``_outer`` holds the number of rows ``before`` it and in the ``whole`` ranking.
+        """
+        part = ", ".join(column.split()[0] for column in order)
+        siblings = ", ".join([*self.by, "_ranking", *within])
+        earlier = f"sum(_size) OVER (PARTITION BY {siblings} ORDER BY {', '.join(order)}) - _size"
+        before, whole = earlier, f"sum(_size) OVER (PARTITION BY {siblings})"
+        if within:
+            before, whole = f"_outer.before + {earlier}", "_outer.whole"
+        return f"""
+            SELECT *
             FROM (
-                SELECT {hint} {sliced}.*, _before, _all
-                FROM {sliced}
-                JOIN wanted ON {_same_sql(sliced, "wanted", [*by, "_ranking", "_slice"])}
+                SELECT {self._group}_ranking, {part}, _size, _lowest_key,
+                    struct({before} AS before, {whole} AS whole) AS _outer
+                FROM (
+                    SELECT {siblings}, {part}, count(*) AS _size, min({self.key}) AS _lowest_key
+                    FROM {rows}
+                    GROUP BY {siblings}, {part}
+                )
             )
+            WHERE {self._tile_sql("_outer.before")} < {self._tile_sql("_outer.before + _size")}
+        """
+
+    def _tile_sql(self, place: str) -> str:
+        """The tile of the row at a place in its ranking, counting from 1."""
+        size, leftover = f"(_outer.whole DIV {self.tiles})", f"(_outer.whole % {self.tiles})"
+        in_larger_tiles = f"({place} - 1) DIV ({size} + 1)"
+        in_smaller_tiles = f"({place} - 1 - {leftover}) DIV greatest({size}, 1)"
+        return f"1 + greatest({in_larger_tiles}, {in_smaller_tiles}, 0)"
+
+    def _openers_sql(self, opening_rows: str) -> str:
+        """One row per group, holding the rows that open the later tiles of each ranking."""
+        opener = f"min({self._order_sql('_value')})"
+        openers = ", ".join(
+            f"{opener} FILTER (WHERE _ranking = {ranking} AND _tile = {tile}) AS {name}_{tile}"
+            for ranking, name in enumerate(self.rankings)
+            for tile in range(2, self.tiles + 1)
         )
-        SELECT {group}struct({openers}) AS _openers
-        FROM (SELECT *, {_tile_sql("_place", tiles)} AS _tile FROM placed)
-        GROUP BY ALL
-    """
-
-
-def _tile_sql(place: str, tiles: int) -> str:
-    """The tile of the row at a place, counting from 1, among ``_all`` rows."""
-    size, leftover = f"(_all DIV {tiles})", f"(_all % {tiles})"
-    in_larger_tiles = f"({place} - 1) DIV ({size} + 1)"
-    in_smaller_tiles = f"({place} - 1 - {leftover}) DIV greatest({size}, 1)"
-    return f"1 + greatest({in_larger_tiles}, {in_smaller_tiles})"
-
-
-def _with_openers_sql(population: str, openers: str, by: Sequence[str]) -> str:
-    if not by:
-        return f"SELECT *, (SELECT _openers FROM {openers}) AS _openers FROM {population}"
-    return f"""
-        SELECT {population}.*, _openers
-        FROM {population} LEFT JOIN {openers} ON {_same_sql(population, openers, by)}
-    """
-
+        return f"""
+            SELECT {self._group}struct({openers}) AS _openers
+            FROM (SELECT *, {self._tile_sql("_outer.before + 1")} AS _tile FROM {opening_rows})
+            GROUP BY ALL
+        """
+
+    def _beside_openers_sql(self, source: str, hint: str) -> str:
+        if not self.by:
+            return f"SELECT *, (SELECT _openers FROM openers) AS _openers FROM {source}"
+        return f"SELECT {hint} own.*, _openers FROM {self._join_sql(source, 'openers', [], 'LEFT')}"
+
+    def _tile_columns_sql(self) -> str:
+        """Per ranking: the last tile whose opening row is not after the row itself."""
+
+        def column(name: str, value: str) -> str:
+            cases = (
+                f"WHEN _openers.{name}_{tile} <= {self._order_sql(value)} THEN {tile}"
+                for tile in range(self.tiles, 1, -1)
+            )
+            return f"CASE {' '.join(cases)} ELSE 1 END AS {name}"
 
-def _tile_columns_sql(rankings: Mapping[str, str], key: str, tiles: int) -> str:
-    """Per ranking: the last tile whose opening row is not after the row itself."""
+        return ", ".join(column(name, value) for name, value in self.rankings.items())
 
-    def column(ranking: int, name: str) -> str:
-        parts = ranking, rankings[name], f"{key} IS NULL", key
-        own = f"struct({', '.join(f'{part} AS {field}' for part, field in zip(parts, _SORT_KEY))})"
-        cases = (f"WHEN _openers._{ranking}_{at} <= {own} THEN {at}" for at in range(tiles, 1, -1))
-        return f"CASE {' '.join(cases)} ELSE 1 END AS {name}"
+    def _order_sql(self, value: str) -> str:
+        return f"struct({value} AS value, {self.key} IS NULL AS keyless, {self.key} AS key)"
 
-    return ", ".join(column(ranking, name) for ranking, name in enumerate(rankings))
+    def _join_sql(self, own: str, found: str, on: Sequence[str], how: str = "INNER") -> str:
+        same = " AND ".join(f"own.{column} <=> found.{column}" for column in (*self.by, *on))
+        return f"{own} AS own {how} JOIN {found} AS found ON {same}"
 
 
-def _same_sql(left: str, right: str, columns: Sequence[str]) -> str:
-    return " AND ".join(f"{left}.{column} <=> {right}.{column}" for column in columns)
+def _band_sql(number: str) -> str:
+    return f"bigint(signum({number}) * log1p(abs({number})) * {_BANDS_PER_LOG_UNIT})"

@@ -5,11 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import run_together
 from tillhouse.forecasting.series import prepare_series
 from tillhouse.forecasting.top_down import monthly_forecast
 from tillhouse.functions.dates import months_later
-from tillhouse.schemas import TOTAL
 from tillhouse.sources.csv_reports import write_csv
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Table
@@ -28,27 +26,31 @@ def run_forecast(
     earlier whose forecasts stand beside the ``actual`` revenue.
 
     Args:
-        out_dir: receives the prepared ``monthly_series`` and the ``forecast_output``.
+        out_dir: receives the tables ``monthly_series`` and ``forecast_runs``, and the CSV.
         cutoff: the first month to forecast; by default the one after the last sale.
     """
     sales = warehouse.facts_with("fulldate", *SERIES_KEY)
     spark = sales.sparkSession
     with scratch_scope(spark):
         prepared = prepare_series(sales, SERIES_KEY, until=cutoff)
-        saved = Table(spark, f"{out_dir}/monthly_series", prepared.schema)
-        saved.replace(prepared)
-    series = saved.read()
+        series = _saved(prepared, f"{out_dir}/monthly_series")
     cutoff = cutoff or _month_after(series)
 
     def run(start: date) -> DataFrame:
         forecast = monthly_forecast(series, SERIES_KEY, "category", start, horizon)
         return forecast.select(F.lit(start).alias("cutoff"), "*")
 
-    held_out, ahead = run_together(
-        spark, [lambda: run(months_later(cutoff, -horizon)), lambda: run(cutoff)]
-    )
-    write_csv(ahead.drop("actual").orderBy(*SERIES_KEY, "step"), f"{out_dir}/{FORECAST_FILE}")
-    return held_out.unionByName(ahead.withColumn("actual", F.lit(None).cast(TOTAL)))
+    held_out, ahead = run(months_later(cutoff, -horizon)), run(cutoff).drop("actual")
+    runs = _saved(held_out.unionByName(ahead, allowMissingColumns=True), f"{out_dir}/forecast_runs")
+    exported = runs.where(F.col("cutoff") == cutoff).select(ahead.columns)
+    write_csv(exported.orderBy(*SERIES_KEY, "step"), f"{out_dir}/{FORECAST_FILE}")
+    return runs
+
+
+def _saved(rows: DataFrame, path: str) -> DataFrame:
+    table = Table(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
 
 
 def _month_after(series: DataFrame) -> date:

@@ -78,11 +78,13 @@ def load_reports(warehouse: Warehouse) -> Reports:
     """The reports that are exported after a load, by file name. Their amounts are exact."""
     warehouse = warehouse.with_stored_totals()
     categories = revenue.revenue_by_category(warehouse, with_order_id_only=True)
-    months = trends.monthly_revenue(warehouse)
+    months = trends.monthly_revenue(warehouse).select(
+        "year", "monthname", "monthofyear", "monthly_revenue"
+    )
     return {
         "report_revenue_by_category": categories.drop("total_profit"),
         "report_by_region": revenue.revenue_by_region(warehouse),
-        "report_monthly_trend": months.select("year", "monthname", "monthofyear", "monthly_revenue"),
+        "report_monthly_trend": months,
         "report_top_customers": revenue.top_customers(warehouse),
         "report_top_products": revenue.top_products(warehouse),
     }

@@ -25,7 +25,7 @@ class RefreshSettings:
     """Where a refresh writes, and the dates it works with.
 
     Attributes:
-        root: holds ``warehouse``, ``load_reports``, ``analysis_reports``, ``forecast`` and ``runs``.
+        root: holds the ``warehouse``, a folder per export stage, and the journal in ``runs``.
         database: the catalog database of the views.
         as_of: the day that recency is measured from.
         start_year: the first year of the growth view.

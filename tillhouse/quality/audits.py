@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.functions.parsing import to_cents
 from tillhouse.functions.sketches import distinct_estimate
+from tillhouse.operators.lookup import lookup
 from tillhouse.quality.validation import is_valid
 from tillhouse.schemas import DIMENSIONS, KEYS, SALES_COLUMNS, TOTAL
+from tillhouse.sources.scratch import materialise
 from tillhouse.warehouse.dimensions import CUSTOMERS, PRODUCTS, Dimension
 from tillhouse.warehouse.star import Warehouse
 
@@ -64,7 +66,11 @@ def repeated_lines(extract: DataFrame) -> DataFrame:
 
     ``resent_rows`` counts the copies that also repeat a ``row_id``.
     """
-    groups = extract.groupBy(*SALES_COLUMNS).agg(
+    # Hashes find the few rows that may repeat, and only those are compared cell by cell.
+    hashed = extract.withColumn("line_hash", F.xxhash64(*SALES_COLUMNS))
+    repeated = materialise(hashed.groupBy("line_hash").count().where("count > 1").drop("count"))
+    candidates = lookup(hashed, {"line_hash": repeated}, "inner")
+    groups = candidates.groupBy(*SALES_COLUMNS).agg(
         F.min("row_id").alias("first_row_id"),
         F.count("*").alias("row_count"),
         F.count_distinct("row_id").alias("row_ids"),

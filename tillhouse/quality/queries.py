@@ -26,7 +26,7 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the extract as typed lines and quarantined rows; returns the latter with their reason."""
+    """Save the extract as typed lines and quarantined rows; returns the latter, with reasons."""
     folder = scratch_folder(spark)
     accepted = Table(spark, f"{folder}/lines", SALES_LINES)
     quarantined = Quarantine(spark, folder).rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import run_together
 from tillhouse.functions.money import or_zero, total
-from tillhouse.functions.parsing import is_readable_amount, parse_day_first, to_cents
+from tillhouse.functions.parsing import is_readable_amount, is_readable_date, to_cents, to_day
 from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import DATE, REJECTED_ROWS, SALES_LINES, layout
 from tillhouse.sources.scratch import materialise
@@ -21,7 +21,7 @@ REFUSED_BATCH_ROWS = layout(REJECTED_ROWS, batch_date=DATE)
 
 def has_good_date() -> Column:
     """Whether the row's ``order_date`` can be loaded."""
-    return parse_day_first(F.col("order_date")).isNotNull()
+    return is_readable_date(F.col("order_date"))
 
 
 def has_good_amount() -> Column:
@@ -45,7 +45,7 @@ def rejection_reason() -> Column:
 
 def typed_cells() -> dict[str, Column]:
     """For ``withColumns``: the order date as a date, and the amount rounded to cents."""
-    return {"order_date": parse_day_first(F.col("order_date")), "sales": to_cents(F.col("sales"))}
+    return {"order_date": to_day(F.col("order_date")), "sales": to_cents(F.col("sales"))}
 
 
 def valid_lines(extract: DataFrame) -> DataFrame:
@@ -86,7 +86,8 @@ def load_clean_days(extract: DataFrame, target: Table, repair: Table, batch: str
         )
         .withColumn("accepted", F.col("bad_dates") + F.col("bad_amounts") == 0)
     )
-    judged = lookup(dated, {"batch_date": verdicts.select("batch_date", "accepted")})
+    days = {"batch_date": verdicts.select("batch_date", "accepted")}
+    judged = lookup(dated, days, calendars=["batch_date"])
     clean = judged.where("accepted").withColumns(typed_cells())
     refused = judged.where("NOT accepted").withColumn("reason", rejection_reason())
     run_together(

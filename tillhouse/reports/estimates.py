@@ -1,4 +1,4 @@
-"""Reports from sketches, which shuffle a few kilobytes per group instead of every distinct value."""
+"""Reports from sketches, which shuffle a few kilobytes per group and not every distinct value."""
 
 from collections.abc import Sequence
 

@@ -1,6 +1,8 @@
 """Reports that count true orders instead of their lines."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
@@ -19,48 +21,36 @@ def revenue_cube(warehouse: Warehouse) -> DataFrame:
     ``level`` tells a subtotal's nulls from null values: it adds 8 if the year is left out, 4 for
     the region, 2 for the segment and 1 for the category.
     """
+    sums = total("revenue").alias("revenue"), F.sum("line_count").alias("line_count")
     order_cells = (
         warehouse.facts_with(*CUBE_AXES)
         .groupBy("orderid", *CUBE_AXES)
         .agg(total("totalsales").alias("revenue"), F.count("*").alias("line_count"))
     )
-    sums = order_cells.groupBy(*CUBE_AXES).agg(
-        total("revenue").alias("revenue"), F.sum("line_count").alias("line_count")
-    )
     # Distinct orders do not add up across cells, and counting them per subtotal would shuffle every
-    # order sixteen times. But orders that touch the same cells count alike everywhere, so they are
-    # first reduced to such patterns. A pattern is never longer than the cube has cells.
+    # order sixteen times. But orders that touch the same cells count alike in every subtotal, so
+    # the cube is built from those few patterns instead.
     patterns = (
-        order_cells.groupBy("orderid")
-        .agg(F.sort_array(F.collect_list(F.struct(*CUBE_AXES))).alias("cells"))
-        .groupBy("cells")
-        .agg(F.count("orderid").alias("order_count"))
+        order_cells.withColumn("pattern", _fingerprint_of_cells())
+        .groupBy("pattern", *CUBE_AXES)
+        .agg(*sums, F.count("orderid").alias("orders"))
     )
-    touched = F.array_distinct(F.flatten(F.transform("cells", _subtotals_of)))
+    subsets = (axes for size in range(len(CUBE_AXES) + 1) for axes in combinations(CUBE_AXES, size))
     return (
-        sums.select(F.inline(_subtotals_of(F.struct(*CUBE_AXES))), "revenue", "line_count")
-        .unionByName(patterns.select(F.inline(touched), "order_count"), allowMissingColumns=True)
+        patterns.groupingSets([["pattern", *axes] for axes in subsets], "pattern", *CUBE_AXES)
+        .agg(F.grouping_id().cast("int").alias("level"), *sums, F.max("orders").alias("orders"))
         .groupBy("level", *CUBE_AXES)
-        .agg(
-            total("revenue").alias("revenue"),
-            F.sum("line_count").alias("line_count"),
-            F.sum("order_count").alias("order_count"),
-        )
+        .agg(*sums, F.sum("orders").alias("order_count"))
     )
 
 
-def _subtotals_of(cell: Column) -> Column:
-    """The cube rows that a cell counts towards, one per level."""
-
-    def at(level: int) -> Column:
-        left_out = f"{level:0{len(CUBE_AXES)}b}"
-        values = (
-            F.when(F.lit(bit == "0"), cell[axis]).alias(axis)
-            for axis, bit in zip(CUBE_AXES, left_out)
-        )
-        return F.struct(F.lit(level).alias("level"), *values)
-
-    return F.array(*map(at, range(2 ** len(CUBE_AXES))))
+def _fingerprint_of_cells() -> Column:
+    """128 bits that stand for the set of cells an order touches. The window has a row per cell."""
+    # Spark's hash skips nulls, so which values are null has to be hashed as well.
+    cell = [*CUBE_AXES, *(F.col(axis).isNull() for axis in CUBE_AXES)]
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *cell)) for seed in (1, 2))
+    order = Window.partitionBy(F.xxhash64("orderid"), "orderid")
+    return F.struct(*(half.over(order) for half in halves))
 
 
 def order_value_summary(warehouse: Warehouse) -> DataFrame:
@@ -93,7 +83,7 @@ def order_value_summary(warehouse: Warehouse) -> DataFrame:
     # Spark's median holds all of a group's values in memory. Counting through the histogram
     # finds the one or two middle values without that.
     counted = with_running_totals(
-        histogram, by=["group"], order_by=[F.col("value")], totals={"through": F.col("orders")}
+        histogram, ["value"], F.col("value"), totals={"through": F.col("orders")}, by="group"
     )
     middle = F.col("order_count").between(
         2 * (F.col("through") - F.col("orders")), 2 * F.col("through")

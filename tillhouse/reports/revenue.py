@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import share_pct, total, total_or_zero
 from tillhouse.functions.ordering import largest_first
 from tillhouse.operators.picking import top_per_group
-from tillhouse.operators.running import with_running_totals
+from tillhouse.operators.running import rough_position, with_running_totals
 from tillhouse.schemas import TOTAL
 from tillhouse.sources.scratch import materialise
 from tillhouse.warehouse.star import Warehouse
@@ -100,8 +100,9 @@ def product_concentration(warehouse: Warehouse) -> DataFrame:
         .select("productkey", "revenue")
     )
     ranked = with_running_totals(
-        products,
-        order_by=[-F.col("revenue"), F.col("productkey")],
+        products.withColumn("descending", -F.col("revenue")),
+        order_by=["descending", "productkey"],
+        position=rough_position(F.col("descending") * 100, F.col("productkey")),
         totals={"position": F.lit(1), "cumulative_revenue": F.col("revenue")},
     ).withColumns(
         {
@@ -113,7 +114,7 @@ def product_concentration(warehouse: Warehouse) -> DataFrame:
     before = (so_far - F.col("revenue")) * 100
     tier = F.when(before < overall * 80, "A").when(before < overall * 95, "B").otherwise("C")
     shares = {"cumulative_share_pct": share_pct(so_far, overall), "tier": tier}
-    return ranked.withColumns(shares).drop("overall")
+    return ranked.withColumns(shares).drop("descending", "overall")
 
 
 def weekday_revenue(warehouse: Warehouse) -> DataFrame:

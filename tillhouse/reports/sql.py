@@ -1,4 +1,4 @@
-"""The revenue reports stated in plain DuckDB SQL. The tests compare the Spark queries with these."""
+"""The revenue reports stated in plain DuckDB SQL, for the tests to compare the queries with."""
 
 DATED = "factsales JOIN dimdate USING (datekey)"
 BY_CUSTOMER = "factsales JOIN dimcustomer USING (customerkey)"
@@ -167,7 +167,8 @@ ORDER_VALUE_SUMMARY = f"""
         sum(lines)::BIGINT AS line_count, avg(value) AS mean_value,
         median((value * 100)::DOUBLE) / 100 AS median_value, max(value) AS max_value
     FROM (
-        SELECT orderid, customerkey, fulldate, segment, count(*) AS lines, {REVENUE_OR_ZERO} AS value
+        SELECT orderid, customerkey, fulldate, segment, count(*) AS lines,
+            {REVENUE_OR_ZERO} AS value
         FROM {DATED} JOIN dimcustomer USING (customerkey) WHERE orderid IS NOT NULL GROUP BY ALL
     )
     GROUP BY ALL

@@ -16,6 +16,7 @@ from tillhouse.operators.numbering import ROWS_PER_PARTITION, number_rows, place
 from tillhouse.quality.validation import rejection_reason, typed_cells
 from tillhouse.schemas import (
     CSV_SALES_LINES,
+    RAW_SALES,
     REFUSED_CSV_FILES,
     REJECTED_CSV_LINES,
     SALES_COLUMNS,
@@ -45,7 +46,7 @@ class CsvExtract:
 
 
 def with_header_verdict(files: DataFrame) -> DataFrame:
-    """Judge the ``header`` line of each file.
+    """Check the ``header`` line of each file.
 
     Adds the normalised ``names``, the required names that are ``missing`` and the names that are
     ``repeated`` (both joined by ``|``), and whether the file is ``accepted``.
@@ -80,11 +81,7 @@ def check_archived_headers(lines: DataFrame) -> DataFrame:
 
 def with_origin(text: DataFrame) -> DataFrame:
     """The lines of a batch or streaming text source, each with the file split it came from."""
-    split = F.struct(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("start"),
-    )
-    return text.select(split.alias("split"), F.col("value").alias("line_text"))
+    return text.select(_file_split(), F.col("value").alias("line_text"))
 
 
 def read_csv_extracts(
@@ -122,6 +119,37 @@ def parse_csv_lines(text: DataFrame, null_tokens: tuple[str, ...] = ()) -> CsvEx
     )
 
 
+def read_multiline_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files whose quoted cells may hold line breaks, as a flat extract of text cells.
+
+    The files must share one header, and any malformed record fails the read. Such a file cannot
+    be split, so a large extract should come in parts.
+    """
+    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+    records = spark.read.csv(path, mode="FAILFAST", recursiveFileLookup=True, **options)
+    cells = normalise_headers(records).select(
+        *SALES_COLUMNS, _file_split(), place_in_partition().alias("place")
+    )
+    return _numbered(materialise(cells)).select("row_id", *SALES_COLUMNS).to(RAW_SALES)
+
+
+def normalise_headers(records: DataFrame) -> DataFrame:
+    """The records under normalised column names; fails if one is repeated or a required missing."""
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in records.columns)
+    one_file = records.sparkSession.range(1).select(F.lit(header).alias("header"))
+    verdict = with_header_verdict(one_file).first()
+    if not verdict.accepted:
+        raise ValueError(f"Bad header: missing {verdict.missing!r}, repeated {verdict.repeated!r}")
+    return records.toDF(*verdict.names)
+
+
+def _file_split() -> Column:
+    return F.struct(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("start"),
+    ).alias("split")
+
+
 def _parsed(text: DataFrame, files: DataFrame, null_tokens: tuple[str, ...]) -> DataFrame:
     """Every line, either as typed cells or as its text with the reason for rejecting it."""
     bindings = files.select(
@@ -133,10 +161,8 @@ def _parsed(text: DataFrame, files: DataFrame, null_tokens: tuple[str, ...]) ->
             lambda name: F.array_position("names", name).cast("int") - 1,
         ).alias("indexes"),
     )
-
-    def cell(column: int) -> Column:
-        return cell_value(F.get("cells", F.col("indexes")[column]), null_tokens)
-
+    # One lambda for all cells: written out per cell, the generated code is too long to be compiled.
+    values = F.transform("indexes", lambda index: cell_value(F.get("cells", index), null_tokens))
     reason = (
         F.when(~F.col("accepted"), "refused_file")
         .when(F.col("cells").isNull(), "bad_quoting")
@@ -146,7 +172,8 @@ def _parsed(text: DataFrame, files: DataFrame, null_tokens: tuple[str, ...]) ->
     return (
         lookup(text, {"source_file": bindings})
         .withColumn("cells", split_cells(F.col("line_text")))
-        .withColumns({name: cell(column) for column, name in enumerate(SALES_COLUMNS)})
+        .withColumn("values", values)
+        .withColumns({name: F.get("values", index) for index, name in enumerate(SALES_COLUMNS)})
         .withColumn("reason", reason)
         .withColumns(typed_cells())
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))

@@ -12,12 +12,15 @@ from tillhouse.execution import run_together
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 # Cells may hold line breaks, so a file is read by a single task and must not grow without limit.
 _ROWS_PER_FILE = 1_000_000
+# Left to itself, Spark would write ten million as 1.0E7.
+_PLAIN_FLOAT = "0.0" + "#" * 30
 
 
 def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> int:
@@ -25,6 +28,10 @@ def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> int:
 
     Sorted rows keep their order when the parts are read in the order of their names.
     """
+    floats = (name for name, kind in rows.dtypes if kind == "double")
+    rows = rows.withColumns(
+        {name: F.expr(f"format_number(`{name}`, '{_PLAIN_FLOAT}')") for name in floats}
+    )
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.options(
         **_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static"

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.execution import cached
 from tillhouse.schemas import TEXT, layout
 from tillhouse.sources import files
+from tillhouse.sources.scratch import materialise, scratch_scope
 
 BASE_BATCH = "base"
 _MARKER = "_COMPLETE"
@@ -106,10 +106,12 @@ class KeyedTable:
         """Whether a batch of this name has been applied."""
         return any(version.split("-", 2)[2] == batch for version in self._versions.batches())
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of the keys in ``only``. Filters on keys reach the files."""
         live = self._live_versions()
         rows = self._versions.read_batches(live)
+        if only is not None:
+            rows = rows.join(only, self.key, "left_semi")
         return self._newest(rows) if len(live) > 1 else rows.drop("batch")
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
@@ -118,12 +120,13 @@ class KeyedTable:
             return
         live = self._live_versions()
         is_snapshot = len(live) >= self._snapshot_every
-        number = len(self._versions.batches())
+        number = int(live[-1].split("-")[0]) + 1 if live else 0
         version = f"{number:010d}-{'snapshot' if is_snapshot else 'changes'}-{batch}"
         if is_snapshot:
             changes = rows.select(*self.key, *self.values, F.lit(version).alias("batch"))
             rows = self._newest(self._versions.read_batches(live).unionByName(changes))
-        self._versions.append(rows, version)
+        # Sorted files let a filter on the first key column skip most of their row groups.
+        self._versions.append(rows.sortWithinPartitions(self.key[0]), version)
 
     def accumulate(self, increments: DataFrame, batch: str) -> list[date]:
         """Add the increments to the stored values of their keys, unless that was done before.
@@ -133,7 +136,8 @@ class KeyedTable:
         """
         period = self.key[0]
         sums = (F.sum(name).alias(name) for name in self.values)
-        with cached(increments):
+        with scratch_scope(self._versions.spark):
+            increments = materialise(increments)
             # One row per distinct date, so the calendar bounds it.
             touched = [row[0] for row in increments.select(period).distinct().collect()]
             stored = self.read().where(F.col(period).isin(touched))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.customers.rfm import with_recency
-from tillhouse.execution import cached
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.quality.validation import valid_lines
 from tillhouse.schemas import BIGINT, DATE, TEXT, TOTAL, layout
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import KeyedTable
 from tillhouse.streaming.job import RunningAggregate, StreamingJob
 
@@ -63,15 +63,14 @@ class ActivitySpells(StreamingJob):
         return lines.select(F.col("customer_id").alias("customerid"), "order_date", "sales")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        days = (
+        days = materialise(
             rows.groupBy("customerid", F.col("order_date").alias("first_date"))
             .agg(F.count("*").alias("line_count"), total_or_zero("sales").alias("revenue"))
             .withColumn("last_date", F.col("first_date"))
         )
-        with cached(days):
-            touched = self.table.read().join(days.select("customerid").distinct(), "customerid")
-            stored = touched.select("customerid", F.inline("spells"))
-            self.table.upsert(self._merged(days.unionByName(stored)), batch)
+        touched = self.table.read(only=days.select("customerid").distinct())
+        stored = touched.select("customerid", F.inline("spells"))
+        self.table.upsert(self._merged(days.unionByName(stored)), batch)
 
     def read(self, as_of: date | None = None) -> DataFrame:
         """One row per spell; ``lapsed`` says whether it was over by ``as_of``, or by today."""
@@ -80,7 +79,7 @@ class ActivitySpells(StreamingJob):
         return spells.withColumn("lapsed", quiet_for > self.quiet_days)
 
     def _merged(self, stretches: DataFrame) -> DataFrame:
-        """Unite each customer's overlapping or close stretches. The calendar bounds their number."""
+        """Unite a customer's overlapping or close stretches. The calendar bounds their number."""
         in_order = Window.partitionBy("customerid").orderBy("first_date")
         reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.execution import shuffles_limited_to
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import KeyedTable
 
@@ -20,6 +21,9 @@ from tillhouse.sources.tables import KeyedTable
 class StreamingJob(ABC):
     """A stream with its tables and its checkpoint in one folder on shared storage."""
 
+    # Every state partition writes files in every batch, so a job with few keys sets a limit.
+    max_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -39,14 +43,15 @@ class StreamingJob(ABC):
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume: a batch every ``interval``, or without one, until the feed runs dry."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(feed)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
-            .start()
         )
+        with shuffles_limited_to(feed.sparkSession, self.max_partitions):
+            return writer.start()
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import cached, run_together
+from tillhouse.execution import run_together
 from tillhouse.plans.load import append_extract
 from tillhouse.quality.quarantine import Quarantine
 from tillhouse.quality.validation import rejected_rows, valid_lines
@@ -24,8 +24,7 @@ class WarehouseLoad(StreamingJob):
         self.store = SavedWarehouse(spark, folder, keep_row_ids=True)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            append_extract(rows, self.store, batch)
+        append_extract(rows, self.store, batch)
 
     def read(self) -> DataFrame:
         """Every stored fact with the date and ids that its keys lead to."""
@@ -47,14 +46,13 @@ class DeduplicatedLines(StreamingJob):
         self.quarantine = Quarantine(spark, folder)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            run_together(
-                self.spark,
-                [
-                    lambda: self.quarantine.rows.append(rejected_rows(rows), batch),
-                    lambda: self.lines.append(self._unseen_lines(rows), batch),
-                ],
-            )
+        run_together(
+            self.spark,
+            [
+                lambda: self.quarantine.rows.append(rejected_rows(rows), batch),
+                lambda: self.lines.append(self._unseen_lines(rows), batch),
+            ],
+        )
 
     def read(self) -> DataFrame:
         """The typed lines."""

@@ -1,10 +1,12 @@
 """Streams that keep revenue totals current. Repeated rows count, however late they come."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.execution import cached, run_together
+from tillhouse.execution import run_together
 from tillhouse.functions.dates import month_start, week_start
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.functions.ordering import largest_first
@@ -44,6 +46,8 @@ _LATE_LINES = layout(SALES_LINES, exported_at=TIMESTAMP, week_start=DATE)
 class CumulativeRevenue(RunningAggregate):
     """Daily revenue and its running total. A late row restates all days after its own."""
 
+    max_partitions = 4
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, _DAYS, key=["fulldate"])
 
@@ -59,11 +63,14 @@ class RegionCategoryRevenue(StreamingJob):
     """Monthly revenue by the region and category that the standing dimensions give a line.
 
     A line whose customer or product is unknown there keeps its own region or category.
+
+    Args:
+        open_standing: called for every batch, so that a running job follows the warehouse's loads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, standing: Warehouse):
+    def __init__(self, spark: SparkSession, folder: str, open_standing: Callable[[], Warehouse]):
         super().__init__(spark, folder)
-        self.standing = standing
+        self.open_standing = open_standing
         self.totals = KeyedTable(
             spark, f"{folder}/totals", _REGION_CATEGORY, key=["period_start", "region", "category"]
         )
@@ -74,11 +81,12 @@ class RegionCategoryRevenue(StreamingJob):
         return valid_lines(feed).select(period, *columns)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
+        standing = self.open_standing()
         members = {
-            "customer_id": self.standing.table("dimcustomer").select(
+            "customer_id": standing.table("dimcustomer").select(
                 F.col("customerid").alias("customer_id"), F.struct("region").alias("customer")
             ),
-            "product_id": self.standing.table("dimproduct").select(
+            "product_id": standing.table("dimproduct").select(
                 F.col("productid").alias("product_id"), F.struct("category").alias("product")
             ),
         }
@@ -129,7 +137,8 @@ class TopProducts(StreamingJob):
         increments = rows.groupBy("period_start", "productid").agg(total("sales").alias("revenue"))
         touched = self.totals.accumulate(increments, batch)
         months = self.totals.read().where(F.col("period_start").isin(touched))
-        best = top_per_group(months, ["period_start"], largest_first("revenue", "productid"), self.k)
+        order = largest_first("revenue", "productid")
+        best = top_per_group(months, ["period_start"], order, self.k)
         products = F.sort_array(F.collect_list(F.struct("position", "productid", "revenue")))
         self.lists.upsert(best.groupBy("period_start").agg(products.alias("products")), batch)
 
@@ -166,14 +175,13 @@ class WeeklyClose(StreamingJob):
             F.count_if(late).alias("late_lines"),
             total_or_zero(F.when(late, sales)).alias("late_revenue"),
         )
-        with cached(rows):
-            run_together(
-                self.spark,
-                [
-                    lambda: self.late_lines.append(rows.where(late), batch),
-                    lambda: self.weeks.accumulate(increments, batch),
-                ],
-            )
+        run_together(
+            self.spark,
+            [
+                lambda: self.late_lines.append(rows.where(late), batch),
+                lambda: self.weeks.accumulate(increments, batch),
+            ],
+        )
 
     def read(self) -> DataFrame:
         return self.weeks.read()

@@ -122,10 +122,11 @@ def upserted_members(lines: DataFrame, dimension: Dimension, standing: DataFrame
     ).withColumn("action", F.lit("inserted"))
 
     offered = offers.select(F.col(dimension.business_id).alias("offered_id"), "offer")
+    action = F.when(attributes == F.col("offer"), "unchanged").otherwise("updated")
     existing = (
         standing.join(offered, F.col(dimension.business_id).eqNullSafe(F.col("offered_id")), "left")
         .withColumn("offer", F.coalesce("offer", attributes))
-        .withColumn("action", F.when(attributes == F.col("offer"), "unchanged").otherwise("updated"))
+        .withColumn("action", action)
     )
     columns = dimension.key, dimension.business_id, "offer.*", "action"
     return existing.select(*columns).unionByName(inserted.select(*columns))

@@ -23,7 +23,7 @@ def look_up_keys(lines: DataFrame, dimensions: Warehouse) -> DataFrame:
         "customer_id": keys("dimcustomer", "customerid", "customer_id", "customerkey"),
         "product_id": keys("dimproduct", "productid", "product_id", "productkey"),
     }
-    return lookup(lines, tables, nulls_match=True).select(
+    return lookup(lines, tables, nulls_match=True, calendars=["order_date"]).select(
         "row_id",
         "datekey",
         "customerkey",

@@ -38,7 +38,7 @@ def add_lines(store: SavedWarehouse, lines: DataFrame, batch: str) -> None:
     if facts.holds(batch):
         return
     used = _keys_used_by(facts)
-    highest = used.agg(*(F.coalesce(F.max(key), F.lit(0)).alias(key) for key in used.columns)).first()
+    highest = used.agg(*(F.max(key).alias(key) for key in used.columns)).fillna(0).first()
     with scratch_scope(store.spark):
         merges = (
             partial(merge_members, store.tables[each.table], lines, each, batch, highest[each.key])

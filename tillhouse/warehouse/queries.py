@@ -45,7 +45,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract's lines with the standing warehouse's keys; null shows what it has yet to learn."""
+    """The extract's lines with the standing warehouse's keys; null shows what is new to it."""
     return look_up_keys(_lines(spark, data_dir), Warehouse.read(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""The modelling steps stated in plain DuckDB SQL. The tests compare the Spark queries with these."""
+"""The modelling steps stated in plain DuckDB SQL, for the tests to compare the queries with."""
 
 from tillhouse.quality.sql import VALID_LINES
 

@@ -9,10 +9,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.customers.rfm import QUARTILES, RANKINGS
+from tillhouse.customers.rfm import QUARTILE_SCORES, RANKINGS
 from tillhouse.functions.money import growth_pct_sql
-from tillhouse.operators.slicing import slice_count
-from tillhouse.operators.tiles import tiles_sql
 from tillhouse.schemas import STAR_TABLES
 
 MOM_REVENUE = "vw_mom_revenue"
@@ -39,7 +37,7 @@ def publish_views(
     views = {
         MOM_REVENUE: _growth_sql(dated_facts, start_year),
         CUMULATIVE_REVENUE: _cumulative_sql(dated_facts),
-        RFM_SEGMENTS: _scores_sql(dated_facts, as_of, slice_count(spark)),
+        RFM_SEGMENTS: _scores_sql(dated_facts, as_of),
     }
     _create_views(spark, database, views)
 
@@ -102,14 +100,18 @@ def _cumulative_sql(dated_facts: str) -> str:
     """
 
 
-def _scores_sql(dated_facts: str, as_of: date | None, slices: int) -> str:
+def _scores_sql(dated_facts: str, as_of: date | None) -> str:
     today = "current_date()" if as_of is None else f"DATE '{as_of.isoformat()}'"
-    metrics = f"""(
-        SELECT customerkey, max(fulldate) AS last_purchase, count(*) AS frequency,
-            sum(totalsales) AS monetary, datediff({today}, max(fulldate)) AS recency_days
-        FROM {dated_facts}
-        GROUP BY customerkey
-    )"""
-    columns = "customerkey", "last_purchase", "frequency", "monetary", "recency_days"
-    scores = tiles_sql(metrics, columns, RANKINGS, "customerkey", QUARTILES, slices)
-    return f"SELECT *, concat_ws('', {', '.join(RANKINGS)}) AS rfm_segment FROM ({scores})"
+    # A view cannot store its customers for the passes of the scoring. But a shuffle that depends
+    # on every column is the same in all of them, so Spark runs it, and reads the facts, only once.
+    return f"""
+        WITH customers AS (
+            SELECT customerkey, max(fulldate) AS last_purchase, count(*) AS frequency,
+                sum(totalsales) AS monetary, datediff({today}, max(fulldate)) AS recency_days
+            FROM {dated_facts}
+            GROUP BY customerkey
+            DISTRIBUTE BY xxhash64(customerkey, last_purchase, frequency, monetary, recency_days)
+        )
+        SELECT *, concat_ws('', {", ".join(RANKINGS)}) AS rfm_segment
+        FROM ({QUARTILE_SCORES.sql("customers", groups=1)})
+    """
