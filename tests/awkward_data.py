@@ -34,7 +34,7 @@ NAMES = [
 CUSTOMER_IDS = [None, "", " C1", "c1", *(f"C{number}" for number in range(1, 60))]
 PRODUCT_IDS = [None, "", "P1 ", "🌿", "\uff5e", *(f"P{number}" for number in range(1, 40))]
 GOOD_AMOUNTS = [None, "0", "-0", "10", "10", "1.005", "-1.005", "-0.004", "007.5", "2.4" + "9" * 17]
-BAD_AMOUNTS = ["", "tbd", "1,204.50", "1e3", " 5", "5\n", "+5", ".5", "5.", "1" * 13, "٥"]
+BAD_AMOUNTS = ["", "tbd", "1,204.50", "1e-99999999", " 5", "5\n", "+5", ".5", "5.", "1" * 13, "٥"]
 GOOD_DATES = ["29/2/2020", "29/02/2000", "1/1/1900", "31/12/2099", "30/12/2011", "5/1/2019"]
 BAD_DATES = [None, "", "31/02/2020", "29/2/1900", "2020-03-04", "1/13/2020", "1/1/2020\n", "0/1/20"]
 FACT_AMOUNTS = [None, "0", "0.50", "1.50", "10", "10", "-10", "-0.30", "99.99", "1234.56"]

@@ -9,6 +9,7 @@ import pytest
 from tests.helpers import rows_of, stopped_at
 from tillhouse.execution import run_together
 from tillhouse.schemas import BIGINT, DATE, TEXT, layout
+from tillhouse.sources.csv_reports import write_csv
 from tillhouse.sources.scratch import scratch_folder, scratch_scope
 from tillhouse.sources.tables import KeyedTable, Table
 
@@ -63,6 +64,15 @@ def test_truncated_table_keeps_its_schema_for_any_reader(spark, table, rows):
     assert plain.schema == SCHEMA and plain.isEmpty()
 
 
+def test_a_folder_with_other_files_is_never_written_over(spark, tmp_path, rows):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path), SCHEMA).replace(rows())
+    with pytest.raises(FileExistsError):
+        write_csv(rows(), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_batch_name_cannot_leave_the_table(table, rows):
     with pytest.raises(ValueError, match="batch name"):
         table.append(rows(), "x/../../elsewhere")

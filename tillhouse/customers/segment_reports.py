@@ -5,11 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.customers.rfm import purchase_measures, rfm_metrics, rfm_scores, rfm_segments
+from tillhouse.customers.rfm import purchase_measures, rfm_scores, rfm_segments, with_recency
 from tillhouse.functions.dates import quarter_end
 from tillhouse.functions.money import or_zero, share_pct, total, total_or_zero
 from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import TOTAL
+from tillhouse.sources.scratch import materialise
 from tillhouse.warehouse.star import Warehouse
 
 
@@ -83,18 +84,26 @@ def segment_migration(warehouse: Warehouse, start: date, end: date) -> DataFrame
 
 def segment_category_revenue(warehouse: Warehouse) -> DataFrame:
     """Buyers and revenue per segment and category, with the category's share of the segment."""
-    segments = rfm_segments(rfm_scores(rfm_metrics(warehouse), best_is_high=True)).select(
-        F.col("customerkey").alias("member"), "segment_label"
+    # Facts of unknown products count towards a customer's scores, but belong to no category.
+    classes = warehouse.table("dimproduct").selectExpr("productkey", "category", "true AS known")
+    spending = materialise(
+        lookup(warehouse.facts_with("fulldate"), {"productkey": classes})
+        .groupBy("customerkey", "category", "known")
+        .agg(*purchase_measures())
     )
-    purchases = (
-        warehouse.facts_with("fulldate", "category")
-        .groupBy("customerkey", "category")
-        .agg(total("totalsales").alias("revenue"))
+    metrics = spending.groupBy("customerkey").agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("frequency").alias("frequency"),
+        total("monetary").alias("monetary"),
+    )
+    segments = rfm_segments(rfm_scores(with_recency(metrics), best_is_high=True)).select(
+        F.col("customerkey").alias("member"), "segment_label"
     )
     segment_revenue = F.sum("revenue").over(Window.partitionBy("segment_label"))
     return (
-        purchases.join(segments, F.col("customerkey").eqNullSafe(F.col("member")))
+        spending.where("known")
+        .join(segments, F.col("customerkey").eqNullSafe(F.col("member")))
         .groupBy("segment_label", "category")
-        .agg(F.count("*").alias("buyers"), total_or_zero("revenue").alias("revenue"))
+        .agg(F.count("*").alias("buyers"), total_or_zero("monetary").alias("revenue"))
         .withColumn("share_pct", share_pct(F.col("revenue"), segment_revenue))
     )

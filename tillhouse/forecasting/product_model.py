@@ -76,7 +76,7 @@ def _share_histories(months: DataFrame, market: Market, horizon: int) -> DataFra
             F.min(offset).alias("began"),
             *(mean_share(origin - back, origin).alias(name) for name, back in _FEATURES.items()),
             mean_share(origin, origin + horizon).alias("next_share"),
-            actuals(offset, horizon).alias("actuals"),
+            actuals(horizon).alias("actuals"),
         )
         .where(F.col("began") < origin)
     )

@@ -10,11 +10,12 @@ from datetime import date, timedelta
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.forecasting.market import HISTORY_MONTHS, Market
 from tillhouse.forecasting.series import Grain, fill_gaps, period_totals
 from tillhouse.functions.dates import months_later
-from tillhouse.functions.money import total_or_zero
+from tillhouse.schemas import TOTAL
 from tillhouse.sources.scratch import materialise
 
 _RANGE_QUANTILES = {"low": 0.1, "forecast": 0.5, "high": 0.9}
@@ -35,7 +36,7 @@ def monthly_forecast(
     fitted = months.groupBy(*by).agg(
         F.min(offset).alias("began"),
         market.share_of(F.sum(market.weighted(F.col("revenue"), offset))).alias("share"),
-        actuals(offset, horizon).alias("actuals"),
+        actuals(horizon).alias("actuals"),
     )
     return (
         market.with_tilt(fitted.where(F.col("began") < 0))
@@ -50,10 +51,10 @@ def monthly_forecast(
     )
 
 
-def actuals(offset: Column, horizon: int) -> Column:
-    """Aggregate: the array of the revenues in the months from the cutoff on."""
-    months = (F.when(offset == ahead, F.col("revenue")) for ahead in range(horizon))
-    return F.array(*map(total_or_zero, months))
+def actuals(horizon: int) -> Column:
+    """Aggregate over ``offset`` and ``revenue``: the revenues of the months from the cutoff on."""
+    months = (F.expr(f"sum(IF(offset = {ahead}, revenue, 0))") for ahead in range(horizon))
+    return F.array(*months).cast(ArrayType(TOTAL))
 
 
 def daily_ranges(sales: DataFrame, group: str, cutoff: date, months: int = 3) -> DataFrame:

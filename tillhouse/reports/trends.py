@@ -68,13 +68,13 @@ def seasonality(report: DataFrame) -> DataFrame:
 def with_cumulative_revenue(days: DataFrame) -> DataFrame:
     """Add the running total of ``daily_revenue``; it is null until a first value comes."""
     running = F.sum("daily_revenue").over(Window.orderBy("fulldate"))
-    return days.withColumn("cumulative_revenue", running.cast(TOTAL)).orderBy("fulldate")
+    return days.withColumn("cumulative_revenue", running.cast(TOTAL))
 
 
 def cumulative_revenue(warehouse: Warehouse) -> DataFrame:
     """Daily revenue and its running total over the whole history."""
-    days = warehouse.totals_by("fulldate")
-    return with_cumulative_revenue(days.select("fulldate", F.col("revenue").alias("daily_revenue")))
+    days = warehouse.totals_by("fulldate").selectExpr("fulldate", "revenue AS daily_revenue")
+    return with_cumulative_revenue(days).orderBy("fulldate")
 
 
 def product_mom_growth(warehouse: Warehouse) -> DataFrame:

@@ -169,14 +169,15 @@ def _parsed(text: DataFrame, files: DataFrame, null_tokens: tuple[str, ...]) ->
         .when(F.size("cells") != F.col("width"), "bad_cell_count")
         .otherwise(rejection_reason())
     )
+    is_valid = F.col("reason").isNull()
     return (
         lookup(text, {"source_file": bindings})
         .withColumn("cells", split_cells(F.col("line_text")))
         .withColumn("values", values)
         .withColumns({name: F.get("values", index) for index, name in enumerate(SALES_COLUMNS)})
         .withColumn("reason", reason)
-        .withColumns(typed_cells())
-        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+        .withColumns({name: F.when(is_valid, cell) for name, cell in typed_cells().items()})
+        .withColumn("line_text", F.when(~is_valid, F.col("line_text")))
         .select("split", "place", *SALES_COLUMNS, "reason", "line_text")
     )
 

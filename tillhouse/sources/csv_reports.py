@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.execution import run_together
+from tillhouse.sources.files import replaceable_names
 
 _DIALECT = {
     "header": True,
@@ -28,6 +29,7 @@ def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> int:
 
     Sorted rows keep their order when the parts are read in the order of their names.
     """
+    replaceable_names(rows.sparkSession, path, (f"{folder_per}=" if folder_per else "part-",))
     floats = (name for name, kind in rows.dtypes if kind == "double")
     rows = rows.withColumns(
         {name: F.expr(f"format_number(`{name}`, '{_PLAIN_FLOAT}')") for name in floats}

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,6 +28,21 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
+def replaceable_names(spark: SparkSession, folder: str, prefixes: tuple[str, ...]) -> set[str]:
+    """The names in a folder that is about to be written over.
+
+    Fails unless all of them are hidden or begin like the writer's own output, so that a mistyped
+    path cannot cost anyone their files.
+    """
+    file_system, location = hadoop_path(spark, folder)
+    listed = file_system.listStatus(location) if file_system.exists(location) else []
+    names = {status.getPath().getName() for status in listed}
+    foreign = sorted(name for name in names if not name.startswith((*prefixes, "_", ".")))
+    if foreign:
+        raise FileExistsError(f"Will not write over {folder}, which holds {foreign[0]}")
+    return names
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     file_system, location = hadoop_path(spark, path)

@@ -53,23 +53,30 @@ class Table:
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows, matching columns by name. A batch that is already complete stays as it is."""
         if not self.holds(batch):
-            self._conform(rows).write.parquet(self._folder(batch), mode="overwrite")
-            self._mark_complete(batch)
+            self._write(rows, batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They must not be computed from this table."""
+        present = files.replaceable_names(self.spark, self.path, ("batch=",))
+        if present <= {f"batch={BASE_BATCH}", "_SUCCESS"}:
+            self._write(rows, BASE_BATCH)
+            return
         writer = self._conform(rows).withColumn("batch", F.lit(BASE_BATCH)).write
         writer.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", "batch")
         if files.exists(self.spark, self._folder(BASE_BATCH)):
             self._mark_complete(BASE_BATCH)
         else:
             # No rows made no file. One empty file keeps the schema visible to other readers.
-            self.append(self.read_batches([]), BASE_BATCH)
+            self._write(self.read_batches([]), BASE_BATCH)
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
         self.replace(self.read_batches([]))
 
+    def _write(self, rows: DataFrame, batch: str) -> None:
+        self._conform(rows).write.parquet(self._folder(batch), mode="overwrite")
+        self._mark_complete(batch)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 

@@ -21,6 +21,7 @@ from tillhouse.sources.tables import KeyedTable
 class StreamingJob(ABC):
     """A stream with its tables and its checkpoint in one folder on shared storage."""
 
+    output_mode = "update"
     # Every state partition writes files in every batch, so a job with few keys sets a limit.
     max_partitions: int | None = None
 
@@ -29,7 +30,7 @@ class StreamingJob(ABC):
         self.folder = folder
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job. A running aggregate passes on its changed rows."""
+        """The streaming part of the job."""
         return feed
 
     @abstractmethod
@@ -45,7 +46,7 @@ class StreamingJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(feed)
-            .writeStream.outputMode("update")
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
@@ -63,7 +64,7 @@ class StreamingJob(ABC):
 
 
 class RunningAggregate(StreamingJob):
-    """A job that aggregates in Spark's state store, and upserts the changed rows into a table."""
+    """A job that aggregates in Spark's state store, and upserts its output into a table."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]):
         super().__init__(spark, folder)

@@ -19,7 +19,7 @@ from tillhouse.sources.tables import KeyedTable, Table
 from tillhouse.streaming.job import RunningAggregate, StreamingJob
 from tillhouse.warehouse.star import Warehouse
 
-_DAYS = layout(fulldate=DATE, line_count=BIGINT, daily_revenue=TOTAL)
+_DAYS = layout(fulldate=DATE, line_count=BIGINT, daily_revenue=TOTAL, cumulative_revenue=TOTAL)
 _REGION_CATEGORY = layout(
     period_start=DATE,
     region=TEXT,
@@ -46,6 +46,7 @@ _LATE_LINES = layout(SALES_LINES, exported_at=TIMESTAMP, week_start=DATE)
 class CumulativeRevenue(RunningAggregate):
     """Daily revenue and its running total. A late row restates all days after its own."""
 
+    output_mode = "complete"
     max_partitions = 4
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -55,8 +56,11 @@ class CumulativeRevenue(RunningAggregate):
         days = valid_lines(feed).groupBy(F.col("order_date").alias("fulldate"))
         return days.agg(F.count("*").alias("line_count"), total("sales").alias("daily_revenue"))
 
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        super().apply(with_cumulative_revenue(rows), batch)
+
     def read(self) -> DataFrame:
-        return with_cumulative_revenue(self.table.read())
+        return self.table.read()
 
 
 class RegionCategoryRevenue(StreamingJob):
