@@ -50,3 +50,9 @@ def test_stream_catches_up_and_stops(run, spark, tmp_path):
 def test_stream_asks_for_the_warehouse_it_needs(run):
     with pytest.raises(SystemExit):
         run("stream region-category landing job")
+
+
+def test_mistyped_warehouse_is_an_error_and_not_an_empty_export(run, tmp_path):
+    with pytest.raises(SystemExit, match="1"):
+        run(f"export {tmp_path}/nowhere {tmp_path}/out")
+    assert not (tmp_path / "out").exists()

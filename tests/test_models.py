@@ -1,6 +1,6 @@
 """Forecasts and predictions: known patterns, held-out accuracy, and no look at the future."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -15,6 +15,7 @@ from tillhouse.customers.clusters import cluster_customers
 from tillhouse.customers.predictions import lapse_probabilities, spend_predictions
 from tillhouse.customers.sql import RFM_METRICS, SECOND_HALF_OUTCOMES
 from tillhouse.forecasting import queries as forecasts
+from tillhouse.forecasting.market import outlook_error_of, outlook_from
 from tillhouse.forecasting.methods import forecast_series
 from tillhouse.forecasting.product_model import product_forecast
 from tillhouse.forecasting.series import prepare_series
@@ -122,6 +123,25 @@ def test_daily_ranges_beat_last_years_quantiles(spark, retailer, is_large):
         assert 0.6 <= actual.between(ours.low, ours.high).mean() <= 0.95
 
 
+def test_outlook_error_gives_an_eighty_percent_range_over_many_histories():
+    def covered(months):
+        outlook = outlook_from(months[:36], 12)
+        return np.abs(months[36:] - outlook) <= 1.28 * outlook_error_of(months[:36]) * outlook
+
+    histories = np.random.default_rng(0).normal(1000, 50, (1000, 48))
+    assert np.mean(list(map(covered, histories))) == pytest.approx(0.8, abs=0.03)
+
+
+def test_daily_ranges_of_a_steady_business_allow_for_uncertain_months(spark):
+    levels = np.random.default_rng(0).normal(1000, 50, (3, 12)).round()
+    days = [date(2015, 1, 1) + timedelta(at) for at in range(3 * 365 + 1)]
+    sales = [(day, 1, 1, levels[day.year - 2015, day.month - 1]) for day in days]
+    facts = warehouse_of(spark, sales).facts_with("fulldate", "category")
+    ranges = daily_ranges(facts, "category", date(2018, 1, 1)).toPandas()
+    half_width = ((ranges.high - ranges.low) / ranges.forecast).mean() / 2
+    assert half_width == pytest.approx(1.28 * outlook_error_of(levels.ravel()), rel=0.05)
+
+
 def test_lapse_model_ranks_like_recency_and_is_calibrated(spark, retailer):
     result = customers.customer_lapse_model(spark, retailer)
     known = f"SELECT customerkey, recency_days, lapsed FROM ({SECOND_HALF_OUTCOMES})"

@@ -80,6 +80,13 @@ def test_only_the_calendar_is_broadcast_whatever_its_size(spark, awkward_dir):
     assert len(matching("SortMergeJoin.*_salt", plan)) == 2
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_views_never_shuffle_the_facts_by_day(spark, awkward_dir):
+    views.publish_views(spark, "plan_shapes", input_paths(awkward_dir))
+    plan = operators(views.read_view(spark, "plan_shapes", views.MOM_REVENUE))
+    assert matching("BroadcastHashJoin", plan) and not matching("SortMergeJoin", plan)
+
+
 def test_top_lists_are_cut_down_before_their_shuffle(spark, sample_dir):
     assert matching("TakeOrderedAndProject", operators(reports.top_customers(spark, sample_dir)))
     by_region = operators(reports.top_products_by_region(spark, sample_dir))

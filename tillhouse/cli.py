@@ -108,19 +108,20 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def analyse(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Publish the analysis views and export the six analysis reports."""
-    store = SavedWarehouse(spark, args.warehouse)
+    store = SavedWarehouse.existing(spark, args.warehouse)
     views.publish_views(spark, args.database, store.paths, args.start_year)
     return run_analysis(store.read(), args.database, args.out, args.as_of)
 
 
 def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export twelve months of forecast per region and category."""
-    run_forecast(SavedWarehouse(spark, args.warehouse).read(), args.out, args.cutoff)
+    run_forecast(SavedWarehouse.existing(spark, args.warehouse).read(), args.out, args.cutoff)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Export every fact with its attributes as CSV, a folder per year."""
-    return {"flat_sales": export_flat_sales(SavedWarehouse(spark, args.warehouse).read(), args.out)}
+    store = SavedWarehouse.existing(spark, args.warehouse)
+    return {"flat_sales": export_flat_sales(store.read(), args.out)}
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -131,7 +132,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job on a landing folder."""
-    standing = [SavedWarehouse(spark, args.standing).read] if args.standing else []
+    standing = [SavedWarehouse.existing(spark, args.standing).read] if args.standing else []
     feed = (csv_feed if args.job == "csv" else extract_feed)(spark, args.landing)
     STREAMS[args.job](spark, args.out, *standing).start(feed, args.interval).awaitTermination()
 
@@ -173,7 +174,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.command is stream and (args.job == "region-category") != bool(args.standing):
         parser.error("--standing is needed for region-category, and only for that")
 
-    row_counts = args.command(SparkSession.builder.getOrCreate(), args)
+    try:
+        row_counts = args.command(SparkSession.builder.getOrCreate(), args)
+    except (load.RejectedInputError, FileExistsError, FileNotFoundError) as refusal:
+        parser.exit(1, f"{refusal}\n")
     if row_counts is not None:
         print(json.dumps(row_counts))
 

@@ -31,12 +31,14 @@ class Market:
     Attributes:
         past: the total revenue of the ``HISTORY_MONTHS`` before the cutoff.
         ahead: the expected total revenue of the months from the cutoff on.
+        outlook_error: the typical relative error that such an outlook had in the last year.
         tilts: per ``pool`` value, twelve factors, indexed by the offset modulo 12.
     """
 
     cutoff: date
     past: np.ndarray
     ahead: np.ndarray
+    outlook_error: float
     pool: str
     tilts: DataFrame
 
@@ -50,8 +52,9 @@ class Market:
         # At most HISTORY_MONTHS rows.
         by_offset = dict(known.groupBy("offset").agg(F.sum("revenue")).collect())
         past = np.array([max(by_offset.get(at, 0), 0) for at in range(-HISTORY_MONTHS, 0)], float)
-        ahead = _outlook(past[min(by_offset, default=-1) :], horizon)
-        return cls(cutoff, past, ahead, pool, _tilts(known, pool, past))
+        trading = past[min(by_offset, default=-1) :]
+        ahead, error = outlook_from(trading, horizon), outlook_error_of(trading)
+        return cls(cutoff, past, ahead, error, pool, _tilts(known, pool, past))
 
     def offset(self, day: Column | str) -> Column:
         """The offset of the day's month."""
@@ -78,7 +81,7 @@ class Market:
         return F.when(offset < 0, revenue * weight)
 
 
-def _outlook(past: np.ndarray, horizon: int) -> np.ndarray:
+def outlook_from(past: np.ndarray, horizon: int) -> np.ndarray:
     """Repeat the mean season of the past full years, growing as they did."""
     count = len(past) // 12
     if not count:
@@ -93,6 +96,14 @@ def _outlook(past: np.ndarray, horizon: int) -> np.ndarray:
     return first_year[months % 12] * growth ** (count + months // 12)
 
 
+def outlook_error_of(past: np.ndarray) -> float:
+    """The relative error of the outlook made a year ago; 0 without a full year before that."""
+    earlier, last_year = past[:-12], past[-12:]
+    if len(earlier) < 12 or not last_year.any():
+        return 0.0
+    return float(np.linalg.norm(outlook_from(earlier, 12) - last_year) / np.linalg.norm(last_year))
+
+
 def _tilts(known: DataFrame, pool: str, past: np.ndarray) -> DataFrame:
     season = past.reshape(-1, 12).sum(axis=0) / (past.sum() or 1)
     by_month = (F.when(F.pmod("offset", 12) == month, F.col("revenue")) for month in range(12))

@@ -6,6 +6,7 @@ forecast, so that a cutoff in the past is a test on held-out data.
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,6 @@ from tillhouse.functions.dates import months_later
 from tillhouse.schemas import TOTAL
 from tillhouse.sources.scratch import materialise
 
-_RANGE_QUANTILES = {"low": 0.1, "forecast": 0.5, "high": 0.9}
 _RANGE_MONTHS = 24
 
 
@@ -72,10 +72,10 @@ def daily_ranges(sales: DataFrame, group: str, cutoff: date, months: int = 3) ->
     share = market.share_of(F.sum(market.weighted(revenue, offset)).over(series))
     part_of_month = _weekday_factors(totals, cutoff)[F.weekday(day)] / F.day(F.last_day(day))
     scatter = F.when(offset.between(-_RANGE_MONTHS, -1), F.try_divide(revenue, "expected"))
-    quantiles = F.percentile(scatter, list(_RANGE_QUANTILES.values())).over(series)
+    quantiles = F.coalesce(F.percentile(scatter, [0.1, 0.5, 0.9]).over(series), F.lit([0.0] * 3))
     bounds = (
-        F.coalesce(F.round(F.get("quantiles", at) * F.col("expected"), 2), F.lit(0.0)).alias(name)
-        for at, name in enumerate(_RANGE_QUANTILES)
+        F.round(factor * F.col("expected"), 2).alias(name)
+        for name, factor in _widened(F.col("quantiles"), market.outlook_error).items()
     )
     return (
         market.with_tilt(fill_gaps(totals, [group], Grain.DAY, F.lit(end - timedelta(days=1))))
@@ -86,6 +86,17 @@ def daily_ranges(sales: DataFrame, group: str, cutoff: date, months: int = 3) ->
     )
 
 
+def _widened(quantiles: Column, outlook_error: float) -> dict[str, Column]:
+    """Add the uncertainty of a month's total, which the past days' scatter does not include."""
+    low, median, high = (quantiles[at] for at in range(3))
+    margin = median * outlook_error * NormalDist().inv_cdf(0.9)
+    return {
+        "low": F.greatest(median - F.hypot(median - low, margin), F.least(low, F.lit(0.0))),
+        "forecast": median,
+        "high": median + F.hypot(high - median, margin),
+    }
+
+
 def _weekday_factors(totals: DataFrame, cutoff: date) -> Column:
     """Each weekday's lines relative to the average weekday, Monday first."""
     day = F.col("period_start")

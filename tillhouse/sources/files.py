@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same from any working directory."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. It has no content, so it cannot be seen half written."""
     file_system, location = hadoop_path(spark, path)

@@ -24,14 +24,22 @@ class SavedWarehouse:
 
     def __init__(self, spark: SparkSession, root: str, keep_row_ids: bool = False):
         self.spark = spark
-        self.root = root
+        self.root = root.rstrip("/")
         facts = layout(FACT_SALES, row_id=BIGINT) if keep_row_ids else FACT_SALES
-        self.paths = {name: f"{root}/{name}" for name in STAR_TABLES}
+        self.paths = {name: f"{self.root}/{name}" for name in STAR_TABLES}
         self.tables = {
             name: Table(spark, self.paths[name], schema)
             for name, schema in (DIMENSIONS | {"factsales": facts}).items()
         }
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "SavedWarehouse":
+        """A warehouse that must be there already, so that a wrong path is not read as empty."""
+        store = cls(spark, root)
+        if missing := [name for name, table in store.tables.items() if not table.batches()]:
+            raise FileNotFoundError(f"{root} holds no complete {', '.join(missing)}")
+        return store
+
     def read(self) -> Warehouse:
         """The tables as they stand. Read again after a load to see its rows."""
         return Warehouse(lambda name: self.tables[name].read())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.customers.rfm import QUARTILE_SCORES, RANKINGS
 from tillhouse.functions.money import growth_pct_sql
 from tillhouse.schemas import STAR_TABLES
+from tillhouse.sources.files import qualified
 
 MOM_REVENUE = "vw_mom_revenue"
 CUMULATIVE_REVENUE = "vw_cumulative_revenue"
@@ -32,8 +33,9 @@ def publish_views(
         start_year: the growth view drops earlier years before it compares months.
         as_of: the day that recency is measured from; by default the day the view is read.
     """
-    facts, dates = (_files_sql(table_paths[name]) for name in ("factsales", "dimdate"))
-    dated_facts = f"{facts} JOIN {dates} USING (datekey)"
+    facts, dates = (_files_sql(spark, table_paths[name]) for name in ("factsales", "dimdate"))
+    # One row per day is always small enough to broadcast, and then no busy day can skew the join.
+    dated_facts = f"{facts} JOIN (SELECT /*+ BROADCAST */ * FROM {dates}) USING (datekey)"
     views = {
         MOM_REVENUE: _growth_sql(dated_facts, start_year),
         CUMULATIVE_REVENUE: _cumulative_sql(dated_facts),
@@ -45,7 +47,7 @@ def publish_views(
 def publish_tables(spark: SparkSession, database: str, table_paths: Mapping[str, str]) -> None:
     """Make the four star tables readable by name, for SQL of one's own."""
     views = {
-        name: f"SELECT {', '.join(schema.names)} FROM {_files_sql(table_paths[name])}"
+        name: f"SELECT {', '.join(schema.names)} FROM {_files_sql(spark, table_paths[name])}"
         for name, schema in STAR_TABLES.items()
     }
     _create_views(spark, database, views)
@@ -72,8 +74,8 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _files_sql(path: str) -> str:
-    return f"parquet.{_quoted(path)}"
+def _files_sql(spark: SparkSession, path: str) -> str:
+    return f"parquet.{_quoted(qualified(spark, path))}"
 
 
 def _growth_sql(dated_facts: str, start_year: int | None) -> str:
