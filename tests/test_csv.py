@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.helpers import csv_rows, rows_of
 from tillhouse.plans.flat_export import export_flat_sales
 from tillhouse.schemas import BIGINT, SALES_COLUMNS, TEXT, layout
-from tillhouse.sources.csv_extracts import read_csv_extracts, read_multiline_extract
+from tillhouse.sources.csv_extracts import Dialect, read_csv_extracts, read_multiline_extract
 from tillhouse.sources.csv_reports import read_csv, write_csv
 from tillhouse.warehouse.star import Warehouse
 
@@ -34,7 +34,7 @@ def test_each_file_is_bound_to_its_own_header(spark, tmp_path):
     write(tmp_path / "a.csv", "\ufeff" + HEADER, line("A", city=" Ulm "), ending="\r\n")
     write(tmp_path / "b.csv", ",".join(turned).upper(), line("B", turned, city="NA", note="x"))
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line('C', city='-')}".encode()))
-    lines = read_csv_extracts(spark, str(tmp_path), null_tokens=("-",)).lines
+    lines = read_csv_extracts(spark, str(tmp_path), Dialect(null_tokens=("-",))).lines
     typed = date(2022, 2, 1), Decimal("1.01")
     assert rows_of(lines, "order_id", "city", "order_date", "sales") == [
         ("A", " Ulm ", *typed),
@@ -43,6 +43,15 @@ def test_each_file_is_bound_to_its_own_header(spark, tmp_path):
     ]
 
 
+def test_another_date_pattern_replaces_the_day_first_one(spark, tmp_path):
+    days = ["2/13/2022", "13/2/2022", "2/30/2022", ""]
+    write(tmp_path / "a.csv", HEADER, *(line("A", order_date=day) for day in days))
+    extract = read_csv_extracts(spark, str(tmp_path), Dialect(date_pattern="M/d/yyyy"))
+    assert rows_of(extract.lines, "order_date") == [(date(2022, 2, 13),)]
+    reasons = dict(rows_of(extract.rejected_lines, "line_no", "reason"))
+    assert reasons == {3: "bad_date", 4: "bad_date", 5: "missing_date"}
+
+
 def test_every_rejected_line_has_its_number_and_reason(spark, tmp_path):
     bad = {
         line('"open'): "bad_quoting",

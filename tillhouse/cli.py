@@ -19,7 +19,7 @@ from tillhouse.plans.refresh import RefreshSettings, run_refresh
 from tillhouse.quality import queries as quality_queries
 from tillhouse.reports import queries as report_queries
 from tillhouse.schemas import RAW_SALES
-from tillhouse.sources.csv_extracts import read_multiline_extract
+from tillhouse.sources.csv_extracts import Dialect, read_multiline_extract
 from tillhouse.sources.csv_reports import write_csv
 from tillhouse.streaming import customers, loads, revenue
 from tillhouse.streaming.feeds import csv_feed, extract_feed
@@ -65,6 +65,7 @@ _OPTIONS = {
     "--multiline-csv": {"action": "store_true", "help": "the extract is CSV with line breaks"},
     "--strict": {"action": "store_true", "help": "load nothing if anything is rejected"},
     "--null-token": {"action": "append", "default": [], "help": "a cell text that means null"},
+    "--date-pattern": {"help": "how dates are written, such as yyyy-MM-dd (default: d/M/yyyy)"},
     "--batch": {"required": True, "help": "a name for this extract; each name is loaded once"},
     "--database": {"default": "warehouse", "help": "the catalog database of the views"},
     "--start-year": {"type": int, "help": "the first year of the growth view"},
@@ -79,8 +80,9 @@ _OPTIONS = {
 
 def load_csv(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Rebuild the warehouse from CSV extracts and export the five load reports."""
-    store, tokens = SavedWarehouse(spark, args.warehouse), tuple(args.null_token)
-    load.run_csv_load(args.csv_folder, store, args.out, strict=args.strict, null_tokens=tokens)
+    store = SavedWarehouse(spark, args.warehouse)
+    dialect = Dialect(null_tokens=tuple(args.null_token), date_pattern=args.date_pattern)
+    load.run_csv_load(args.csv_folder, store, args.out, strict=args.strict, dialect=dialect)
     return _row_counts(store)
 
 
@@ -147,7 +149,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> dict | None:
 
 
 _COMMANDS = {
-    load_csv: "csv_folder warehouse out --strict --null-token",
+    load_csv: "csv_folder warehouse out --strict --null-token --date-pattern",
     load_extract: "extract warehouse out --strict --multiline-csv",
     append: "extract warehouse --batch --multiline-csv",
     publish: "warehouse --database --start-year",

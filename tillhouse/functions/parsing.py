@@ -34,6 +34,12 @@ def to_day(text: Column) -> Column:
     return F.concat_ws("-", year, month, day).try_cast(DATE)
 
 
+def as_day_first(text: Column, pattern: str) -> Column:
+    """A date in another pattern, respelt day-first. Text that does not fit becomes empty."""
+    day = F.try_to_date(text, pattern)
+    return F.when(text.isNotNull(), F.concat_ws("/", F.day(day), F.month(day), F.year(day)))
+
+
 def is_readable_amount(text: Column) -> Column:
     """Whether an amount can be loaded: it is missing, or a plain decimal number."""
     return text.isNull() | text.rlike(_PLAIN_NUMBER)

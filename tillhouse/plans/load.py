@@ -12,7 +12,7 @@ from tillhouse.functions.ordering import largest_first
 from tillhouse.quality.quarantine import Quarantine
 from tillhouse.quality.validation import rejected_rows, valid_lines
 from tillhouse.reports import revenue, trends
-from tillhouse.sources.csv_extracts import read_csv_extracts
+from tillhouse.sources.csv_extracts import Dialect, read_csv_extracts
 from tillhouse.sources.csv_reports import export_reports
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.warehouse.incremental import add_lines
@@ -40,22 +40,17 @@ def load_extract(extract: DataFrame, store: SavedWarehouse, strict: bool = False
 
 
 def load_csv_folder(
-    folder: str,
-    store: SavedWarehouse,
-    strict: bool = False,
-    line_separator: str | None = None,
-    null_tokens: tuple[str, ...] = (),
+    folder: str, store: SavedWarehouse, strict: bool = False, dialect: Dialect = Dialect()
 ) -> None:
     """Replace the warehouse with the valid rows of CSV extracts, and quarantine the rest.
 
     Args:
         strict: load nothing and raise :class:`RejectedInputError` if a file or line is rejected.
-        line_separator, null_tokens: as for ``read_csv_extracts``.
     """
     spark = store.spark
     quarantine = Quarantine(spark, store.root)
     with scratch_scope(spark):
-        extract = read_csv_extracts(spark, folder, line_separator, null_tokens)
+        extract = read_csv_extracts(spark, folder, dialect)
         quarantine.replace_csv(extract)
         if strict and not (extract.refused_files.isEmpty() and extract.rejected_lines.isEmpty()):
             raise RejectedInputError(f"Some files or lines are invalid; see {quarantine.folder}")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import cell_value, header_names, split_cells
+from tillhouse.functions.parsing import as_day_first
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import ROWS_PER_PARTITION, number_rows, place_in_partition
 from tillhouse.quality.validation import rejection_reason, typed_cells
@@ -24,6 +25,22 @@ from tillhouse.schemas import (
 from tillhouse.sources.scratch import materialise
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a source system writes its extracts, where that differs from the usual.
+
+    Attributes:
+        line_separator: what ends a record; by default any of CR, LF and CR LF. With ``"\\r\\n"``
+            a quoted cell may hold line feeds.
+        null_tokens: cell texts, such as ``NA``, that count as null besides the empty cell.
+        date_pattern: a Spark pattern, such as ``yyyy-MM-dd``, if dates are not like ``7/3/2020``.
+    """
+
+    line_separator: str | None = None
+    null_tokens: tuple[str, ...] = ()
+    date_pattern: str | None = None
+
+
 @dataclass(frozen=True)
 class CsvExtract:
     """The content of some CSV files, sorted into what can be loaded and what cannot.
@@ -84,24 +101,13 @@ def with_origin(text: DataFrame) -> DataFrame:
     return text.select(_file_split(), F.col("value").alias("line_text"))
 
 
-def read_csv_extracts(
-    spark: SparkSession,
-    path: str,
-    line_separator: str | None = None,
-    null_tokens: tuple[str, ...] = (),
-) -> CsvExtract:
-    """Read one CSV file, or all files in and below a folder.
-
-    Args:
-        line_separator: what ends a record; by default any of CR, LF and CR LF. With ``"\\r\\n"``
-            a quoted cell may hold line feeds.
-        null_tokens: cell texts, such as ``NA``, that count as null besides the empty cell.
-    """
-    text = spark.read.text(path, lineSep=line_separator, recursiveFileLookup=True)
-    return parse_csv_lines(with_origin(text), null_tokens)
+def read_csv_extracts(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> CsvExtract:
+    """Read one CSV file, or all files in and below a folder."""
+    text = spark.read.text(path, lineSep=dialect.line_separator, recursiveFileLookup=True)
+    return parse_csv_lines(with_origin(text), dialect)
 
 
-def parse_csv_lines(text: DataFrame, null_tokens: tuple[str, ...] = ()) -> CsvExtract:
+def parse_csv_lines(text: DataFrame, dialect: Dialect) -> CsvExtract:
     """Parse whole files, given as :func:`with_origin` reads them and not shuffled since."""
     text = text.select("*", "split.source_file", place_in_partition().alias("place"))
     headers = (
@@ -110,7 +116,7 @@ def parse_csv_lines(text: DataFrame, null_tokens: tuple[str, ...] = ()) -> CsvEx
         .agg(F.min_by("line_text", "place").alias("header"))
     )
     files = materialise(with_header_verdict(headers))
-    parsed = _numbered(materialise(_parsed(text, files, null_tokens)))
+    parsed = _numbered(materialise(_parsed(text, files, dialect)))
     rejected = parsed.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     return CsvExtract(
         files=files,
@@ -150,7 +156,7 @@ def _file_split() -> Column:
     ).alias("split")
 
 
-def _parsed(text: DataFrame, files: DataFrame, null_tokens: tuple[str, ...]) -> DataFrame:
+def _parsed(text: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:
     """Every line, either as typed cells or as its text with the reason for rejecting it."""
     bindings = files.select(
         "source_file",
@@ -162,7 +168,10 @@ def _parsed(text: DataFrame, files: DataFrame, null_tokens: tuple[str, ...]) ->
         ).alias("indexes"),
     )
     # One lambda for all cells: written out per cell, the generated code is too long to be compiled.
-    values = F.transform("indexes", lambda index: cell_value(F.get("cells", index), null_tokens))
+    values = F.transform("indexes", lambda at: cell_value(F.get("cells", at), dialect.null_tokens))
+    columns = {name: F.get("values", at) for at, name in enumerate(SALES_COLUMNS)}
+    if dialect.date_pattern:
+        columns["order_date"] = as_day_first(columns["order_date"], dialect.date_pattern)
     reason = (
         F.when(~F.col("accepted"), "refused_file")
         .when(F.col("cells").isNull(), "bad_quoting")
@@ -174,7 +183,7 @@ def _parsed(text: DataFrame, files: DataFrame, null_tokens: tuple[str, ...]) ->
         lookup(text, {"source_file": bindings})
         .withColumn("cells", split_cells(F.col("line_text")))
         .withColumn("values", values)
-        .withColumns({name: F.get("values", index) for index, name in enumerate(SALES_COLUMNS)})
+        .withColumns(columns)
         .withColumn("reason", reason)
         .withColumns({name: F.when(is_valid, cell) for name, cell in typed_cells().items()})
         .withColumn("line_text", F.when(~is_valid, F.col("line_text")))

@@ -30,6 +30,12 @@ class Table:
         self.path = path
         self.schema = schema
 
+    def folder_of(self, batch: str) -> str:
+        """Where a batch's files lie."""
+        if not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-': {batch!r}")
+        return f"{self.path}/batch={batch}"
+
     def batches(self) -> list[str]:
         """The sorted names of the complete batches."""
         folders = files.folders_holding(self.spark, self.path, _MARKER)
@@ -37,7 +43,7 @@ class Table:
 
     def holds(self, batch: str) -> bool:
         """Whether a batch of this name is complete."""
-        return files.exists(self.spark, f"{self._folder(batch)}/{_MARKER}")
+        return files.exists(self.spark, f"{self.folder_of(batch)}/{_MARKER}")
 
     def read(self) -> DataFrame:
         """The rows of the batches that are complete now."""
@@ -48,7 +54,7 @@ class Table:
         reader = self.spark.read.schema(layout(self.schema, batch=TEXT))
         if batches:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        return reader.parquet(*map(self.folder_of, batches))
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows, matching columns by name. A batch that is already complete stays as it is."""
@@ -63,7 +69,7 @@ class Table:
             return
         writer = self._conform(rows).withColumn("batch", F.lit(BASE_BATCH)).write
         writer.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", "batch")
-        if files.exists(self.spark, self._folder(BASE_BATCH)):
+        if files.exists(self.spark, self.folder_of(BASE_BATCH)):
             self._mark_complete(BASE_BATCH)
         else:
             # No rows made no file. One empty file keeps the schema visible to other readers.
@@ -74,19 +80,14 @@ class Table:
         self.replace(self.read_batches([]))
 
     def _write(self, rows: DataFrame, batch: str) -> None:
-        self._conform(rows).write.parquet(self._folder(batch), mode="overwrite")
+        self._conform(rows).write.parquet(self.folder_of(batch), mode="overwrite")
         self._mark_complete(batch)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
-    def _folder(self, batch: str) -> str:
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-': {batch!r}")
-        return f"{self.path}/batch={batch}"
-
     def _mark_complete(self, batch: str) -> None:
-        files.touch(self.spark, f"{self._folder(batch)}/{_MARKER}")
+        files.touch(self.spark, f"{self.folder_of(batch)}/{_MARKER}")
 
 
 class KeyedTable:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import RAW_SALES
-from tillhouse.sources.csv_extracts import with_origin
+from tillhouse.sources.csv_extracts import Dialect, with_origin
 
 
 def extract_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -13,8 +13,9 @@ def extract_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 
 
 def csv_feed(
-    spark: SparkSession, folder: str, files_per_batch: int = 1000, line_separator: str | None = None
+    spark: SparkSession, folder: str, files_per_batch: int = 1000, dialect: Dialect = Dialect()
 ) -> DataFrame:
     """The lines of CSV extracts that arrive in or below a folder. A batch holds whole files."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return with_origin(reader.text(folder, lineSep=line_separator, recursiveFileLookup=True))
+    text = reader.text(folder, lineSep=dialect.line_separator, recursiveFileLookup=True)
+    return with_origin(text)

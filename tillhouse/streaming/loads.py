@@ -8,7 +8,7 @@ from tillhouse.plans.load import append_extract
 from tillhouse.quality.quarantine import Quarantine
 from tillhouse.quality.validation import rejected_rows, valid_lines
 from tillhouse.schemas import BIGINT, BOOLEAN, CSV_SALES_LINES, SALES_LINES, TEXT, layout
-from tillhouse.sources.csv_extracts import CsvExtract, parse_csv_lines
+from tillhouse.sources.csv_extracts import CsvExtract, Dialect, parse_csv_lines
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.job import StreamingJob
 from tillhouse.warehouse.saved import SavedWarehouse
@@ -68,8 +68,9 @@ class DeduplicatedLines(StreamingJob):
 class CsvLanding(StreamingJob):
     """Load each CSV extract once as it arrives, and keep a ledger of the files."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = Dialect()):
         super().__init__(spark, folder)
+        self.dialect = dialect
         self.lines = Table(spark, f"{folder}/lines", CSV_SALES_LINES)
         self.ledger = Table(spark, f"{folder}/ledger", _LEDGER)
         self.quarantine = Quarantine(spark, folder)
@@ -77,7 +78,7 @@ class CsvLanding(StreamingJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         if self.ledger.holds(batch):
             return
-        extract = parse_csv_lines(rows)
+        extract = parse_csv_lines(rows, self.dialect)
         run_together(
             self.spark,
             [

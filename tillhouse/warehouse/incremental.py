@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import run_together
 from tillhouse.schemas import BIGINT, KEYS, layout
+from tillhouse.sources import files
 from tillhouse.sources.scratch import materialise, scratch_scope
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import BASE_BATCH, Table
 from tillhouse.warehouse.dimensions import (
     CUSTOMERS,
     PRODUCTS,
@@ -69,14 +70,22 @@ def upsert_members(table: Table, lines: DataFrame, dimension: Dimension) -> Data
     """Give a saved dimension the latest attributes of its ids; returns it with each ``action``.
 
     The table has to be rewritten, so its next content is first saved beside it. If a run stops
-    while the table is being replaced, the next run restores it from there.
+    before the table has been replaced, the next run finishes that from there.
     """
-    spare = Table(table.spark, f"{table.path}_next", table.schema)
-    if spare.batches() and not table.batches():
+    spark = table.spark
+    spare = Table(spark, f"{table.path}_next", table.schema)
+    # Inside the spare's batch, so that writing the spare again also takes the marker away.
+    applied = f"{spare.folder_of(BASE_BATCH)}/_APPLIED"
+
+    def apply_spare() -> None:
         table.replace(spare.read())
+        files.touch(spark, applied)
+
+    if spare.holds(BASE_BATCH) and not files.exists(spark, applied):
+        apply_spare()
     upserted = materialise(upserted_members(lines, dimension, table.read()))
     spare.replace(upserted)
-    table.replace(upserted)
+    apply_spare()
     return upserted
 
 
