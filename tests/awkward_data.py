@@ -120,15 +120,16 @@ def _star(draw: random.Random) -> dict[str, list[dict]]:
     days -= {date(2019, 1, 5), date(2019, 1, 6)}
     # One day is filed under the key of another, which the extract is going to bring.
     dates = [date_row(date(2013, 3, 3), key=2019_01_05), *map(date_row, sorted(days))]
+    # Two ids of each dimension are listed twice.
     customers = [
         {"customerkey": 3 * at - 4, "customerid": customer, "customername": draw.choice(NAMES)}
         | {name: draw.choice(LABELS[:4]) for name in ("segment", "region", "state", "city")}
-        for at, customer in enumerate(CUSTOMER_IDS[:40])
+        for at, customer in enumerate([None, "C1", *CUSTOMER_IDS[:38]])
     ]
     products = [
         {"productkey": 2 * at, "productid": product, "productname": NAMES[at % len(NAMES)]}
         | {name: draw.choice(LABELS[:4]) for name in ("category", "subcategory")}
-        for at, product in enumerate(PRODUCT_IDS[:28])
+        for at, product in enumerate([None, "P1", *PRODUCT_IDS[:26]])
     ]
 
     def keys(rows: list[dict], name: str, *unknown: int) -> list[int | None]:

@@ -25,9 +25,10 @@ def test_load_append_and_export(run, tmp_path):
     (tmp_path / "a.csv").write_text(",".join(SALES_COLUMNS) + "\nO-1,3/1/2022" + "," * 11 + "NA\n")
     store, out = tmp_path / "warehouse", tmp_path / "out"
 
-    loaded = run(f"load-csv {tmp_path}/a.csv {store} {out} --strict --null-token NA")
+    loaded = run(f"load {tmp_path}/a.csv {store} {out} --strict --null-token NA")
     assert loaded["factsales"] == 1
-    assert run(f"append {data}/raw_sales.parquet {store} --batch february")["dimcustomer"] == 3
+    appended = run(f"append {data}/raw_sales.parquet {store} --parquet --batch february")
+    assert appended["dimcustomer"] == 3
     analysed = run(f"analyse {store} {out}/analysis --database cli --as-of 2022-03-01")
     assert analysed["report_rfm_segments"] == 3
     assert run(f"export {store} {out}") == {"flat_sales": 3}
@@ -35,6 +36,14 @@ def test_load_append_and_export(run, tmp_path):
     assert len(csv_rows(out / "forecast_output")) == 1 + 12
 
 
+def test_refresh_from_csv_accounts_for_every_record(run, tmp_path):
+    lines = ",".join(SALES_COLUMNS), "O-1,2022-01-03" + "," * 11, "", "cut short"
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    options = "--run-id 1 --database cli --date-pattern yyyy-MM-dd"
+    counts = run(f"refresh {tmp_path}/a.csv {tmp_path}/out {options}")["load"]
+    assert (counts["extracted"], counts["rejected"], counts["factsales"]) == (2, 1, 1)
+
+
 def test_named_query_is_written_as_csv(run, sample_dir, tmp_path):
     assert run(f"query top_products {sample_dir} --out {tmp_path}") == {"top_products": 10}
     assert csv_rows(tmp_path / "top_products")[0][-1] == "total_revenue"

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.helpers import csv_rows, rows_of
 from tillhouse.plans.flat_export import export_flat_sales
 from tillhouse.schemas import BIGINT, SALES_COLUMNS, TEXT, layout
-from tillhouse.sources.csv_extracts import Dialect, read_csv_extracts, read_multiline_extract
+from tillhouse.sources.csv_extracts import Dialect, read_csv_extracts
 from tillhouse.sources.csv_reports import read_csv, write_csv
 from tillhouse.warehouse.star import Warehouse
 
@@ -48,7 +48,7 @@ def test_another_date_pattern_replaces_the_day_first_one(spark, tmp_path):
     write(tmp_path / "a.csv", HEADER, *(line("A", order_date=day) for day in days))
     extract = read_csv_extracts(spark, str(tmp_path), Dialect(date_pattern="M/d/yyyy"))
     assert rows_of(extract.lines, "order_date") == [(date(2022, 2, 13),)]
-    reasons = dict(rows_of(extract.rejected_lines, "line_no", "reason"))
+    reasons = dict(rows_of(extract.rejected, "line_no", "reason"))
     assert reasons == {3: "bad_date", 4: "bad_date", 5: "missing_date"}
 
 
@@ -65,7 +65,7 @@ def test_every_rejected_line_has_its_number_and_reason(spark, tmp_path):
     extract = read_csv_extracts(spark, str(tmp_path))
     assert rows_of(extract.lines, "line_no", "order_id") == [(8, "good")]
     assert rows_of(extract.refused_files, "missing", "repeated") == [("", "sales")]
-    assert rows_of(extract.rejected_lines, "line_no", "line_text", "reason") == [
+    assert rows_of(extract.rejected, "line_no", "line_text", "reason") == [
         (2, line("refused") + ",1", "refused_file"),
         *((number, *entry) for number, entry in enumerate(bad.items(), 3)),
     ]
@@ -81,23 +81,26 @@ def test_file_order_survives_splitting_files_over_many_tasks(spark, tmp_path):
     assert [(row.order_id, row.line_no) for row in lines.collect()] == expected
 
 
-def test_multiline_extract_keeps_line_breaks_and_file_order(spark, tmp_path):
-    names = {"a.csv": ['two\nlines, "quoted"'], "b.csv": [" second", "third\\"]}
-    header = [name.replace("_", " ").title() for name in (*SALES_COLUMNS, "row_id", "place")]
-    for file, products in names.items():
+@pytest.mark.usefixtures("large_data_plans")
+def test_records_with_line_breaks_are_rejoined_across_file_splits(spark, tmp_path):
+    names = ["plain", 'two\nlines, "quoted"', "\n\n", '"\n"\n"', "a long one\n" * 900] * 6
+    for file in ("a.csv", "b.csv"):
         with (tmp_path / file).open("w", newline="") as text:
-            writer = csv.DictWriter(text, header)
+            writer = csv.DictWriter(text, SALES_COLUMNS)
             writer.writeheader()
-            writer.writerows({"Product Name": name} for name in products)
-    extract = read_multiline_extract(spark, str(tmp_path)).orderBy("row_id")
-    assert [row.product_name for row in extract.collect()] == sum(names.values(), [])
-
-
-@pytest.mark.parametrize("header", [HEADER.removesuffix(",sales"), HEADER + ",Order-ID"])
-def test_multiline_extract_refuses_a_bad_header(spark, tmp_path, header):
-    write(tmp_path / "a.csv", header)
-    with pytest.raises(ValueError, match="Bad header"):
-        read_multiline_extract(spark, str(tmp_path))
+            writer.writerows({"order_date": "1/2/2022", "product_name": name} for name in names)
+    extract = read_csv_extracts(spark, str(tmp_path), Dialect(multiline=True))
+    lines = extract.lines.orderBy("row_id").collect()
+    assert [row.product_name for row in lines] == names * 2
+    assert [row.line_no for row in lines[:5]] == [2, 3, 5, 8, 11]
+    assert extract.rejected.isEmpty()
+
+
+def test_a_stray_quote_does_not_swallow_a_long_file(spark, tmp_path):
+    write(tmp_path / "a.csv", HEADER, line('"stray'), *[line("good")] * 2000)
+    extract = read_csv_extracts(spark, str(tmp_path), Dialect(multiline=True))
+    assert extract.lines.count() == 2000
+    assert rows_of(extract.rejected, "line_no", "reason") == [(2, "bad_quoting")]
 
 
 CELLS = st.none() | st.text('a,"\\ \t\n\r#\0\ufeff\u2028🌿', max_size=6)

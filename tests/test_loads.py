@@ -8,15 +8,11 @@ import pytest
 from tests.helpers import csv_rows, frame, raw_row, rows_of, stopped_at
 from tillhouse import Warehouse
 from tillhouse.customers import rfm
-from tillhouse.plans.load import RejectedInputError, append_extract, load_extract
+from tillhouse.plans.load import RejectedInputError, full_load, incremental_load
 from tillhouse.plans.refresh import RefreshSettings, run_refresh
+from tillhouse.quality.gate import GATED_LINES, REFUSED_BATCH_ROWS, load_clean_days
 from tillhouse.quality.quarantine import Quarantine
-from tillhouse.quality.validation import (
-    GATED_LINES,
-    REFUSED_BATCH_ROWS,
-    load_clean_days,
-    valid_lines,
-)
+from tillhouse.quality.validation import screen, valid_lines
 from tillhouse.reports import trends
 from tillhouse.sources.tables import Table
 from tillhouse.warehouse import views
@@ -36,13 +32,13 @@ NEW = [
 
 @pytest.fixture
 def extract(spark):
-    return frame(spark, "raw_sales", NEW)
+    return screen(frame(spark, "raw_sales", NEW))
 
 
 @pytest.fixture
 def store(spark, tmp_path):
     standing = SavedWarehouse(spark, f"{tmp_path}/warehouse")
-    load_extract(frame(spark, "raw_sales", OLD), standing)
+    full_load(screen(frame(spark, "raw_sales", OLD)), standing)
     return standing
 
 
@@ -54,65 +50,72 @@ def sales_in(store: SavedWarehouse) -> list[tuple]:
 def test_strict_load_leaves_the_warehouse_alone(store, extract):
     before = sales_in(store)
     with pytest.raises(RejectedInputError):
-        load_extract(extract, store, strict=True)
+        full_load(extract, store, strict=True)
     assert sales_in(store) == before
 
 
 @pytest.mark.parametrize("table", ["dimcustomer", "factsales"])
 def test_stopped_reload_shows_no_mixed_facts_and_restarts(spark, store, extract, table):
     with stopped_at(table):
-        load_extract(extract, store)
+        full_load(extract, store)
     assert store.read().facts.isEmpty()
     for _ in range(2):
-        load_extract(extract, store)
+        full_load(extract, store)
         assert sales_in(store) == [
             (1, 1, "C1", "South", 2),
             (2, 2, None, None, 3),
             (3, 3, "C2", "West", 7),
         ]
-    quarantined = Quarantine(spark, store.root).rows.read()
+    quarantined = Quarantine(spark, store.root).read("rows")
     assert rows_of(quarantined, "row_id", "customer_id", "reason") == [(7, "C3", "bad_date")]
 
 
 @pytest.mark.parametrize("table", ["dimdate", "dimcustomer", "factsales", "quarantine/rows"])
 def test_stopped_append_restarts_and_a_batch_counts_once(spark, store, extract, table):
     with stopped_at(f"{table}/batch=february"):
-        append_extract(extract, store, "february")
+        incremental_load(extract, store, "february")
     for _ in range(2):
-        append_extract(extract, store, "february")
+        incremental_load(extract, store, "february")
     assert sales_in(store) == [
         (1, 1, "C1", "North", 5),
         (2, 1, "C1", "North", 2),
         (3, 2, None, None, 3),
         (4, 3, "C2", "West", 7),
     ]
-    assert Quarantine(spark, store.root).rows.read().count() == 1
+    assert Quarantine(spark, store.root).read("rows").count() == 1
 
 
 def test_another_batch_may_come_before_a_stopped_one_is_resumed(spark, store, extract):
     with stopped_at("factsales/batch=february"):
-        append_extract(extract, store, "february")
+        incremental_load(extract, store, "february")
     march = [raw_row(20, customer="C2"), raw_row(21, customer="C4")]
-    append_extract(frame(spark, "raw_sales", march), store, "march")
-    append_extract(extract, store, "february")
+    incremental_load(screen(frame(spark, "raw_sales", march)), store, "march")
+    incremental_load(extract, store, "february")
     members = [(key, name) for _, key, name, _, _ in sales_in(store)]
     assert members == [(1, "C1"), (3, "C2"), (4, "C4"), (1, "C1"), (2, None), (3, "C2")]
 
 
+def test_an_id_that_is_listed_twice_does_not_double_its_lines(spark, store, extract):
+    twice = [{"customerkey": 7, "customerid": "C1"}, {"customerkey": 9}, {"customerkey": 8}]
+    store.tables["dimcustomer"].append(frame(spark, "dimcustomer", twice), "legacy")
+    incremental_load(extract, store, "february")
+    assert rows_of(store.read().facts, "customerkey") == [(1,), (1,), (8,), (10,)]
+
+
 def test_merging_the_same_customers_again_adds_nobody(store, extract):
     customers = store.tables["dimcustomer"]
     for batch in ("first", "second"):
-        merge_members(customers, valid_lines(extract), CUSTOMERS, batch)
+        merge_members(customers, extract.lines, CUSTOMERS, batch)
     regions = rows_of(customers.read(), "customerkey", "region")
     assert regions == [(1, "North"), (2, None), (3, "West")]
 
 
 def test_upsert_survives_a_stop_while_the_table_is_rewritten(store, extract):
     products = store.tables["dimproduct"]
-    only_new = valid_lines(extract).where("product_id = 'P2'")
+    only_new = extract.lines.where("product_id = 'P2'")
     with stopped_at("dimproduct/"):
         upsert_members(products, only_new, PRODUCTS)
-    first, second = (upsert_members(products, valid_lines(extract), PRODUCTS) for _ in range(2))
+    first, second = (upsert_members(products, extract.lines, PRODUCTS) for _ in range(2))
     assert rows_of(first, "productkey", "action") == [(1, "updated"), (2, "unchanged")]
     assert rows_of(second, "action") == [("unchanged",)] * 2
     assert rows_of(products.read(), "productkey", "productname") == [(1, "Desk lamp"), (2, None)]
@@ -131,7 +134,7 @@ def test_refused_day_is_kept_whole_and_changes_nothing(spark, tmp_path, extract)
     target = Table(spark, f"{tmp_path}/lines", GATED_LINES)
     repair = Table(spark, f"{tmp_path}/repair", REFUSED_BATCH_ROWS)
     load_clean_days(frame(spark, "raw_sales", OLD), target, repair, "old")
-    load_clean_days(extract, target, repair, "new")
+    load_clean_days(extract.records, target, repair, "new")
     assert rows_of(target.read(), "row_id") == [(1,)]
     reasons = dict(rows_of(repair.read(), "row_id", "reason"))
     assert reasons == {4: None, 6: None, 7: "bad_date", 9: None}
@@ -147,7 +150,7 @@ def test_views_follow_every_load_in_any_session(spark, tmp_path, awkward_dir, ex
     assert views.read_view(client, "followers", views.RFM_SEGMENTS).isEmpty()
 
     store.replace(Warehouse.read(spark, awkward_dir))
-    append_extract(extract, store, "february")
+    incremental_load(extract, store, "february")
     saved = store.read()
     expected = {
         views.MOM_REVENUE: trends.mom_growth(saved, 2016),
@@ -163,11 +166,10 @@ def test_views_follow_every_load_in_any_session(spark, tmp_path, awkward_dir, ex
 def test_refresh_resumes_at_the_first_unfinished_stage(spark, tmp_path, extract):
     settings = RefreshSettings(str(tmp_path), "resumed", date(2022, 3, 1))
     with stopped_at("_analysis_reports.done"):
-        run_refresh(extract, settings, "monday")
+        run_refresh(spark, lambda: extract, settings, "monday")
     spark.sql("DROP DATABASE resumed CASCADE")
 
-    # Were the load to run again, it would now empty the warehouse.
-    counts = run_refresh(extract.limit(0), settings, "monday")
+    counts = run_refresh(spark, lambda: pytest.fail("loaded again"), settings, "monday")
     assert list(counts) == ["load", "views", "load_reports", "analysis_reports", "forecast"]
     assert [counts["load"][name] for name in ("extracted", "rejected", "factsales")] == [4, 1, 3]
     for stage in ("load_reports", "analysis_reports", "forecast"):

@@ -74,7 +74,7 @@ def test_copies_are_recognised_after_a_restart(run):
     twin = raw_row(1) | {"row_id": 3}
     job = run(DeduplicatedLines, [raw_row(1), raw_row(1), raw_row(2)], [raw_row(1), twin, twin])
     assert rows_of(job.read(), "row_id", "order_id") == [(1, "O-1"), (2, "O-2"), (3, "O-1")]
-    assert rows_of(job.quarantine.rows.read(), "row_id", "reason") == [(99, "bad_amount")]
+    assert rows_of(job.quarantine.read("rows"), "row_id", "reason") == [(99, "bad_amount")]
 
 
 def test_late_row_restates_all_later_days(run):
@@ -88,9 +88,12 @@ def test_late_row_restates_all_later_days(run):
 
 
 def test_standing_attributes_win_even_if_null(spark, run):
+    customers = [{"customerkey": 1, "customerid": "C1"}, {"customerkey": 2, "region": "Till"}]
+    products = [{"productkey": 1, "productid": "P1", "category": "Garden"}]
+    listed_again = {"productkey": 2, "productid": "P1", "category": "Kitchen"}
     standing = Warehouse.of(
-        dimcustomer=frame(spark, "dimcustomer", [{"customerid": "C1"}, {"region": "Till"}]),
-        dimproduct=frame(spark, "dimproduct", [{"productid": "P1", "category": "Garden"}]),
+        dimcustomer=frame(spark, "dimcustomer", customers),
+        dimproduct=frame(spark, "dimproduct", [listed_again, *products]),
     )
     own = {"region": "West", "category": "Tools"}
     first = [raw_row(1, **own), raw_row(2, customer=None, product="P9", **own)]
@@ -162,5 +165,5 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, landing, stop):
         "bare.csv": (True, 0, 0),
         "refused.csv": (False, 0, 1),
     }
-    stored = job.ledger, job.lines, job.quarantine.csv_lines, job.quarantine.csv_files
-    assert [table.read().count() for table in stored] == [4, 3, 2, 1]
+    stored = job.read(), job.lines.read(), *map(job.quarantine.read, ["csv_lines", "csv_files"])
+    assert [rows.count() for rows in stored] == [4, 3, 2, 1]

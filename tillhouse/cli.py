@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.customers import queries as customer_queries
 from tillhouse.forecasting import queries as forecast_queries
-from tillhouse.plans import load
 from tillhouse.plans import queries as job_queries
 from tillhouse.plans.analysis import run_analysis
 from tillhouse.plans.flat_export import export_flat_sales
 from tillhouse.plans.forecast import run_forecast
+from tillhouse.plans.load import RejectedInputError, incremental_load, run_load
 from tillhouse.plans.refresh import RefreshSettings, run_refresh
 from tillhouse.quality import queries as quality_queries
+from tillhouse.quality.validation import Screened, screen
 from tillhouse.reports import queries as report_queries
 from tillhouse.schemas import RAW_SALES
-from tillhouse.sources.csv_extracts import Dialect, read_multiline_extract
+from tillhouse.sources.csv_extracts import Dialect, read_csv_extracts
 from tillhouse.sources.csv_reports import write_csv
 from tillhouse.streaming import customers, loads, revenue
 from tillhouse.streaming.feeds import csv_feed, extract_feed
@@ -54,15 +55,15 @@ STREAMS = {
 }
 
 _OPTIONS = {
-    "csv_folder": {"help": "a CSV file, or a folder of them"},
-    "extract": {"help": "the flat extract, as Parquet"},
+    "extract": {"help": "a CSV file, or a folder of them"},
     "warehouse": {"help": "the folder of the saved star schema"},
     "out": {"help": "the folder for the output"},
     "job": {"choices": STREAMS},
     "landing": {"help": "the folder in which files arrive"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "data": {"help": "a folder of input tables, each as <name>.parquet"},
-    "--multiline-csv": {"action": "store_true", "help": "the extract is CSV with line breaks"},
+    "--parquet": {"action": "store_true", "help": "the extract is a Parquet table like raw_sales"},
+    "--multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
     "--strict": {"action": "store_true", "help": "load nothing if anything is rejected"},
     "--null-token": {"action": "append", "default": [], "help": "a cell text that means null"},
     "--date-pattern": {"help": "how dates are written, such as yyyy-MM-dd (default: d/M/yyyy)"},
@@ -78,25 +79,17 @@ _OPTIONS = {
 }
 
 
-def load_csv(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Rebuild the warehouse from CSV extracts and export the five load reports."""
+def load(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Rebuild the warehouse from an extract and export the five load reports."""
     store = SavedWarehouse(spark, args.warehouse)
-    dialect = Dialect(null_tokens=tuple(args.null_token), date_pattern=args.date_pattern)
-    load.run_csv_load(args.csv_folder, store, args.out, strict=args.strict, dialect=dialect)
-    return _row_counts(store)
-
-
-def load_extract(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Rebuild the warehouse from a flat extract and export the five load reports."""
-    store = SavedWarehouse(spark, args.warehouse)
-    load.run_extract_load(_extract(spark, args), store, args.out, strict=args.strict)
+    run_load(_extract(spark, args), store, args.out, args.strict)
     return _row_counts(store)
 
 
 def append(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Add a flat extract to the warehouse, exactly once."""
+    """Add an extract to the warehouse, exactly once."""
     store = SavedWarehouse(spark, args.warehouse)
-    load.append_extract(_extract(spark, args), store, args.batch)
+    incremental_load(_extract(spark, args), store, args.batch)
     return _row_counts(store)
 
 
@@ -129,7 +122,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> dict:
 def refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run load, views, both exports and the forecast as one restartable job."""
     settings = RefreshSettings(args.out, args.database, args.as_of or date.today(), args.start_year)
-    return run_refresh(_extract(spark, args), settings, args.run_id)
+    return run_refresh(spark, lambda: _extract(spark, args), settings, args.run_id)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,15 +141,15 @@ def query(spark: SparkSession, args: argparse.Namespace) -> dict | None:
     return None
 
 
+_EXTRACT = "extract --parquet --multiline --null-token --date-pattern"
 _COMMANDS = {
-    load_csv: "csv_folder warehouse out --strict --null-token --date-pattern",
-    load_extract: "extract warehouse out --strict --multiline-csv",
-    append: "extract warehouse --batch --multiline-csv",
+    load: f"{_EXTRACT} warehouse out --strict",
+    append: f"{_EXTRACT} warehouse --batch",
     publish: "warehouse --database --start-year",
     analyse: "warehouse out --database --start-year --as-of",
     forecast: "warehouse out --cutoff",
     export: "warehouse out",
-    refresh: "extract out --run-id --database --start-year --as-of --multiline-csv",
+    refresh: f"{_EXTRACT} out --run-id --database --start-year --as-of",
     stream: "job landing out --interval --standing",
     query: "name data --out",
 }
@@ -178,16 +171,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     try:
         row_counts = args.command(SparkSession.builder.getOrCreate(), args)
-    except (load.RejectedInputError, FileExistsError, FileNotFoundError) as refusal:
+    except (RejectedInputError, FileExistsError, FileNotFoundError) as refusal:
         parser.exit(1, f"{refusal}\n")
     if row_counts is not None:
         print(json.dumps(row_counts))
 
 
-def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.multiline_csv:
-        return read_multiline_extract(spark, args.extract)
-    return spark.read.schema(RAW_SALES).parquet(args.extract)
+def _extract(spark: SparkSession, args: argparse.Namespace) -> Screened:
+    if args.parquet:
+        return screen(spark.read.schema(RAW_SALES).parquet(args.extract))
+    dialect = Dialect(
+        multiline=args.multiline, null_tokens=tuple(args.null_token), date_pattern=args.date_pattern
+    )
+    return read_csv_extracts(spark, args.extract, dialect)
 
 
 def _row_counts(store: SavedWarehouse) -> dict[str, int]:

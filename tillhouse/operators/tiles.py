@@ -22,6 +22,7 @@ from tillhouse.sources.scratch import materialise
 # are fewer than 150,000 bands.
 _BANDS_PER_LOG_UNIT = 1000
 _MAX_BROADCAST_GROUPS = 10_000
+_TOP_LEVEL = "struct(0L AS before, bigint(NULL) AS whole)"
 
 
 @dataclass(frozen=True)
@@ -55,26 +56,25 @@ class Tiling:
                 and group, and these are broadcast unless the groups are many.
         """
         hint = "/*+ BROADCAST(found) */" if groups <= _MAX_BROADCAST_GROUPS else ""
-        key_band = _band_sql(f"double({self.key}) - _lowest_key")
-        in_bands = self._join_sql("entries", "bands", ["_ranking", "_band"])
-        in_cells = self._join_sql("in_bands", "cells", ["_ranking", "_value", "_key_band"])
+        values = ", ".join(self.rankings.values())
         return f"""
             WITH entries AS (
-                SELECT {self._group}{self.key}, _ranking, _value, {_band_sql("_value")} AS _band
-                FROM {source} LATERAL VIEW
-                    posexplode(array({", ".join(self.rankings.values())})) AS _ranking, _value
+                SELECT {self._group}_ranking, _value, {self.key} AS _key,
+                    {_band_sql("_value")} AS _band, {_TOP_LEVEL} AS _outer
+                FROM {source} LATERAL VIEW posexplode(array({values})) AS _ranking, _value
             ),
-            bands AS ({self._narrow_sql("entries", [], ["_band NULLS FIRST"])}),
+            bands AS ({self._opening_parts_sql("entries", "_band")}),
             in_bands AS (
-                SELECT {hint} own.*, found._outer, {key_band} AS _key_band FROM {in_bands}
+                SELECT {hint} own.* EXCEPT (_outer), found._outer,
+                    {_band_sql("double(_key) - _lowest_key")} AS _key_band
+                FROM {self._join_sql("entries", "bands", ["_ranking", "_band"])}
             ),
-            cells AS (
-                {self._narrow_sql("in_bands", ["_outer"], ["_value", "_key_band NULLS LAST"])}
-            ),
-            in_cells AS (SELECT {hint} own.* EXCEPT (_outer), found._outer FROM {in_cells}),
-            opening_rows AS (
-                {self._narrow_sql("in_cells", ["_outer"], ["_value", f"{self.key} NULLS LAST"])}
+            cells AS ({self._opening_parts_sql("in_bands", "_value", "_key_band")}),
+            in_cells AS (
+                SELECT {hint} own.* EXCEPT (_outer), found._outer
+                FROM {self._join_sql("in_bands", "cells", ["_ranking", "_value", "_key_band"])}
             ),
+            opening_rows AS ({self._opening_parts_sql("in_cells", "_value", "_key")}),
             openers AS ({self._openers_sql("opening_rows")})
             SELECT * EXCEPT (_openers), {self._tile_columns_sql()}
             FROM ({self._beside_openers_sql(source, hint)})
@@ -84,28 +84,30 @@ class Tiling:
     def _group(self) -> str:
         return "".join(f"{column}, " for column in self.by)
 
-    def _narrow_sql(self, rows: str, within: Sequence[str], order: Sequence[str]) -> str:
-        """Count the rows per part, as told by the ``order`` columns; keep the parts opening a tile.
+    def _opening_parts_sql(self, rows: str, by_value: str, by_key: str | None = None) -> str:
+        """One pass: cut the rows into parts, count them, and keep those in which a tile opens.
 
-        A part's ``_outer`` holds the number of rows ``before`` it and in the ``whole`` ranking.
+        ``_outer`` places a part in its ranking: the number of rows ``before`` it and in the
+        ``whole``. The rows bring that of the part they were found in by the pass before.
         """
-        part = ", ".join(column.split()[0] for column in order)
-        siblings = ", ".join([*self.by, "_ranking", *within])
-        earlier = f"sum(_size) OVER (PARTITION BY {siblings} ORDER BY {', '.join(order)}) - _size"
-        before, whole = earlier, f"sum(_size) OVER (PARTITION BY {siblings})"
-        if within:
-            before, whole = f"_outer.before + {earlier}", "_outer.whole"
+        part = f"{by_value}, {by_key}" if by_key else by_value
+        order = f"{by_value} NULLS FIRST" + (f", {by_key} NULLS LAST" if by_key else "")
+        siblings = f"{self._group}_ranking, _outer"
         return f"""
-            SELECT *
-            FROM (
-                SELECT {self._group}_ranking, {part}, _size, _lowest_key,
-                    struct({before} AS before, {whole} AS whole) AS _outer
-                FROM (
-                    SELECT {siblings}, {part}, count(*) AS _size, min({self.key}) AS _lowest_key
-                    FROM {rows}
-                    GROUP BY {siblings}, {part}
-                )
+            WITH counted AS (
+                SELECT {siblings}, {part}, count(*) AS _size, min(_key) AS _lowest_key
+                FROM {rows}
+                GROUP BY {siblings}, {part}
+            ),
+            placed AS (
+                SELECT * EXCEPT (_outer), struct(
+                    _outer.before + sum(_size) OVER (PARTITION BY {siblings} ORDER BY {order})
+                        - _size AS before,
+                    coalesce(_outer.whole, sum(_size) OVER (PARTITION BY {siblings})) AS whole
+                ) AS _outer
+                FROM counted
             )
+            SELECT * FROM placed
             WHERE {self._tile_sql("_outer.before")} < {self._tile_sql("_outer.before + _size")}
         """
 
@@ -118,7 +120,7 @@ class Tiling:
 
     def _openers_sql(self, opening_rows: str) -> str:
         """One row per group, holding the rows that open the later tiles of each ranking."""
-        opener = f"min({self._order_sql('_value')})"
+        opener = f"min({_order_sql('_value', '_key')})"
         openers = ", ".join(
             f"{opener} FILTER (WHERE _ranking = {ranking} AND _tile = {tile}) AS {name}_{tile}"
             for ranking, name in enumerate(self.rankings)
@@ -140,20 +142,22 @@ class Tiling:
 
         def column(name: str, value: str) -> str:
             cases = (
-                f"WHEN _openers.{name}_{tile} <= {self._order_sql(value)} THEN {tile}"
+                f"WHEN _openers.{name}_{tile} <= {_order_sql(value, self.key)} THEN {tile}"
                 for tile in range(self.tiles, 1, -1)
             )
             return f"CASE {' '.join(cases)} ELSE 1 END AS {name}"
 
         return ", ".join(column(name, value) for name, value in self.rankings.items())
 
-    def _order_sql(self, value: str) -> str:
-        return f"struct({value} AS value, {self.key} IS NULL AS keyless, {self.key} AS key)"
-
     def _join_sql(self, own: str, found: str, on: Sequence[str], how: str = "INNER") -> str:
         same = " AND ".join(f"own.{column} <=> found.{column}" for column in (*self.by, *on))
         return f"{own} AS own {how} JOIN {found} AS found ON {same}"
 
 
+def _order_sql(value: str, key: str) -> str:
+    """A struct that compares like the ranking: null values first, null keys last."""
+    return f"struct({value} AS value, {key} IS NULL AS keyless, {key} AS key)"
+
+
 def _band_sql(number: str) -> str:
     return f"bigint(signum({number}) * log1p(abs({number})) * {_BANDS_PER_LOG_UNIT})"

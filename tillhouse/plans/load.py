@@ -10,11 +10,10 @@ from tillhouse.execution import run_together
 from tillhouse.functions.labels import period_label
 from tillhouse.functions.ordering import largest_first
 from tillhouse.quality.quarantine import Quarantine
-from tillhouse.quality.validation import rejected_rows, valid_lines
+from tillhouse.quality.validation import Screened
 from tillhouse.reports import revenue, trends
 from tillhouse.sources.csv_extracts import Dialect, read_csv_extracts
 from tillhouse.sources.csv_reports import export_reports
-from tillhouse.sources.scratch import scratch_scope
 from tillhouse.warehouse.incremental import add_lines
 from tillhouse.warehouse.saved import SavedWarehouse, table_summary
 from tillhouse.warehouse.star import Warehouse
@@ -26,46 +25,25 @@ class RejectedInputError(ValueError):
     """A strict load met input that cannot be loaded, and left the warehouse as it was."""
 
 
-def load_extract(extract: DataFrame, store: SavedWarehouse, strict: bool = False) -> None:
-    """Replace the warehouse with the valid rows of a flat extract, and quarantine the others.
+def full_load(extract: Screened, store: SavedWarehouse, strict: bool = False) -> None:
+    """Replace the warehouse with an extract's valid lines, and quarantine the rest.
 
     Args:
-        strict: load nothing and raise :class:`RejectedInputError` if any row is rejected.
+        strict: load nothing and raise :class:`RejectedInputError` if anything is rejected.
     """
     quarantine = Quarantine(store.spark, store.root)
-    quarantine.rows.replace(rejected_rows(extract))
-    if strict and not quarantine.rows.read().isEmpty():
-        raise RejectedInputError(f"The extract has invalid rows; see {quarantine.folder}")
-    store.reload(valid_lines(extract))
+    quarantine.replace(extract)
+    if strict and not all(quarantine.read(table).isEmpty() for table in extract.rejects()):
+        raise RejectedInputError(f"Part of the extract is invalid; see {quarantine.folder}")
+    store.reload(extract.lines)
 
 
-def load_csv_folder(
-    folder: str, store: SavedWarehouse, strict: bool = False, dialect: Dialect = Dialect()
-) -> None:
-    """Replace the warehouse with the valid rows of CSV extracts, and quarantine the rest.
-
-    Args:
-        strict: load nothing and raise :class:`RejectedInputError` if a file or line is rejected.
-    """
-    spark = store.spark
-    quarantine = Quarantine(spark, store.root)
-    with scratch_scope(spark):
-        extract = read_csv_extracts(spark, folder, dialect)
-        quarantine.replace_csv(extract)
-        if strict and not (extract.refused_files.isEmpty() and extract.rejected_lines.isEmpty()):
-            raise RejectedInputError(f"Some files or lines are invalid; see {quarantine.folder}")
-        store.reload(extract.lines)
-
-
-def append_extract(extract: DataFrame, store: SavedWarehouse, batch: str) -> None:
+def incremental_load(extract: Screened, store: SavedWarehouse, batch: str) -> None:
     """Add an extract to the standing warehouse, exactly once per batch name."""
     quarantine = Quarantine(store.spark, store.root)
     run_together(
         store.spark,
-        [
-            lambda: quarantine.rows.append(rejected_rows(extract), batch),
-            lambda: add_lines(store, valid_lines(extract), batch),
-        ],
+        [lambda: quarantine.append(extract, batch), lambda: add_lines(store, extract.lines, batch)],
     )
 
 
@@ -85,24 +63,27 @@ def load_reports(warehouse: Warehouse) -> Reports:
     }
 
 
-def run_extract_load(extract: DataFrame, store: SavedWarehouse, out_dir: str, **options) -> Reports:
-    """The load job from a flat extract to report files, with the options of ``load_extract``."""
-    load_extract(extract, store, **options)
-    return _exported_reports(store, out_dir)
-
-
-def run_csv_load(folder: str, store: SavedWarehouse, out_dir: str, **options) -> Reports:
-    """The load job from CSV extracts to report files, with the options of ``load_csv_folder``."""
-    load_csv_folder(folder, store, **options)
-    return _exported_reports(store, out_dir)
-
-
-def _exported_reports(store: SavedWarehouse, out_dir: str) -> Reports:
+def run_load(
+    extract: Screened, store: SavedWarehouse, out_dir: str, strict: bool = False
+) -> Reports:
+    """The load job: a full load, then the five reports as CSV. Returns those reports."""
+    full_load(extract, store, strict)
     reports = load_reports(store.read())
     export_reports(reports, out_dir)
     return reports
 
 
+def run_csv_load(
+    folder: str,
+    store: SavedWarehouse,
+    out_dir: str,
+    dialect: Dialect = Dialect(),
+    strict: bool = False,
+) -> Reports:
+    """The load job from a folder of CSV extracts to the report files."""
+    return run_load(read_csv_extracts(store.spark, folder, dialect), store, out_dir, strict)
+
+
 def report_overview(reports: Reports) -> DataFrame:
     """The five load reports as one table, each row with its position and up to three labels."""
 
@@ -132,9 +113,10 @@ def report_overview(reports: Reports) -> DataFrame:
     return reduce(DataFrame.unionByName, sections)
 
 
-def load_audit(extract: DataFrame, store: SavedWarehouse) -> DataFrame:
+def load_audit(extract: Screened, store: SavedWarehouse) -> DataFrame:
     """Row counts after a full load: ``extracted``, ``rejected`` and each saved table."""
-    inputs = {"extracted": extract, "rejected": Quarantine(store.spark, store.root).rows.read()}
+    rejected = Quarantine(store.spark, store.root).read(extract.quarantine_table)
+    inputs = {"extracted": extract.records, "rejected": rejected}
     counts = (
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, rows in inputs.items()

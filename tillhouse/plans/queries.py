@@ -16,6 +16,7 @@ from tillhouse.plans import analysis, load
 from tillhouse.plans.flat_export import export_flat_sales, read_flat_sales
 from tillhouse.plans.forecast import run_forecast
 from tillhouse.plans.refresh import RefreshSettings, run_refresh
+from tillhouse.quality.validation import screen
 from tillhouse.schemas import TOTAL
 from tillhouse.sources.inputs import input_paths, read_extract, yearly_batches
 from tillhouse.sources.scratch import materialise, scratch_folder
@@ -28,16 +29,16 @@ def extract_load_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extract and export the five load reports; returns the reports in one table."""
     folder = scratch_folder(spark)
     store = SavedWarehouse(spark, f"{folder}/warehouse")
-    reports = load.run_extract_load(read_extract(spark, data_dir), store, f"{folder}/reports")
+    reports = load.run_load(screen(read_extract(spark, data_dir)), store, f"{folder}/reports")
     return load.report_overview(reports)
 
 
 def warehouse_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the standing warehouse with the extract; returns the row counts before and after."""
-    store, extract = _saved_copy(spark, data_dir), read_extract(spark, data_dir)
+    store, extract = _saved_copy(spark, data_dir), screen(read_extract(spark, data_dir))
     before = table_summary(store.read()).select("table_name", "row_count")
     before = materialise(before.toDF("table_name", "rows_before"))
-    load.load_extract(extract, store)
+    load.full_load(extract, store)
     return before.join(load.load_audit(extract, store), "table_name", "right")
 
 
@@ -45,7 +46,7 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the extract to the standing warehouse year by year; returns its months afterwards."""
     store = _saved_copy(spark, data_dir)
     for batch, rows in yearly_batches(read_extract(spark, data_dir)).items():
-        load.append_extract(rows, store, batch)
+        load.incremental_load(screen(rows), store, batch)
     return (
         store.read()
         .facts_with("fulldate")
@@ -111,7 +112,7 @@ def scheduled_refresh(
 ) -> DataFrame:
     """Run the whole refresh on the extract; returns the segments of the exported RFM report."""
     settings = RefreshSettings(scratch_folder(spark), database, as_of, GROWTH_START_YEAR)
-    run_refresh(read_extract(spark, data_dir), settings, run_id=as_of.isoformat())
+    run_refresh(spark, lambda: screen(read_extract(spark, data_dir)), settings, as_of.isoformat())
     return (
         analysis.read_report(spark, settings.analysis_reports, "report_rfm_segments")
         .groupBy("segment_label")

@@ -5,12 +5,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.analysis import run_analysis
 from tillhouse.plans.forecast import FORECAST_FILE, run_forecast
-from tillhouse.plans.load import load_audit, load_extract, load_reports
+from tillhouse.plans.load import full_load, load_audit, load_reports
+from tillhouse.quality.validation import Screened
 from tillhouse.sources import files
 from tillhouse.sources.csv_reports import export_reports
 from tillhouse.sources.scratch import scratch_scope
@@ -58,21 +59,28 @@ class RunJournal:
         return json.loads(files.read_text(self._spark, record))["rows"]
 
 
-def run_refresh(extract: DataFrame, settings: RefreshSettings, run_id: str) -> dict[str, RowCounts]:
+def run_refresh(
+    spark: SparkSession, read: Callable[[], Screened], settings: RefreshSettings, run_id: str
+) -> dict[str, RowCounts]:
     """Run all stages in order, and return the row counts of each.
 
     Calling again with the same ``run_id`` resumes at the first unfinished stage. Every stage
     replaces its own output, so one that stopped halfway can simply start over.
+
+    Args:
+        read: gives the extract. It is not called if the load stage has already finished.
     """
-    spark, root = extract.sparkSession, settings.root
+    root = settings.root
     store = SavedWarehouse(spark, f"{root}/warehouse")
 
     def load() -> RowCounts:
-        load_extract(extract, store)
+        extract = read()
+        full_load(extract, store)
         return dict(load_audit(extract, store).collect())
 
     def views() -> RowCounts:
         publish_views(spark, settings.database, store.paths, settings.start_year)
+        # Views store no rows.
         return {}
 
     def export_load_reports() -> RowCounts:

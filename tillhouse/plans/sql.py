@@ -3,7 +3,7 @@
 from tillhouse.customers.sql import labelled, scored
 from tillhouse.quality.sql import VALID_LINES
 from tillhouse.reports.sql import BY_CUSTOMER, BY_PRODUCT, DATED
-from tillhouse.warehouse.sql import FIRST_CUSTOMER_LINES, FIRST_PRODUCT_LINES
+from tillhouse.warehouse.sql import FIRST_CUSTOMER_LINES, FIRST_PRODUCT_LINES, STANDING_MEMBERS
 
 EXTRACT_LOAD_REPORTS = f"""
     WITH lines AS (
@@ -65,8 +65,7 @@ MONTHS_AFTER_INCREMENTAL_LOAD = f"""
         SELECT day, amount, coalesce('key ' || customerkey, 'id ' || customer_id, 'no id'),
             coalesce('key ' || productkey, 'id ' || product_id, 'no id')
         FROM {VALID_LINES}
-        LEFT JOIN dimcustomer ON customer_id IS NOT DISTINCT FROM customerid
-        LEFT JOIN dimproduct ON product_id IS NOT DISTINCT FROM productid
+        {STANDING_MEMBERS}
     )
     GROUP BY ALL
 """

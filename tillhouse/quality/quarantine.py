@@ -1,29 +1,45 @@
 """Where rejected input is kept, whole and with its reason, until someone repairs it."""
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.execution import run_together
+from tillhouse.quality.validation import Screened
 from tillhouse.schemas import REFUSED_CSV_FILES, REJECTED_CSV_LINES, REJECTED_ROWS
-from tillhouse.sources.csv_extracts import CsvExtract
 from tillhouse.sources.tables import Table
 
+_SCHEMAS = {"rows": REJECTED_ROWS, "csv_lines": REJECTED_CSV_LINES, "csv_files": REFUSED_CSV_FILES}
+
 
 class Quarantine:
-    """The tables in the ``quarantine`` folder of a job."""
+    """The tables ``rows``, ``csv_lines`` and ``csv_files`` in a job's ``quarantine`` folder."""
 
     def __init__(self, spark: SparkSession, job_folder: str):
-        self.spark = spark
         self.folder = f"{job_folder}/quarantine"
-        self.rows = Table(spark, f"{self.folder}/rows", REJECTED_ROWS)
-        self.csv_files = Table(spark, f"{self.folder}/csv_files", REFUSED_CSV_FILES)
-        self.csv_lines = Table(spark, f"{self.folder}/csv_lines", REJECTED_CSV_LINES)
-
-    def replace_csv(self, extract: CsvExtract) -> None:
-        """Keep the refused files and rejected lines of a full load, in place of earlier ones."""
-        run_together(
-            self.spark,
-            [
-                lambda: self.csv_files.replace(extract.refused_files),
-                lambda: self.csv_lines.replace(extract.rejected_lines),
-            ],
-        )
+        self._spark = spark
+        self._tables = {
+            name: Table(spark, f"{self.folder}/{name}", schema) for name, schema in _SCHEMAS.items()
+        }
+
+    def read(self, table: str) -> DataFrame:
+        """The content of one of the tables."""
+        return self._tables[table].read()
+
+    def append(self, extract: Screened, batch: str) -> None:
+        """Add what an extract had to set aside, once per batch name."""
+        rejects = extract.rejects().items()
+        writes = (partial(self._tables[name].append, rows, batch) for name, rows in rejects)
+        run_together(self._spark, writes)
+
+    def replace(self, extract: Screened) -> None:
+        """Keep what a full load had to set aside, in place of the last one's."""
+        rejects = extract.rejects().items()
+        writes = (partial(self._tables[name].replace, rows) for name, rows in rejects)
+        run_together(self._spark, writes)
+
+
+def store_screened(extract: Screened, lines: Table, quarantine: Quarantine, batch: str) -> None:
+    """Append an extract's typed lines to a table and its rejects to the quarantine."""
+    writes = partial(lines.append, extract.lines, batch), partial(quarantine.append, extract, batch)
+    run_together(lines.spark, writes)

@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.quality import audits
+from tillhouse.quality.gate import GATED_LINES, REFUSED_BATCH_ROWS, load_clean_days
 from tillhouse.quality.product_identity import identity_groups
-from tillhouse.quality.quarantine import Quarantine
-from tillhouse.quality.validation import (
-    GATED_LINES,
-    REFUSED_BATCH_ROWS,
-    load_clean_days,
-    screen_extract,
-    valid_lines,
-)
+from tillhouse.quality.quarantine import Quarantine, store_screened
+from tillhouse.quality.validation import screen, valid_lines
 from tillhouse.schemas import SALES_LINES
 from tillhouse.sources.csv_extracts import check_archived_headers
 from tillhouse.sources.inputs import read_extract, read_input
@@ -29,9 +24,9 @@ def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the extract as typed lines and quarantined rows; returns the latter, with reasons."""
     folder = scratch_folder(spark)
     accepted = Table(spark, f"{folder}/lines", SALES_LINES)
-    quarantined = Quarantine(spark, folder).rows
-    screen_extract(read_extract(spark, data_dir), accepted, quarantined, BASE_BATCH)
-    return quarantined.read().select("row_id", "order_date", "sales", "reason")
+    quarantine = Quarantine(spark, folder)
+    store_screened(screen(read_extract(spark, data_dir)), accepted, quarantine, BASE_BATCH)
+    return quarantine.read("rows").select("row_id", "order_date", "sales", "reason")
 
 
 def extract_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,13 @@ A row is valid if its order date is a real day-first date and its amount is miss
 number. Zero and negative amounts, nulls in other columns and repeated rows are all valid.
 """
 
+from dataclasses import dataclass
+from typing import ClassVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import run_together
-from tillhouse.functions.money import or_zero, total
 from tillhouse.functions.parsing import is_readable_amount, is_readable_date, to_cents, to_day
-from tillhouse.operators.lookup import lookup
-from tillhouse.schemas import DATE, REJECTED_ROWS, SALES_LINES, layout
-from tillhouse.sources.scratch import materialise
-from tillhouse.sources.tables import Table
-
-GATED_LINES = layout(SALES_LINES, batch_date=DATE)
-REFUSED_BATCH_ROWS = layout(REJECTED_ROWS, batch_date=DATE)
 
 
 def has_good_date() -> Column:
@@ -58,51 +52,26 @@ def rejected_rows(extract: DataFrame) -> DataFrame:
     return extract.where(~is_valid()).withColumn("reason", rejection_reason())
 
 
-def screen_extract(extract: DataFrame, accepted: Table, quarantine: Table, batch: str) -> None:
-    """Append the typed valid rows to one table and the rejected rows, whole, to another."""
-    run_together(
-        extract.sparkSession,
-        [
-            lambda: accepted.append(valid_lines(extract), batch),
-            lambda: quarantine.append(rejected_rows(extract), batch),
-        ],
-    )
+@dataclass(frozen=True)
+class Screened:
+    """An extract of any format, sorted into what can be loaded and what cannot.
 
+    Attributes:
+        records: one row for each of its records.
+        lines: the valid ones, typed, with a ``row_id`` that rises in file order.
+        rejected: the others, whole, each with a ``reason``.
+    """
 
-def load_clean_days(extract: DataFrame, target: Table, repair: Table, batch: str) -> DataFrame:
-    """Strict loading: take an export day only if every one of its rows is valid.
+    records: DataFrame
+    lines: DataFrame
+    rejected: DataFrame
+    quarantine_table: ClassVar[str] = "rows"
 
-    Clean days are appended to ``target``, typed. The others leave it untouched and go to
-    ``repair`` whole, good rows included. Returns the verdict on each day, with what ``target``
-    holds for it afterwards.
-    """
-    dated = extract.withColumn("batch_date", F.col("exported_at").cast(DATE))
-    verdicts = materialise(
-        dated.groupBy("batch_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(~has_good_date()).alias("bad_dates"),
-            F.count_if(~has_good_amount()).alias("bad_amounts"),
-        )
-        .withColumn("accepted", F.col("bad_dates") + F.col("bad_amounts") == 0)
-    )
-    days = {"batch_date": verdicts.select("batch_date", "accepted")}
-    judged = lookup(dated, days, calendars=["batch_date"])
-    clean = judged.where("accepted").withColumns(typed_cells())
-    refused = judged.where("NOT accepted").withColumn("reason", rejection_reason())
-    run_together(
-        extract.sparkSession,
-        [lambda: target.append(clean, batch), lambda: repair.append(refused, batch)],
-    )
+    def rejects(self) -> dict[str, DataFrame]:
+        """All that has to be set aside, by the name of its quarantine table."""
+        return {self.quarantine_table: self.rejected}
 
-    loaded = (
-        target.read()
-        .groupBy("batch_date")
-        .agg(F.count("*").alias("loaded_rows"), total("sales").alias("loaded_sales"))
-    )
-    return verdicts.join(loaded, "batch_date", "left").withColumns(
-        {
-            "loaded_rows": F.coalesce("loaded_rows", F.lit(0)),
-            "loaded_sales": or_zero("loaded_sales"),
-        }
-    )
+
+def screen(extract: DataFrame) -> Screened:
+    """Sort the rows of a flat extract."""
+    return Screened(extract, valid_lines(extract), rejected_rows(extract))

@@ -1,27 +1,27 @@
 """Reading folders of CSV extracts whose columns differ in spelling and order.
 
 Every file starts with its own header, and cells are bound to columns by the normalised header
-names. Files are read as text, so a large one is split over many tasks, and the lines are never
+names. Files are read as text, so a large one is split over many tasks, and its lines are not
 shuffled: only one row per file and per file split is.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import cell_value, header_names, split_cells
 from tillhouse.functions.parsing import as_day_first
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import ROWS_PER_PARTITION, number_rows, place_in_partition
-from tillhouse.quality.validation import rejection_reason, typed_cells
+from tillhouse.quality.validation import Screened, rejection_reason, typed_cells
 from tillhouse.schemas import (
     CSV_SALES_LINES,
-    RAW_SALES,
     REFUSED_CSV_FILES,
     REJECTED_CSV_LINES,
     SALES_COLUMNS,
 )
+from tillhouse.sources.csv_records import rejoin_records
 from tillhouse.sources.scratch import materialise
 
 
@@ -30,37 +30,40 @@ class Dialect:
     """How a source system writes its extracts, where that differs from the usual.
 
     Attributes:
-        line_separator: what ends a record; by default any of CR, LF and CR LF. With ``"\\r\\n"``
-            a quoted cell may hold line feeds.
+        line_separator: what ends a line; by default any of CR, LF and CR LF.
+        multiline: whether quoted cells may hold line breaks, which are read as LF. This costs a
+            shuffle, and a stray quote then gets the lines after it rejected too.
         null_tokens: cell texts, such as ``NA``, that count as null besides the empty cell.
         date_pattern: a Spark pattern, such as ``yyyy-MM-dd``, if dates are not like ``7/3/2020``.
     """
 
     line_separator: str | None = None
+    multiline: bool = False
     null_tokens: tuple[str, ...] = ()
     date_pattern: str | None = None
 
 
 @dataclass(frozen=True)
-class CsvExtract:
-    """The content of some CSV files, sorted into what can be loaded and what cannot.
+class CsvExtract(Screened):
+    """Screened CSV files. Their records are the non-empty lines after the header.
+
+    File order is by path and then by ``line_no``. All records of a refused file are rejected.
 
     Attributes:
         files: one row per ``source_file``, with its ``header`` and the verdict on it.
-        lines: the typed valid rows of the accepted files. ``row_id`` rises in file order, which
-            is by path and then by ``line_no``.
-        rejected_lines: all other non-empty lines after a header, whole, each with a ``reason``.
     """
 
     files: DataFrame
-    lines: DataFrame
-    rejected_lines: DataFrame
+    quarantine_table = "csv_lines"
 
     @property
     def refused_files(self) -> DataFrame:
         """The files whose header lacks a required name or repeats a name."""
         return self.files.where("NOT accepted").select(*REFUSED_CSV_FILES.names)
 
+    def rejects(self) -> dict[str, DataFrame]:
+        return super().rejects() | {"csv_files": self.refused_files}
+
 
 def with_header_verdict(files: DataFrame) -> DataFrame:
     """Check the ``header`` line of each file.
@@ -98,7 +101,11 @@ def check_archived_headers(lines: DataFrame) -> DataFrame:
 
 def with_origin(text: DataFrame) -> DataFrame:
     """The lines of a batch or streaming text source, each with the file split it came from."""
-    return text.select(_file_split(), F.col("value").alias("line_text"))
+    split = F.struct(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("start"),
+    )
+    return text.select(split.alias("split"), F.col("value").alias("line_text"))
 
 
 def read_csv_extracts(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> CsvExtract:
@@ -110,6 +117,8 @@ def read_csv_extracts(spark: SparkSession, path: str, dialect: Dialect = Dialect
 def parse_csv_lines(text: DataFrame, dialect: Dialect) -> CsvExtract:
     """Parse whole files, given as :func:`with_origin` reads them and not shuffled since."""
     text = text.select("*", "split.source_file", place_in_partition().alias("place"))
+    if dialect.multiline:
+        text = rejoin_records(text)
     headers = (
         text.where(F.col("split.start") == 0)
         .groupBy("source_file")
@@ -117,45 +126,16 @@ def parse_csv_lines(text: DataFrame, dialect: Dialect) -> CsvExtract:
     )
     files = materialise(with_header_verdict(headers))
     parsed = _numbered(materialise(_parsed(text, files, dialect)))
-    rejected = parsed.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    is_valid = F.col("reason").isNull()
+    records = parsed.where((F.col("line_no") > 1) & (is_valid | (F.col("line_text") != "")))
     return CsvExtract(
+        records=records,
+        lines=parsed.where(is_valid).select("row_id", *CSV_SALES_LINES.names),
+        rejected=records.where(~is_valid).select(*REJECTED_CSV_LINES.names),
         files=files,
-        lines=parsed.where(F.col("reason").isNull()).select("row_id", *CSV_SALES_LINES.names),
-        rejected_lines=rejected.select(*REJECTED_CSV_LINES.names),
     )
 
 
-def read_multiline_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files whose quoted cells may hold line breaks, as a flat extract of text cells.
-
-    The files must share one header, and any malformed record fails the read. Such a file cannot
-    be split, so a large extract should come in parts.
-    """
-    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-    records = spark.read.csv(path, mode="FAILFAST", recursiveFileLookup=True, **options)
-    cells = normalise_headers(records).select(
-        *SALES_COLUMNS, _file_split(), place_in_partition().alias("place")
-    )
-    return _numbered(materialise(cells)).select("row_id", *SALES_COLUMNS).to(RAW_SALES)
-
-
-def normalise_headers(records: DataFrame) -> DataFrame:
-    """The records under normalised column names; fails if one is repeated or a required missing."""
-    header = ",".join('"' + name.replace('"', '""') + '"' for name in records.columns)
-    one_file = records.sparkSession.range(1).select(F.lit(header).alias("header"))
-    verdict = with_header_verdict(one_file).first()
-    if not verdict.accepted:
-        raise ValueError(f"Bad header: missing {verdict.missing!r}, repeated {verdict.repeated!r}")
-    return records.toDF(*verdict.names)
-
-
-def _file_split() -> Column:
-    return F.struct(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("start"),
-    ).alias("split")
-
-
 def _parsed(text: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:
     """Every line, either as typed cells or as its text with the reason for rejecting it."""
     bindings = files.select(

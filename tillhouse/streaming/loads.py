@@ -1,12 +1,13 @@
 """Streams that append sales lines to tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import run_together
-from tillhouse.plans.load import append_extract
-from tillhouse.quality.quarantine import Quarantine
-from tillhouse.quality.validation import rejected_rows, valid_lines
+from tillhouse.plans.load import incremental_load
+from tillhouse.quality.quarantine import Quarantine, store_screened
+from tillhouse.quality.validation import screen, valid_lines
 from tillhouse.schemas import BIGINT, BOOLEAN, CSV_SALES_LINES, SALES_LINES, TEXT, layout
 from tillhouse.sources.csv_extracts import CsvExtract, Dialect, parse_csv_lines
 from tillhouse.sources.tables import Table
@@ -24,7 +25,7 @@ class WarehouseLoad(StreamingJob):
         self.store = SavedWarehouse(spark, folder, keep_row_ids=True)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        append_extract(rows, self.store, batch)
+        incremental_load(screen(rows), self.store, batch)
 
     def read(self) -> DataFrame:
         """Every stored fact with the date and ids that its keys lead to."""
@@ -46,13 +47,8 @@ class DeduplicatedLines(StreamingJob):
         self.quarantine = Quarantine(spark, folder)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        run_together(
-            self.spark,
-            [
-                lambda: self.quarantine.rows.append(rejected_rows(rows), batch),
-                lambda: self.lines.append(self._unseen_lines(rows), batch),
-            ],
-        )
+        unseen = replace(screen(rows), lines=self._unseen_lines(rows))
+        store_screened(unseen, self.lines, self.quarantine, batch)
 
     def read(self) -> DataFrame:
         """The typed lines."""
@@ -79,14 +75,7 @@ class CsvLanding(StreamingJob):
         if self.ledger.holds(batch):
             return
         extract = parse_csv_lines(rows, self.dialect)
-        run_together(
-            self.spark,
-            [
-                lambda: self.lines.append(extract.lines, batch),
-                lambda: self.quarantine.csv_files.append(extract.refused_files, batch),
-                lambda: self.quarantine.csv_lines.append(extract.rejected_lines, batch),
-            ],
-        )
+        store_screened(extract, self.lines, self.quarantine, batch)
         self.ledger.append(_ledger_entries(extract), batch)
 
     def read(self) -> DataFrame:
@@ -100,6 +89,6 @@ def _ledger_entries(extract: CsvExtract) -> DataFrame:
 
     return (
         extract.files.join(counted(extract.lines, "loaded_rows"), "source_file", "left")
-        .join(counted(extract.rejected_lines, "rejected_rows"), "source_file", "left")
+        .join(counted(extract.rejected, "rejected_rows"), "source_file", "left")
         .fillna(0, ["loaded_rows", "rejected_rows"])
     )

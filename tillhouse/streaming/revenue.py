@@ -17,6 +17,7 @@ from tillhouse.reports.trends import with_cumulative_revenue
 from tillhouse.schemas import BIGINT, DATE, INT, SALES_LINES, TEXT, TIMESTAMP, TOTAL, layout
 from tillhouse.sources.tables import KeyedTable, Table
 from tillhouse.streaming.job import RunningAggregate, StreamingJob
+from tillhouse.warehouse.dimensions import CUSTOMERS, PRODUCTS, Dimension
 from tillhouse.warehouse.star import Warehouse
 
 _DAYS = layout(fulldate=DATE, line_count=BIGINT, daily_revenue=TOTAL, cumulative_revenue=TOTAL)
@@ -87,12 +88,8 @@ class RegionCategoryRevenue(StreamingJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         standing = self.open_standing()
         members = {
-            "customer_id": standing.table("dimcustomer").select(
-                F.col("customerid").alias("customer_id"), F.struct("region").alias("customer")
-            ),
-            "product_id": standing.table("dimproduct").select(
-                F.col("productid").alias("product_id"), F.struct("category").alias("product")
-            ),
+            "customer_id": _by_id(standing, CUSTOMERS, "region").toDF("customer_id", "customer"),
+            "product_id": _by_id(standing, PRODUCTS, "category").toDF("product_id", "product"),
         }
 
         def standing_or_own(member: str, attribute: str) -> Column:
@@ -118,6 +115,12 @@ class RegionCategoryRevenue(StreamingJob):
         return self.totals.read()
 
 
+def _by_id(standing: Warehouse, dimension: Dimension, attribute: str) -> DataFrame:
+    """Each id with its attribute in a struct. Of a repeated id, the lowest key counts."""
+    members = standing.table(dimension.table).groupBy(dimension.business_id)
+    return members.agg(F.min_by(F.struct(attribute), dimension.key))
+
+
 class TopProducts(StreamingJob):
     """Each month's best sellers.
 

@@ -13,10 +13,15 @@ _UNFILLED_MEASURES = ("quantitysold", "unitprice", "discount", "totalprofit")
 
 
 def look_up_keys(lines: DataFrame, dimensions: Warehouse) -> DataFrame:
-    """Swap each line's date and ids for the dimensions' keys. A miss gives a null key."""
+    """Swap each line's date and ids for the dimensions' keys.
+
+    Every line gives exactly one row: a miss has a null key, and an id that a dimension lists more
+    than once gets the lowest of its keys.
+    """
 
     def keys(table: str, business_id: str, source: str, key: str) -> DataFrame:
-        return dimensions.table(table).select(F.col(business_id).alias(source), key)
+        members = dimensions.table(table).groupBy(F.col(business_id).alias(source))
+        return members.agg(F.min(key).alias(key))
 
     tables = {
         "order_date": keys("dimdate", "fulldate", "order_date", "datekey"),

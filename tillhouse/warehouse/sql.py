@@ -16,6 +16,14 @@ FIRST_PRODUCT_LINES = f"""(
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY row_id) = 1
 )"""
 
+# Joins lines to the standing dimensions, where a repeated id stands for its lowest key.
+STANDING_MEMBERS = """
+    LEFT JOIN (SELECT DISTINCT ON (customerid) * FROM dimcustomer ORDER BY customerkey) dimcustomer
+        ON customer_id IS NOT DISTINCT FROM customerid
+    LEFT JOIN (SELECT DISTINCT ON (productid) * FROM dimproduct ORDER BY productkey) dimproduct
+        ON product_id IS NOT DISTINCT FROM productid
+"""
+
 DIM_DATE = f"""
     SELECT DISTINCT strftime(day, '%Y%m%d')::BIGINT AS datekey, day AS fulldate,
         year(day)::INT AS year, quarter(day)::INT AS quarter, month(day)::INT AS monthofyear,
@@ -47,8 +55,7 @@ FACT_KEY_LOOKUP = f"""
     SELECT row_id, datekey, customerkey, productkey, order_id AS orderid, amount AS totalsales
     FROM {VALID_LINES}
     LEFT JOIN dimdate ON day = fulldate
-    LEFT JOIN dimcustomer ON customer_id IS NOT DISTINCT FROM customerid
-    LEFT JOIN dimproduct ON product_id IS NOT DISTINCT FROM productid
+    {STANDING_MEMBERS}
 """
 
 MERGE_NEW_CUSTOMERS = f"""

@@ -31,8 +31,11 @@ class ProductMonthSummary:
             .groupBy("productkey", month_start("fulldate").alias("period_start"))
             .agg(total("totalsales").alias("revenue"), F.count("*").alias("line_count"))
         )
-        # Keys and ids match one to one, so the ids can be joined to the finished totals.
-        per_id = per_key.join(warehouse.table("dimproduct"), "productkey")
+        per_id = (
+            per_key.join(warehouse.table("dimproduct"), "productkey")
+            .groupBy("productid", "period_start")
+            .agg(total("revenue").alias("revenue"), F.sum("line_count").alias("line_count"))
+        )
         self._table.upsert(per_id.withColumn("added_lines", F.lit(0)), BASE_BATCH)
 
     def add(self, lines: DataFrame, batch: str) -> None:
