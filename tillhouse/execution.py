@@ -33,7 +33,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 def shuffles_limited_to(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Narrow the session's shuffles for the length of the block; no limit changes nothing."""
     usual = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, partitions or usual))
+    if partitions is None or usual <= partitions:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
     try:
         yield
     finally:

@@ -15,10 +15,10 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def split_cells(line: Column) -> Column:
-    """The line's cells, still quoted; null if its quoting is broken."""
+    """The texts of the line's cells; null if its quoting is broken."""
     quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_SOUND_RECORD), quoted_cells
+        line.rlike(_SOUND_RECORD), F.transform(quoted_cells, _unquoted)
     )
 
 
@@ -28,9 +28,8 @@ def _unquoted(cell: Column) -> Column:
 
 
 def cell_value(cell: Column, null_tokens: tuple[str, ...] = ()) -> Column:
-    """The text of one cell; null if it is empty or one of ``null_tokens``, quoted or not."""
-    nulls = [spelling for token in ("", *null_tokens) for spelling in (token, f'"{token}"')]
-    return F.when(~cell.isin(nulls), _unquoted(cell))
+    """The cell's text, or null if it is empty or one of ``null_tokens``."""
+    return F.when(~cell.isin("", *null_tokens), cell)
 
 
 def normalise_name(name: Column) -> Column:
@@ -41,5 +40,5 @@ def normalise_name(name: Column) -> Column:
 def header_names(header: Column) -> Column:
     """The normalised names of a header line; none if it is empty or its quoting is broken."""
     text = F.regexp_replace(header, _BYTE_ORDER_MARK, "")
-    names = F.transform(split_cells(text), lambda cell: normalise_name(_unquoted(cell)))
+    names = F.transform(split_cells(text), normalise_name)
     return F.coalesce(F.when(text != "", names), F.array().cast("array<string>"))

@@ -147,9 +147,10 @@ def _parsed(text: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:
             lambda name: F.array_position("names", name).cast("int") - 1,
         ).alias("indexes"),
     )
-    # One lambda for all cells: written out per cell, the generated code is too long to be compiled.
-    values = F.transform("indexes", lambda at: cell_value(F.get("cells", at), dialect.null_tokens))
-    columns = {name: F.get("values", at) for at, name in enumerate(SALES_COLUMNS)}
+    columns = {
+        name: cell_value(F.get("cells", F.get("indexes", at)), dialect.null_tokens)
+        for at, name in enumerate(SALES_COLUMNS)
+    }
     if dialect.date_pattern:
         columns["order_date"] = as_day_first(columns["order_date"], dialect.date_pattern)
     reason = (
@@ -162,7 +163,6 @@ def _parsed(text: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:
     return (
         lookup(text, {"source_file": bindings})
         .withColumn("cells", split_cells(F.col("line_text")))
-        .withColumn("values", values)
         .withColumns(columns)
         .withColumn("reason", reason)
         .withColumns({name: F.when(is_valid, cell) for name, cell in typed_cells().items()})
