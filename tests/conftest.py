@@ -32,6 +32,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
+        # On small inputs the time goes into building and compiling plans.
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, because no result may depend on the time zone.
         .config("spark.sql.session.timeZone", "Pacific/Apia")
         .getOrCreate()
