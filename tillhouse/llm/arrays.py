@@ -57,7 +57,7 @@ def running_sums(numbers: Column) -> Column:
 
 
 def merged_spans(spans: Column) -> Column:
-    """The maximal spans that the given ones cover. None of them may lie strictly inside another."""
+    """The maximal spans that the given ones cover, in order."""
 
     def of(ordered: Column) -> Column:
         def is_apart(before: Column, after: Column) -> Column:
@@ -67,7 +67,8 @@ def merged_spans(spans: Column) -> Column:
         closing = F.filter(ordered, lambda own, at: is_apart(own, F.get(ordered, at + 1)))
         return F.zip_with(opening, closing, lambda first, last: span(first["start"], last["end"]))
 
-    return let(F.sort_array(spans), of)
+    # Pairing the sorted starts with the sorted ends covers the same, with no span inside another.
+    return let(F.zip_with(F.sort_array(spans["start"]), F.sort_array(spans["end"]), span), of)
 
 
 def gaps(spans: Column, size: Column) -> Column:
