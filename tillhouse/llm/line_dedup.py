@@ -31,8 +31,9 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         kept = F.flatten(F.transform(gaps(removed, F.size(lines)), positions_in))
         return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
 
-    lines = F.split(text, "\n")
-    return keyed.join(_repeated_spans(docs, window), "key", "left").select(
+    # The spans grow with the corpus, so they are never broadcast. Hashing them spares a text sort.
+    spans, lines = _repeated_spans(docs, window).hint("shuffle_hash"), F.split(text, "\n")
+    return keyed.join(spans, "key", "left").select(
         "document",
         F.when(text == "", 0).otherwise(F.size(lines)).cast("bigint").alias("n_lines"),
         covered_length(removed).alias("n_removed"),
