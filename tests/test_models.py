@@ -20,6 +20,7 @@ from tillhouse.forecasting.methods import forecast_series
 from tillhouse.forecasting.product_model import product_forecast
 from tillhouse.forecasting.series import prepare_series
 from tillhouse.forecasting.top_down import daily_ranges, monthly_forecast
+from tillhouse.plans.forecast import run_forecast
 from tillhouse.functions.dates import months_later
 from tillhouse.plans.queries import forecast_workflow
 from tillhouse.reports.sql import DATED, WHOLE_STAR
@@ -232,3 +233,20 @@ THIN_HISTORIES = {
 def test_thin_history_still_gives_usable_predictions(spark, model, history):
     sales = THIN_HISTORIES[history]
     assert bool(predictions(model, warehouse_of(spark, sales))) == bool(sales)
+
+
+def test_a_tripling_business_is_forecast_to_grow_within_the_limit():
+    outlook = outlook_from(np.repeat([100.0, 300.0, 900.0], 12), 12, max_growth=2)
+    assert all(1500 < outlook) and all(outlook < 1800)
+
+
+def test_sales_five_years_back_still_count(spark, tmp_path):
+    steady = [(date(2013 + at // 12, at % 12 + 1, 1), 1, 1, 100) for at in range(72)]
+    totals = [
+        run_forecast(warehouse_of(spark, sales), str(tmp_path), date(2019, 1, 1))
+        .where("actual IS NULL")
+        .toPandas()["forecast"]
+        .sum()
+        for sales in (steady, [*steady, (date(2014, 1, 1), 1, 1, 900)])
+    ]
+    assert totals[0] == pytest.approx(1200) and totals[1] != pytest.approx(1200)

@@ -1,7 +1,8 @@
 """The movement of the whole business, which single series are too noisy to show.
 
 Growth and the common season are read from total revenue. Each pool of series, such as a category,
-then tilts that season its own way, as far as its number of lines can be trusted.
+then tilts that season its own way, as far as its number of lines can be trusted. All
+history counts, each year half as much as the one after it.
 """
 
 from dataclasses import dataclass
@@ -15,9 +16,6 @@ from tillhouse.functions.dates import months_apart
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.lookup import lookup
 
-HISTORY_MONTHS = 36
-# Yearly growth outside these limits is taken for a passing phase and not carried forward in full.
-_GROWTH_LIMITS = (0.75, 1.33)
 # A pool with this many lines in an average calendar month keeps half of its own tilt.
 _HALF_TRUST_LINES = 100
 
@@ -29,7 +27,7 @@ class Market:
     Months are named by their offset from the cutoff: -1 is the last one known, 0 the first ahead.
 
     Attributes:
-        past: the total revenue of the ``HISTORY_MONTHS`` before the cutoff.
+        past: the total revenue of each month before the cutoff, in whole years back to the first.
         ahead: the expected total revenue of the months from the cutoff on.
         outlook_error: the typical relative error that such an outlook had in the last year.
         tilts: per ``pool`` value, twelve factors, indexed by the offset modulo 12.
@@ -48,11 +46,12 @@ class Market:
         if cutoff.day != 1:
             raise ValueError(f"The cutoff must be the first day of a month: {cutoff}")
         months = totals.withColumn("offset", months_apart("period_start", F.lit(cutoff)))
-        known = months.where(F.col("offset").between(-HISTORY_MONTHS, -1))
-        # At most HISTORY_MONTHS rows.
+        known = months.where(F.col("offset") < 0)
+        # One row per month, so the calendar bounds it.
         by_offset = dict(known.groupBy("offset").agg(F.sum("revenue")).collect())
-        past = np.array([max(by_offset.get(at, 0), 0) for at in range(-HISTORY_MONTHS, 0)], float)
-        trading = past[min(by_offset, default=-1) :]
+        first = min(by_offset, default=-1)
+        past = np.array([max(by_offset.get(at, 0), 0) for at in range(first // 12 * 12, 0)], float)
+        trading = past[first:]
         ahead, error = outlook_from(trading, horizon), outlook_error_of(trading)
         return cls(cutoff, past, ahead, error, pool, _tilts(known, pool, past))
 
@@ -68,32 +67,43 @@ class Market:
         """What the whole business would take in that month if it had the pool's season."""
         totals = F.lit([*self.past.tolist(), *self.ahead.tolist()])
         tilt = F.coalesce(F.get("tilt", F.pmod(offset, 12)), F.lit(1.0))
-        return F.get(totals, offset + HISTORY_MONTHS) * tilt
+        return F.get(totals, offset + len(self.past)) * tilt
 
     def share_of(self, weighted_revenue: Column) -> Column:
         """A series' share of the business, from the sum of its :meth:`weighted` revenues."""
-        whole = float(self.past @ np.repeat([1, 2, 4], 12))
+        whole = float(self.past @ 0.5 ** _years_back(self.past))
         return F.greatest(F.try_divide(weighted_revenue, F.lit(whole)), F.lit(0.0))
 
     def weighted(self, revenue: Column, offset: Column) -> Column:
         """Revenue before the cutoff, with each year counting twice as much as the one before."""
-        weight = F.when(offset >= -12, 4).when(offset >= -24, 2).when(offset >= -HISTORY_MONTHS, 1)
-        return F.when(offset < 0, revenue * weight)
+        return F.when(offset < 0, revenue * F.pow(2, F.floor(offset / 12) + 1))
 
 
-def outlook_from(past: np.ndarray, horizon: int) -> np.ndarray:
-    """Repeat the mean season of the past full years, growing as they did."""
-    count = len(past) // 12
-    if not count:
+def outlook_from(past: np.ndarray, horizon: int, max_growth: float = 1.5) -> np.ndarray:
+    """Repeat the mean season of all past years, brought to the last one's level by their growth.
+
+    Args:
+        max_growth: the yearly factor that the growth ahead approaches, upwards or downwards,
+            however fast the past's was. Usual growth is carried forward almost in full.
+    """
+    if len(past) < 12:
         return np.full(horizon, past.mean())
-    years = past[-12 * count :].reshape(count, 12)
-    first, last = years[0].sum(), years[-1].sum()
-    growth = 1.0
-    if count > 1 and first > 0:
-        growth = np.clip((last / first) ** (1 / (count - 1)), *_GROWTH_LIMITS)
-    first_year = years.sum(axis=0) / (growth ** np.arange(count)).sum()
-    months = np.arange(horizon)
-    return first_year[months % 12] * growth ** (count + months // 12)
+    age = _years_back(past)
+    weight = 0.5**age
+    # Only a month that had sales a year earlier says anything about growth.
+    compared = weight[12:] * (past[:-12] > 0)
+    growth = compared @ past[12:] / (compared @ past[:-12]) if compared @ past[12:] else 1.0
+
+    month = np.arange(-len(past), 0) % 12
+    last_year = np.bincount(month, weight * past) / np.bincount(month, (0.5 / growth) ** age)
+    carried = max_growth ** np.tanh(np.log(growth) / np.log(max_growth))
+    ahead = np.arange(horizon)
+    return last_year[ahead % 12] * carried ** (1 + ahead // 12)
+
+
+def _years_back(past: np.ndarray) -> np.ndarray:
+    """For each month, 0 if it lies in the last year, 1 in the year before, and so on."""
+    return np.arange(len(past))[::-1] // 12
 
 
 def outlook_error_of(past: np.ndarray) -> float:

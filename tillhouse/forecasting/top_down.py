@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.forecasting.market import HISTORY_MONTHS, Market
+from tillhouse.forecasting.market import Market
 from tillhouse.forecasting.series import Grain, fill_gaps, period_totals
 from tillhouse.functions.dates import months_later
 from tillhouse.schemas import TOTAL
 from tillhouse.sources.scratch import materialise
 
-_RANGE_MONTHS = 24
+# Percentiles take whole numbers as weights; this one stands for a day of the last year.
+_FULL_WEIGHT = 2**20
 
 
 def monthly_forecast(
@@ -61,7 +62,7 @@ def daily_ranges(sales: DataFrame, group: str, cutoff: date, months: int = 3) ->
     """The median and an 80% range of each group's daily revenue in the months from the cutoff on.
 
     A day's expected revenue follows from the group's share, its season and the weekday. How real
-    days scattered around that expectation in the last two years gives the quantiles.
+    days scattered around that expectation, the recent years weighing most, gives the quantiles.
     """
     end = months_later(cutoff, months)
     totals = materialise(period_totals(sales, [group], Grain.DAY, until=end))
@@ -70,9 +71,10 @@ def daily_ranges(sales: DataFrame, group: str, cutoff: date, months: int = 3) ->
     series = Window.partitionBy(group)
 
     share = market.share_of(F.sum(market.weighted(revenue, offset)).over(series))
-    part_of_month = _weekday_factors(totals, cutoff)[F.weekday(day)] / F.day(F.last_day(day))
-    scatter = F.when(offset.between(-_RANGE_MONTHS, -1), F.try_divide(revenue, "expected"))
-    quantiles = F.coalesce(F.percentile(scatter, [0.1, 0.5, 0.9]).over(series), F.lit([0.0] * 3))
+    part_of_month = _weekday_factors(totals, market)[F.weekday(day)] / F.day(F.last_day(day))
+    weight = F.zeroifnull(F.ceil(market.weighted(F.lit(_FULL_WEIGHT), offset)))
+    scatter = F.percentile(F.try_divide(revenue, "expected"), [0.1, 0.5, 0.9], weight)
+    quantiles = F.coalesce(scatter.over(series), F.lit([0.0] * 3))
     bounds = (
         F.round(factor * F.col("expected"), 2).alias(name)
         for name, factor in _widened(F.col("quantiles"), market.outlook_error).items()
@@ -97,10 +99,11 @@ def _widened(quantiles: Column, outlook_error: float) -> dict[str, Column]:
     }
 
 
-def _weekday_factors(totals: DataFrame, cutoff: date) -> Column:
+def _weekday_factors(totals: DataFrame, market: Market) -> Column:
     """Each weekday's lines relative to the average weekday, Monday first."""
     day = F.col("period_start")
-    known = totals.where((day >= months_later(cutoff, -HISTORY_MONTHS)) & (day < cutoff))
-    by_weekday = dict(known.groupBy(F.weekday(day)).agg(F.sum("line_count")).collect())
+    weighted = F.sum(market.weighted(F.col("line_count"), market.offset(day)))
+    known = totals.where(day < market.cutoff)
+    by_weekday = dict(known.groupBy(F.weekday(day)).agg(weighted).collect())
     lines = np.array([by_weekday.get(weekday, 0) for weekday in range(7)])
     return F.lit((lines / (lines.mean() or 1)).tolist())

@@ -27,12 +27,13 @@ def run_forecast(
 
     Args:
         out_dir: receives the tables ``monthly_series`` and ``forecast_runs``, and the CSV.
-        cutoff: the first month to forecast; by default the one after the last sale.
+        cutoff: the first month to forecast; by default the one after the last sale of a month
+            that is over. Sales from the cutoff on, mistyped future dates too, are not learned from.
     """
     sales = warehouse.facts_with("fulldate", *SERIES_KEY)
     spark = sales.sparkSession
     with scratch_scope(spark):
-        prepared = prepare_series(sales, SERIES_KEY, until=cutoff)
+        prepared = prepare_series(sales, SERIES_KEY, until=cutoff or date.today().replace(day=1))
         series = _saved(prepared, f"{out_dir}/monthly_series")
     cutoff = cutoff or _month_after(series)
 
@@ -55,4 +56,4 @@ def _saved(rows: DataFrame, path: str) -> DataFrame:
 
 def _month_after(series: DataFrame) -> date:
     last_month = series.agg(F.max("period_start")).first()[0]
-    return months_later(last_month or date.today().replace(day=1), 1)
+    return months_later(last_month, 1) if last_month else date.today().replace(day=1)
