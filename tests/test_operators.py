@@ -86,6 +86,14 @@ def test_tiles_tell_apart_amounts_that_are_equal_as_floats(spark):
     assert rows_of(Tiling({"tile": "-amount"}, "key", 4).apply(rows)) == rows_of(expected)
 
 
+def test_a_large_tie_is_split_however_its_keys_are_spread(spark):
+    rows = spark.range(100_001).selectExpr(f"if(id = 0, 1, id + {10**12}) AS key", "7 AS value")
+    tiling = Tiling({"tile": "value"}, "key", 4)
+    assert tiling.apply(rows).exceptAll(rows.withColumn("tile", ntile("value", 4))).isEmpty()
+    passes = tiling.sql("{rows}", groups=1).split("SELECT * EXCEPT (_openers)")[0]
+    assert spark.sql(f"{passes} SELECT * FROM in_fine_cells", rows=rows).count() < 100
+
+
 def test_tiles_with_too_many_groups_to_broadcast(spark):
     rows = spark.range(500).selectExpr("id AS key", "id % 7 AS value", "id % 3 AS shop")
     query = Tiling({"tile": "value"}, "key", 4, ["shop"]).sql("{rows}", groups=10**6)

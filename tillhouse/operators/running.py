@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.execution import shuffle_partitions
-from tillhouse.operators.skew import SAMPLE_SHARE, hot_key_hashes, is_among
+from tillhouse.operators.skew import SAMPLE_SHARE, heaviest_hashes, is_among
+from tillhouse.sources.scratch import materialise
 
 _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 2000
@@ -33,7 +34,7 @@ def with_running_totals(
 
     A plain window sorts each group in one task. Here the largest groups are cut into slices at
     quantiles of the order, windows run within a slice, and the subtotals of the earlier slices
-    are added afterwards. The rows are shuffled once but read several times, so materialise them
+    are added afterwards. The rows are shuffled once but read three times, so materialise them
     first if they are costly to compute.
 
     Args:
@@ -43,12 +44,15 @@ def with_running_totals(
         by: the column whose groups run separately; null is a group.
         previous: the name for a column that takes the first sort value of the row before.
     """
-    sliced = _sliced(rows, position)
+    positioned = rows.withColumn("_position", position.cast("double"))
+    sampled = ["_position", by] if by else ["_position"]
+    sample = materialise(positioned.select(sampled).sample(SAMPLE_SHARE, seed=0))
+    sliced = _sliced(positioned, sample)
     group, is_large = F.lit(0), F.lit(True)
     if by:
-        group, is_large = F.col(by), is_among(by, hot_key_hashes(rows, by))
-    # One row per large group and slice, and both of those have a fixed upper limit.
-    carried = F.broadcast(_carried_in(sliced.where(is_large), group, order_by[0], totals))
+        group, is_large = F.col(by), is_among(by, heaviest_hashes(sample, by))
+    # Stored, so that Spark knows its size and broadcasts it only if it is small.
+    carried = materialise(_carried_in(sliced.where(is_large), group, order_by[0], totals))
     is_carried_here = group.eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_into"))
 
     in_slice = Window.partitionBy(group, "_slice").orderBy(*order_by)
@@ -67,11 +71,10 @@ def with_running_totals(
     )
 
 
-def _sliced(rows: DataFrame, position: Column) -> DataFrame:
-    count = min(shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
-    positioned = rows.withColumn("_position", position.cast("double"))
+def _sliced(positioned: DataFrame, sample: DataFrame) -> DataFrame:
+    count = min(shuffle_partitions(sample.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
     shares = [cut / count for cut in range(1, count)]
-    cuts = positioned.sample(SAMPLE_SHARE, seed=0).approxQuantile("_position", shares, 0.1 / count)
+    cuts = sample.approxQuantile("_position", shares, 0.1 / count)
     splits = sorted({-inf, 0.0, *cuts, inf})
     slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice")
     return slicer.transform(positioned).withColumn("_slice", F.col("_slice").cast("int"))

@@ -14,10 +14,14 @@ _MAX_HOT_KEYS = 1000
 
 def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     """Hashes of the n most frequent keys. No other key can hold more than 1/n of the rows."""
-    wanted = min(shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
-    sample = rows.select(F.xxhash64(key).alias("hash")).sample(SAMPLE_SHARE, seed=0)
-    heaviest = sample.groupBy("hash").count().orderBy(F.desc("count")).take(wanted)
-    return [row.hash for row in heaviest]
+    return heaviest_hashes(rows.select(key).sample(SAMPLE_SHARE, seed=0), key)
+
+
+def heaviest_hashes(sample: DataFrame, key: str) -> list[int]:
+    """The same from a sample that the caller has already drawn."""
+    wanted = min(shuffle_partitions(sample.sparkSession), _MAX_HOT_KEYS)
+    counts = sample.groupBy(F.xxhash64(key).alias("hash")).count()
+    return [row.hash for row in counts.orderBy(F.desc("count")).take(wanted)]
 
 
 def is_among(key: str, hashes: list[int]) -> Column:

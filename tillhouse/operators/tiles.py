@@ -1,12 +1,14 @@
 """Exact ``ntile`` without sorting the population, let alone in one task.
 
 Only the rows that open a tile have to be found; all others get their tile by comparison. They are
-narrowed down in three counting passes, which several rankings share:
+narrowed down in four counting passes, which several rankings share:
 
 1. Rows are counted per band, a narrow range of values. The counts tell in which bands tiles open.
 2. The rows of those bands are counted per exact value and band of keys. This splits up a value
    that a large part of the population has in common.
-3. The rows of the few cells that remain are put in order.
+3. The cells found are cut again between their own lowest and highest key, in case the keys huddle
+   far from an outlier.
+4. The rows of the few cells that remain are put in order.
 
 The work is a single SQL query, so it can also be the body of a view.
 """
@@ -21,6 +23,8 @@ from tillhouse.sources.scratch import materialise
 # Bands are logarithmic and a thousandth of their value wide. However the values are spread, there
 # are fewer than 150,000 bands.
 _BANDS_PER_LOG_UNIT = 1000
+_KEY_BANDS = 100_000
+_IN_KEY_RANGE = "coalesce(_key BETWEEN _lowest_key AND _highest_key, _key <=> _lowest_key)"
 _MAX_BROADCAST_GROUPS = 10_000
 _TOP_LEVEL = "struct(0L AS before, bigint(NULL) AS whole)"
 
@@ -49,7 +53,7 @@ class Tiling:
         return rows.sparkSession.sql(self.sql("{rows}", groups), rows=rows)
 
     def sql(self, source: str, groups: int) -> str:
-        """The same as a query, which reads the table ``source`` four times.
+        """The same as a query, which reads the table ``source`` five times.
 
         Args:
             groups: the number of groups. Each pass leaves fewer than ``tiles`` rows per ranking
@@ -64,17 +68,12 @@ class Tiling:
                 FROM {source} LATERAL VIEW posexplode(array({values})) AS _ranking, _value
             ),
             bands AS ({self._opening_parts_sql("entries", "_band")}),
-            in_bands AS (
-                SELECT {hint} own.* EXCEPT (_outer), found._outer,
-                    {_band_sql("double(_key) - _lowest_key")} AS _key_band
-                FROM {self._join_sql("entries", "bands", ["_ranking", "_band"])}
-            ),
+            in_bands AS ({self._inside_sql("bands", "_band", hint)}),
             cells AS ({self._opening_parts_sql("in_bands", "_value", "_key_band")}),
-            in_cells AS (
-                SELECT {hint} own.* EXCEPT (_outer), found._outer
-                FROM {self._join_sql("in_bands", "cells", ["_ranking", "_value", "_key_band"])}
-            ),
-            opening_rows AS ({self._opening_parts_sql("in_cells", "_value", "_key")}),
+            in_cells AS ({self._inside_sql("cells", "_value", hint)} AND {_IN_KEY_RANGE}),
+            fine_cells AS ({self._opening_parts_sql("in_cells", "_value", "_key_band")}),
+            in_fine_cells AS ({self._inside_sql("fine_cells", "_value", hint)} AND {_IN_KEY_RANGE}),
+            opening_rows AS ({self._opening_parts_sql("in_fine_cells", "_value", "_key")}),
             openers AS ({self._openers_sql("opening_rows")})
             SELECT * EXCEPT (_openers), {self._tile_columns_sql()}
             FROM ({self._beside_openers_sql(source, hint)})
@@ -84,6 +83,15 @@ class Tiling:
     def _group(self) -> str:
         return "".join(f"{column}, " for column in self.by)
 
+    def _inside_sql(self, parts: str, same: str, hint: str) -> str:
+        """The rows of the parts that a pass has found, each in an even band of its part's keys."""
+        key_range = "greatest(double(_highest_key) - _lowest_key, 1)"
+        return f"""
+            SELECT {hint} own.* EXCEPT (_outer), found._outer,
+                bigint((double(_key) - _lowest_key) / {key_range} * {_KEY_BANDS}) AS _key_band
+            FROM {self._join_sql("entries", parts, ["_ranking", same])}
+        """
+
     def _opening_parts_sql(self, rows: str, by_value: str, by_key: str | None = None) -> str:
         """One pass: cut the rows into parts, count them, and keep those in which a tile opens.
 
@@ -95,7 +103,8 @@ class Tiling:
         siblings = f"{self._group}_ranking, _outer"
         return f"""
             WITH counted AS (
-                SELECT {siblings}, {part}, count(*) AS _size, min(_key) AS _lowest_key
+                SELECT {siblings}, {part}, count(*) AS _size,
+                    min(_key) AS _lowest_key, max(_key) AS _highest_key
                 FROM {rows}
                 GROUP BY {siblings}, {part}
             ),
