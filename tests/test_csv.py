@@ -96,11 +96,27 @@ def test_records_with_line_breaks_are_rejoined_across_file_splits(spark, tmp_pat
     assert extract.rejected.isEmpty()
 
 
-def test_a_stray_quote_does_not_swallow_a_long_file(spark, tmp_path):
-    write(tmp_path / "a.csv", HEADER, line('"stray'), *[line("good")] * 2000)
+@pytest.mark.usefixtures("large_data_plans")
+def test_only_content_decides_where_a_record_ends(spark, tmp_path):
+    looks_like_sales = "\n".join([line("inside", sales="999")] * 5000)
+    inch = line("inch", product_name='24" wide')
+    records = [
+        *(inch, *[line("good")] * 1100, inch),
+        line("long", product_name=f'"{looks_like_sales}"'),
+        line("trailing", product_name='"a\nb" 24" wide'),
+        line("last"),
+        *(line('"never closed'), line("swallowed")),
+    ]
+    write(tmp_path / "a.csv", '\ufeff"\norder id"' + HEADER.removeprefix("order_id"), *records)
     extract = read_csv_extracts(spark, str(tmp_path), Dialect(multiline=True))
-    assert extract.lines.count() == 2000
-    assert rows_of(extract.rejected, "line_no", "reason") == [(2, "bad_quoting")]
+    assert rows_of(extract.lines.groupBy("order_id", "product_name").count()) == [
+        ("good", None, 1100),
+        ("inch", '24" wide', 2),
+        ("last", None, 1),
+        ("long", looks_like_sales, 1),
+    ]
+    reasons = dict(rows_of(extract.rejected, "line_no", "reason"))
+    assert reasons == {6105: "bad_quoting", 6108: "unclosed_quote", 6109: "unclosed_quote"}
 
 
 CELLS = st.none() | st.text('a,"\\ \t\n\r#\0\ufeff\u2028🌿', max_size=6)

@@ -1,4 +1,4 @@
-"""Cells and header names of CSV lines (RFC 4180 quoting, one record per line).
+"""Cells and header names of CSV records, with RFC 4180 quoting.
 
 Spark's CSV source binds every file of a folder to one header and repairs broken quoting without
 a trace. Extracts need the opposite on both counts, so they are read as text and cut up here.
@@ -8,20 +8,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_SOUND_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_STRICT_CELL = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_CELL_WITH_BARE_QUOTES = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+_ENDS_IN_QUOTES = rf'\A(?:{_CELL_WITH_BARE_QUOTES}[^,]*+,)*+"{_QUOTED_TEXT}\z'
 _OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def split_cells(line: Column) -> Column:
-    """The texts of the line's cells; null if its quoting is broken."""
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_SOUND_RECORD), F.transform(quoted_cells, _unquoted)
+def split_cells(record: Column, bare_quotes: bool = False) -> Column:
+    """The texts of the record's cells; null if its quoting is broken.
+
+    Args:
+        bare_quotes: whether a quote inside an unquoted cell, as in ``24" wide``, is plain text.
+    """
+    cell = _CELL_WITH_BARE_QUOTES if bare_quotes else _STRICT_CELL
+    quoted_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({cell}),"), 1)
+    return F.when(~record.contains('"'), F.split(record, ",")).when(
+        record.rlike(rf"\A{cell}(?:,{cell})*+\z"), F.transform(quoted_cells, _unquoted)
     )
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted cell is open at the end of the line. Only a cell's first quote opens one."""
+    whole = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), whole.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
+
+
+def without_byte_order_mark(first_line: Column) -> Column:
+    """A file's first line as it is meant."""
+    return F.regexp_replace(first_line, _BYTE_ORDER_MARK, "")
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.substring(cell, 2, F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
@@ -37,8 +55,8 @@ def normalise_name(name: Column) -> Column:
     return F.translate(F.lower(F.regexp_replace(name, _OUTER_WHITE_SPACE, "")), " -", "__")
 
 
-def header_names(header: Column) -> Column:
+def header_names(header: Column, bare_quotes: bool = False) -> Column:
     """The normalised names of a header line; none if it is empty or its quoting is broken."""
-    text = F.regexp_replace(header, _BYTE_ORDER_MARK, "")
-    names = F.transform(split_cells(text), normalise_name)
+    text = without_byte_order_mark(header)
+    names = F.transform(split_cells(text, bare_quotes), normalise_name)
     return F.coalesce(F.when(text != "", names), F.array().cast("array<string>"))

@@ -32,7 +32,8 @@ class Dialect:
     Attributes:
         line_separator: what ends a line; by default any of CR, LF and CR LF.
         multiline: whether quoted cells may hold line breaks, which are read as LF. This costs a
-            shuffle, and a stray quote then gets the lines after it rejected too.
+            shuffle. A quote inside an unquoted cell is then plain text, and a quoted cell that is
+            never closed gets the rest of its file rejected.
         null_tokens: cell texts, such as ``NA``, that count as null besides the empty cell.
         date_pattern: a Spark pattern, such as ``yyyy-MM-dd``, if dates are not like ``7/3/2020``.
     """
@@ -65,7 +66,7 @@ class CsvExtract(Screened):
         return super().rejects() | {"csv_files": self.refused_files}
 
 
-def with_header_verdict(files: DataFrame) -> DataFrame:
+def with_header_verdict(files: DataFrame, bare_quotes: bool = False) -> DataFrame:
     """Check the ``header`` line of each file.
 
     Adds the normalised ``names``, the required names that are ``missing`` and the names that are
@@ -74,7 +75,7 @@ def with_header_verdict(files: DataFrame) -> DataFrame:
     names = F.col("names")
     missing = F.array_except(F.lit(list(SALES_COLUMNS)), names)
     repeats = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
-    return files.withColumn("names", header_names(F.col("header"))).withColumns(
+    return files.withColumn("names", header_names(F.col("header"), bare_quotes)).withColumns(
         {
             "missing": F.array_join(missing, "|"),
             "repeated": F.array_join(F.array_sort(F.array_distinct(repeats)), "|"),
@@ -116,16 +117,22 @@ def read_csv_extracts(spark: SparkSession, path: str, dialect: Dialect = Dialect
 
 def parse_csv_lines(text: DataFrame, dialect: Dialect) -> CsvExtract:
     """Parse whole files, given as :func:`with_origin` reads them and not shuffled since."""
-    text = text.select("*", "split.source_file", place_in_partition().alias("place"))
+
+    def placed(lines: DataFrame) -> DataFrame:
+        return lines.select("*", "split.source_file", place_in_partition().alias("place"))
+
+    is_first_split = F.col("split.start") == 0
     if dialect.multiline:
-        text = rejoin_records(text)
-    headers = (
-        text.where(F.col("split.start") == 0)
-        .groupBy("source_file")
-        .agg(F.min_by("line_text", "place").alias("header"))
-    )
-    files = materialise(with_header_verdict(headers))
-    parsed = _numbered(materialise(_parsed(text, files, dialect)))
+        lines = rejoin_records(placed(text))
+        first_splits = lines.where(is_first_split)
+    else:
+        # Filtering before the lines are placed lets the filter reach the scan.
+        lines = placed(text).withColumn("is_unclosed", F.lit(False))
+        first_splits = placed(text.where(is_first_split))
+    header = F.min_by("line_text", "place").alias("header")
+    headers = first_splits.groupBy("source_file").agg(header)
+    files = materialise(with_header_verdict(headers, bare_quotes=dialect.multiline))
+    parsed = _numbered(materialise(_parsed(lines, files, dialect)))
     is_valid = F.col("reason").isNull()
     records = parsed.where((F.col("line_no") > 1) & (is_valid | (F.col("line_text") != "")))
     return CsvExtract(
@@ -155,6 +162,7 @@ def _parsed(text: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:
         columns["order_date"] = as_day_first(columns["order_date"], dialect.date_pattern)
     reason = (
         F.when(~F.col("accepted"), "refused_file")
+        .when(F.col("is_unclosed"), "unclosed_quote")
         .when(F.col("cells").isNull(), "bad_quoting")
         .when(F.size("cells") != F.col("width"), "bad_cell_count")
         .otherwise(rejection_reason())
@@ -162,7 +170,7 @@ def _parsed(text: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:
     is_valid = F.col("reason").isNull()
     return (
         lookup(text, {"source_file": bindings})
-        .withColumn("cells", split_cells(F.col("line_text")))
+        .withColumn("cells", split_cells(F.col("line_text"), bare_quotes=dialect.multiline))
         .withColumns(columns)
         .withColumn("reason", reason)
         .withColumns({name: F.when(is_valid, cell) for name, cell in typed_cells().items()})

@@ -1,49 +1,103 @@
 """Rejoining CSV records whose quoted cells hold line breaks, however the file was split.
 
-Spark's own multi-line mode reads a whole file in one task. But a line with an odd number of quotes
-either opens such a record or closes it, so counting those lines tells where every record ends.
+Spark's own multi-line mode reads a whole file in one task. Here every line is read both ways, as
+if it began outside and inside quotes. Chaining the lines gives the same two readings of each file
+split, and chaining a file's splits, which begins outside, tells which reading is the true one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.functions.csv_text import ends_in_quotes, without_byte_order_mark
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialise
 
-# A longer stretch is put down to a stray quote, and its lines are parsed one by one.
-_MAX_RECORD_LINES = 1000
+# Arrays with one value for each way to begin are indexed by these: outside quotes, and inside.
+_BEGINNINGS = (0, 1)
 
 
 def rejoin_records(text: DataFrame) -> DataFrame:
     """Move each record onto its first line. Its other lines become empty, so numbering holds.
 
+    A record may have any number of lines. One that is still open at the end of its file is not
+    joined, since it may be most of the file; its lines are marked ``is_unclosed`` instead.
+
     Args:
         text: lines with their ``source_file``, file ``split`` and ``place`` in that split.
     """
-    lines = _with_record_number(text)
-    in_order = Window.partitionBy("record").orderBy("split.start", "place")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    joined = F.array_join(F.collect_list("line_text").over(whole), "\n")
-    rejoined = lines.where("rejoin").withColumn(
-        "line_text", F.when(F.row_number().over(in_order) == 1, joined).otherwise("")
+    lines = materialise(_with_both_readings(text))
+    reading = F.col("readings")[F.col("beginning")]
+    record = F.col("records_before") + reading["records_before"]
+    lines = lookup(lines, {"split": materialise(_split_beginnings(lines))}).select(
+        *text.columns,
+        record.alias("record"),
+        (record == F.col("records_in_file")).alias("is_unclosed"),
+        (reading["was_open"] == 1).alias("was_open"),
+        (reading["is_open"] == 1).alias("is_open"),
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("split", "place", "line_text")))
+    rejoined = (
+        lines.where("(was_open OR is_open) AND NOT is_unclosed")
+        .groupBy("source_file", "record", "is_unclosed")
+        .agg(
+            pieces[0]["split"].alias("split"),
+            pieces[0]["place"].alias("place"),
+            F.array_join(pieces["line_text"], "\n").alias("line_text"),
+        )
+    )
+    others = lines.where("was_open OR NOT is_open OR is_unclosed").withColumn(
+        "line_text", F.expr("if(was_open AND NOT is_unclosed, '', line_text)")
+    )
+    return rejoined.unionByName(others.select(rejoined.columns)).drop("record")
+
+
+def _is_open_after(ends: Column, in_order: WindowSpec, beginning: int) -> Column:
+    """Chain stretches of text, each of which keeps, flips or sets the state; 1 is inside quotes."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flips = F.count_if(ends[0] > ends[1]).over(so_far)
+    last_set = F.last(F.when(ends[0] == ends[1], ends[0] + flips), ignorenulls=True).over(so_far)
+    return ((F.coalesce(last_set, F.lit(beginning)) + flips) % 2).cast("int")
+
+
+def _with_both_readings(text: DataFrame) -> DataFrame:
+    in_split = Window.partitionBy("split").orderBy("place")
+    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    line, is_first = F.col("line_text"), F.row_number().over(in_split) == 1
+    meant = F.when(is_first & (F.col("split.start") == 0), without_byte_order_mark(line))
+    ends = (ends_in_quotes(F.col("meant"), bool(state)).cast("int") for state in _BEGINNINGS)
+    states = (_is_open_after(F.col("ends"), in_split, state) for state in _BEGINNINGS)
+
+    def reading(beginning: int) -> Column:
+        is_open = F.col("states")[beginning]
+        return F.struct(
+            F.lag(is_open, 1, beginning).over(in_split).alias("was_open"),
+            is_open.alias("is_open"),
+            F.count_if(is_open == 0).over(earlier).alias("records_before"),
+        )
+
+    return (
+        text.withColumn("meant", meant.otherwise(line))
+        .select(*text.columns, F.array(*ends).alias("ends"))
+        .withColumn("states", F.array(*states))
+        .select(*text.columns, F.array(*map(reading, _BEGINNINGS)).alias("readings"))
+    )
+
+
+def _split_beginnings(lines: DataFrame) -> DataFrame:
+    """How each split begins, and how many records end before it and in its whole file."""
+    file = Window.partitionBy("split.source_file")
+    in_file = file.orderBy("split.start")
+    last_line = F.col("last")[F.col("beginning")]
+    records = last_line["records_before"] + 1 - last_line["is_open"]
+    return (
+        lines.groupBy("split")
+        .agg(F.max_by("readings", "place").alias("last"))
+        .withColumn("is_open", _is_open_after(F.col("last.is_open"), in_file, 0))
+        .withColumn("beginning", F.lag("is_open", 1, 0).over(in_file))
+        .select(
+            "split",
+            "beginning",
+            (F.sum(records).over(in_file) - records).alias("records_before"),
+            F.sum(records).over(file).alias("records_in_file"),
+        )
     )
-    return lines.where("rejoin IS NULL").unionByName(rejoined).select(text.columns)
-
-
-def _with_record_number(text: DataFrame) -> DataFrame:
-    """Number each file's multi-line records, and mark the lines to ``rejoin``."""
-    lines = materialise(text.withColumn("odd", F.regexp_count("line_text", F.lit('"')) % 2))
-    odd = F.col("odd")
-    in_file = Window.partitionBy("split.source_file").orderBy("split.start")
-    splits = lines.groupBy("split").agg(F.sum(odd).alias("odd"))
-    splits = materialise(splits.select("split", (F.sum(odd).over(in_file) - odd).alias("before")))
-
-    odd_so_far = F.col("before") + F.sum(odd).over(Window.partitionBy("split").orderBy("place"))
-    is_open_or_closing = (odd_so_far % 2 == 1) | (odd == 1)
-    record = F.when(is_open_or_closing, F.struct("source_file", F.ceil(odd_so_far / 2)))
-    numbered = materialise(lookup(lines, {"split": splits}).withColumn("record", record))
-
-    lengths = numbered.where("record IS NOT NULL").groupBy("record").count()
-    plausible = lengths.where(F.col("count") <= _MAX_RECORD_LINES)
-    marks = materialise(plausible.selectExpr("record", "true AS rejoin"))
-    return lookup(numbered, {"record": marks})
