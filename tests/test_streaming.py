@@ -1,7 +1,10 @@
 """The streaming jobs: late rows, restarts, and stops in the middle of a batch."""
 
+import os
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +12,7 @@ import pytest
 from tests.helpers import arrow_table, frame, raw_row, rows_of, stopped_at
 from tillhouse import Warehouse
 from tillhouse.schemas import SALES_COLUMNS
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.streaming.customers import ActivitySpells, RfmMetrics
 from tillhouse.streaming.feeds import csv_feed, extract_feed
 from tillhouse.streaming.loads import CsvLanding, DeduplicatedLines, WarehouseLoad
@@ -26,7 +30,7 @@ INVALID = raw_row(99, sales="tbd")
 @pytest.fixture(params=["before_marking", "after_marking"])
 def stop(request):
     """A stop in the second batch, just before or just after a table has taken it."""
-    return stopped_at("stream-1/", after_marking=request.param == "after_marking")
+    return stopped_at("/stream-1", after_marking=request.param == "after_marking")
 
 
 @pytest.fixture
@@ -167,3 +171,46 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, landing, stop):
     }
     stored = job.read(), job.lines.read(), *map(job.quarantine.read, ["csv_lines", "csv_files"])
     assert [rows.count() for rows in stored] == [4, 3, 2, 1]
+
+
+@pytest.mark.parametrize(
+    "feed, job_class", [(extract_feed, DeduplicatedLines), (csv_feed, CsvLanding)]
+)
+def test_a_file_dated_a_year_back_is_loaded_once(spark, tmp_path, landing, feed, job_class):
+    job = job_class(spark, f"{tmp_path}/job")
+    for number, year in enumerate([2022, 2021]):
+        path = landing / f"delivery-{number}"
+        if feed is csv_feed:
+            path.write_text(",".join(SALES_COLUMNS) + f"\nO-{number},1/2/2022" + "," * 11)
+        else:
+            pq.write_table(arrow_table("raw_sales", [raw_row(number)]), path)
+        os.utime(path, (datetime(year, 1, 1).timestamp(),) * 2)
+        job.catch_up(feed(spark, str(landing)))
+    job.catch_up(feed(spark, str(landing)))
+    assert rows_of(job.lines.read(), "order_id") == [("O-0",), ("O-1",)]
+
+
+@pytest.mark.parametrize(
+    "job_class", [partial(DeduplicatedLines, ids_per_range=200), ActivitySpells]
+)
+def test_a_small_batch_reads_only_its_own_partitions(spark, tmp_path, job_class):
+    job = job_class(spark, f"{tmp_path}/job")
+    rows = [raw_row(number, customer=f"C{number}") for number in range(3201)]
+    job.apply(job.prepare(frame(spark, "raw_sales", rows[:-1])), "history")
+    read, rows_read = KeyedTable.read, []
+
+    def counted(table, partitions):
+        rows_read.append(spark.read.parquet(*read(table, partitions).inputFiles()).count())
+        return read(table, partitions)
+
+    with patch.object(KeyedTable, "read", counted):
+        job.apply(job.prepare(frame(spark, "raw_sales", [rows[0], rows[-1]])), "two-rows")
+    assert 0 < sum(rows_read) < 500 and job.read().count() == 3201
+
+
+def test_a_jobs_settings_reach_its_stream_and_not_the_session(spark, tmp_path, landing):
+    before = spark.conf.getAll
+    pq.write_table(arrow_table("raw_sales", [raw_row(1)]), landing / "first.parquet")
+    RfmMetrics(spark, f"{tmp_path}/job").catch_up(extract_feed(spark, str(landing)))
+    assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert spark.conf.getAll == before

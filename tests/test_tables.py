@@ -5,13 +5,15 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, stopped_at
 from tillhouse.execution import run_together
 from tillhouse.schemas import BIGINT, DATE, TEXT, layout
 from tillhouse.sources.csv_reports import write_csv
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.scratch import scratch_folder, scratch_scope
-from tillhouse.sources.tables import KeyedTable, Table
+from tillhouse.sources.tables import Table
 
 SCHEMA = layout(month=DATE, shop=TEXT, sold=BIGINT)
 MAY, JUNE = date(2022, 5, 1), date(2022, 6, 1)
@@ -29,7 +31,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, f"{tmp_path}/keyed", SCHEMA, ["month", "shop"], snapshot_every=3)
+    return KeyedTable(spark, f"{tmp_path}/keyed", SCHEMA, ["month", "shop"], F.col("month"), 3)
 
 
 def test_append_matches_columns_by_name_and_takes_each_batch_once(table, rows):
@@ -40,9 +42,9 @@ def test_append_matches_columns_by_name_and_takes_each_batch_once(table, rows):
 
 
 def test_unfinished_batch_is_not_read_and_is_written_again(table, rows):
-    with stopped_at("batch=one"):
+    with stopped_at("/one/"):
         table.append(rows((MAY, "a", 1)), "one")
-    assert rows_of(table.read()) == []
+    assert table.read().isEmpty() and table.spark.read.schema(SCHEMA).parquet(table.path).isEmpty()
     table.append(rows((MAY, "a", 1)), "one")
     assert rows_of(table.read()) == [(MAY, "a", 1)]
 
@@ -78,21 +80,37 @@ def test_batch_name_cannot_leave_the_table(table, rows):
         table.append(rows(), "x/../../elsewhere")
 
 
-def test_upserts_keep_the_newest_row_across_snapshots(keyed, rows):
+def test_upserts_keep_the_newest_row_across_merges(keyed, rows):
     expected = {}
     for number in range(8):
         changes = {(MAY, [None, "a", "b"][number % 3]): number or None, (JUNE, str(number)): 1}
         keyed.upsert(rows(*((*key, sold) for key, sold in changes.items())), f"batch-{number}")
         expected |= changes
         assert {(month, shop): sold for month, shop, sold in keyed.read().collect()} == expected
-    assert len({Path(file).parent for file in keyed.read().inputFiles()}) <= 3
+    assert len({Path(file).parent for file in keyed.read(["2022-05-01"]).inputFiles()}) <= 3
+
+
+def test_folders_stay_few_and_untouched_partitions_are_not_rewritten(keyed, rows, tmp_path):
+    keyed.upsert(rows((JUNE, "a", 1)), "june")
+    june = keyed.read().inputFiles()
+    for number in range(50):
+        keyed.upsert(rows((MAY, str(number % 7), number)).coalesce(1), f"batch-{number}")
+    assert sum(path.is_dir() for path in (tmp_path / "keyed").rglob("*")) <= 8
+    assert keyed.read(["2022-06-01"]).inputFiles() == june
+    assert rows_of(keyed.read(), "sold") == [(sold,) for sold in (1, *range(43, 50))]
+
+
+def test_partitioning_cannot_change_later(spark, keyed, rows, tmp_path):
+    keyed.upsert(rows((JUNE, "a", 1)), "june")
+    with pytest.raises(ValueError, match="is partitioned by"):
+        KeyedTable(spark, f"{tmp_path}/keyed", SCHEMA, keyed.key, F.year("month")).read()
 
 
 def test_accumulate_adds_each_batch_once_and_keeps_unknown_sums_null(keyed, rows):
     keyed.accumulate(rows((MAY, None, 1), (MAY, "a", None), (JUNE, "a", None)), "one")
     for _ in range(2):
         touched = keyed.accumulate(rows((MAY, None, 2), (MAY, "a", 5)), "two")
-    assert touched == [MAY]
+    assert touched == ["2022-05-01"]
     assert rows_of(keyed.read()) == [(MAY, "a", 5), (MAY, None, 3), (JUNE, "a", None)]
 
 

@@ -1,21 +1,21 @@
 """Helpers for jobs that run several Spark actions."""
 
-from collections.abc import Callable, Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How wide the session's shuffles are."""
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -29,15 +29,15 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [action.result() for action in running]
 
 
-@contextmanager
-def shuffles_limited_to(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Narrow the session's shuffles for the length of the block; no limit changes nothing."""
-    usual = shuffle_partitions(spark)
-    if partitions is None or usual <= partitions:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+def in_own_session(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same rows in a copy of their session, where these settings affect no other work."""
+    shared = rows.sparkSession
+    own, view = shared.newSession(), f"handover_{uuid.uuid4().hex}"
+    for name, value in (shared.conf.getAll | dict(settings)).items():
+        if own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        shared.catalog.dropGlobalTempView(view)

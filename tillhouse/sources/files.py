@@ -27,6 +27,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def publish(spark: SparkSession, finished: str, path: str) -> None:
+    """Give a folder that was just written its public name, which must be free."""
+    file_system, location = hadoop_path(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} is in the way, and is not a complete batch")
+    if not file_system.rename(hadoop_path(spark, finished)[1], location):
+        raise OSError(f"Could not rename {finished} to {path}")
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The sorted names of the folders directly under ``parent`` that hold ``file_name``."""
     file_system, pattern = hadoop_path(spark, f"{parent}/*/{file_name}")

@@ -1,13 +1,13 @@
 """Saved Parquet tables that a job can write to again after a stop without doubling anything.
 
-A table is an ordinary Parquet folder partitioned by ``batch``. A marker file is added to a batch
-once it is complete; unmarked batches are not read, and are written over by the next attempt.
-One job writes to a table at a time.
+A table is an ordinary Parquet folder partitioned by ``batch``. A batch is written to a hidden
+folder, which the next attempt writes over, and is published by one rename. So this class, the
+catalog views and any other reader of the folder all see a batch whole or not at all. One job writes
+to a table at a time.
 """
 
 import re
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from tillhouse.schemas import TEXT, layout
 from tillhouse.sources import files
-from tillhouse.sources.scratch import materialise, scratch_scope
 
 BASE_BATCH = "base"
 _MARKER = "_COMPLETE"
@@ -32,9 +31,7 @@ class Table:
 
     def folder_of(self, batch: str) -> str:
         """Where a batch's files lie."""
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-': {batch!r}")
-        return f"{self.path}/batch={batch}"
+        return f"{self.path}/batch={checked_batch_name(batch)}"
 
     def batches(self) -> list[str]:
         """The sorted names of the complete batches."""
@@ -63,108 +60,32 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They must not be computed from this table."""
-        present = files.replaceable_names(self.spark, self.path, ("batch=",))
-        if present <= {f"batch={BASE_BATCH}", "_SUCCESS"}:
-            self._write(rows, BASE_BATCH)
-            return
-        writer = self._conform(rows).withColumn("batch", F.lit(BASE_BATCH)).write
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", "batch")
-        if files.exists(self.spark, self.folder_of(BASE_BATCH)):
-            self._mark_complete(BASE_BATCH)
-        else:
-            # No rows made no file. One empty file keeps the schema visible to other readers.
-            self._write(self.read_batches([]), BASE_BATCH)
+        if files.replaceable_names(self.spark, self.path, ("batch=",)):
+            nothing = self.read_batches([])
+            writer = nothing.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path, "overwrite", "batch")
+            # One empty file keeps the schema visible to other readers, whenever the job stops.
+            nothing.drop("batch").write.parquet(f"{self.path}/batch=-")
+        self._write(rows, BASE_BATCH)
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
         self.replace(self.read_batches([]))
 
     def _write(self, rows: DataFrame, batch: str) -> None:
-        self._conform(rows).write.parquet(self.folder_of(batch), mode="overwrite")
-        self._mark_complete(batch)
+        published, hidden = self.folder_of(batch), f"{self.path}/_unfinished/{batch}"
+        conformed(rows, self.schema).write.parquet(hidden, mode="overwrite")
+        files.touch(self.spark, f"{hidden}/{_MARKER}")
+        files.publish(self.spark, hidden, published)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
-    def _mark_complete(self, batch: str) -> None:
-        files.touch(self.spark, f"{self.folder_of(batch)}/{_MARKER}")
+def checked_batch_name(batch: str) -> str:
+    """The name, if it is safe as part of a path."""
+    if not _BATCH_NAME.fullmatch(batch):
+        raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-': {batch!r}")
+    return batch
 
 
-class KeyedTable:
-    """A table with one current row per key, kept by upserts.
-
-    An upsert writes only the changed rows, and reading takes the newest row of every key. Every
-    ``snapshot_every`` upserts the whole table is written instead, and nothing older is read again.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        snapshot_every: int = 10,
-    ):
-        self.key = list(key)
-        self.values = [name for name in schema.names if name not in key]
-        self._versions = Table(spark, path, schema)
-        self._snapshot_every = snapshot_every
-
-    def holds(self, batch: str) -> bool:
-        """Whether a batch of this name has been applied."""
-        return any(version.split("-", 2)[2] == batch for version in self._versions.batches())
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of the keys in ``only``. Filters on keys reach the files."""
-        live = self._live_versions()
-        rows = self._versions.read_batches(live)
-        if only is not None:
-            rows = rows.join(only, self.key, "left_semi")
-        return self._newest(rows) if len(live) > 1 else rows.drop("batch")
-
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Insert or replace rows by key, unless this batch has been applied before."""
-        if self.holds(batch):
-            return
-        live = self._live_versions()
-        is_snapshot = len(live) >= self._snapshot_every
-        number = int(live[-1].split("-")[0]) + 1 if live else 0
-        version = f"{number:010d}-{'snapshot' if is_snapshot else 'changes'}-{batch}"
-        if is_snapshot:
-            changes = rows.select(*self.key, *self.values, F.lit(version).alias("batch"))
-            rows = self._newest(self._versions.read_batches(live).unionByName(changes))
-        # Sorted files let a filter on the first key column skip most of their row groups.
-        self._versions.append(rows.sortWithinPartitions(self.key[0]), version)
-
-    def accumulate(self, increments: DataFrame, batch: str) -> list[date]:
-        """Add the increments to the stored values of their keys, unless that was done before.
-
-        The first key column must be a period's date. Only the periods that the batch touches are
-        read, and those are returned.
-        """
-        period = self.key[0]
-        sums = (F.sum(name).alias(name) for name in self.values)
-        with scratch_scope(self._versions.spark):
-            increments = materialise(increments)
-            # One row per distinct date, so the calendar bounds it.
-            touched = [row[0] for row in increments.select(period).distinct().collect()]
-            stored = self.read().where(F.col(period).isin(touched))
-            restated = (
-                increments.withColumn("_changed", F.lit(True))
-                .unionByName(stored.withColumn("_changed", F.lit(False)))
-                .groupBy(*self.key)
-                .agg(*sums, F.bool_or("_changed").alias("_changed"))
-            )
-            self.upsert(restated.where("_changed"), batch)
-        return touched
-
-    def _live_versions(self) -> list[str]:
-        """The latest snapshot and the changes after it."""
-        versions = self._versions.batches()
-        snapshots = [at for at, name in enumerate(versions) if name.split("-")[1] == "snapshot"]
-        return versions[max(snapshots, default=0) :]
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        number = F.substring_index("batch", "-", 1).cast("bigint")
-        newest = (F.max_by(name, number).alias(name) for name in self.values)
-        return rows.groupBy(*self.key).agg(*newest).select(*self._versions.schema.names)
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, taken by name and cast to its types."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))

@@ -1,8 +1,12 @@
-"""Streams that keep one current row per customer id."""
+"""Streams that keep one current row per customer id.
+
+Their tables are cut into ``buckets`` by a hash of the id, and a batch touches only the buckets of
+its customers. Choose about one bucket per million customers; the number is fixed by the first batch.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -10,8 +14,8 @@ from tillhouse.customers.rfm import with_recency
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.quality.validation import valid_lines
 from tillhouse.schemas import BIGINT, DATE, TEXT, TOTAL, layout
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.scratch import materialise
-from tillhouse.sources.tables import KeyedTable
 from tillhouse.streaming.job import RunningAggregate, StreamingJob
 
 _METRICS = layout(
@@ -19,13 +23,22 @@ _METRICS = layout(
 )
 _SPELL = layout(first_date=DATE, last_date=DATE, line_count=BIGINT, revenue=TOTAL)
 _SPELLS = layout(customerid=TEXT, spells=ArrayType(_SPELL))
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("customerid"), buckets)
 
 
 class RfmMetrics(RunningAggregate):
     """Every customer's recency, frequency and spend, with the region of their lowest ``row_id``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, _METRICS, key=["customerid"])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+        super().__init__(spark, folder, _METRICS, ["customerid"], _bucket(buckets))
+
+    def settings(self) -> dict[str, object]:
+        # The state grows with the customers, so it must not live on the heap.
+        return {"spark.sql.streaming.stateStore.providerClass": _ROCKS_DB}
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return (
@@ -53,10 +66,12 @@ class ActivitySpells(StreamingJob):
     watermark. So each batch merges its days into the stored spells of the customers it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, quiet_days: int = 90):
+    def __init__(self, spark: SparkSession, folder: str, quiet_days: int = 90, buckets: int = 16):
         super().__init__(spark, folder)
         self.quiet_days = quiet_days
-        self.table = KeyedTable(spark, f"{folder}/spells", _SPELLS, key=["customerid"])
+        self.table = KeyedTable(
+            spark, f"{folder}/spells", _SPELLS, ["customerid"], _bucket(buckets)
+        )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         lines = valid_lines(feed).where(F.col("customer_id").isNotNull())
@@ -68,7 +83,7 @@ class ActivitySpells(StreamingJob):
             .agg(F.count("*").alias("line_count"), total_or_zero("sales").alias("revenue"))
             .withColumn("last_date", F.col("first_date"))
         )
-        touched = self.table.read(only=days.select("customerid").distinct())
+        touched = self.table.read(self.table.partitions_of(days)).join(days, "customerid", "semi")
         stored = touched.select("customerid", F.inline("spells"))
         self.table.upsert(self._merged(days.unionByName(stored)), batch)
 

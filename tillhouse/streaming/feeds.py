@@ -1,21 +1,28 @@
 """Landing folders as streams. Files must be complete when they appear there."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.schemas import RAW_SALES
 from tillhouse.sources.csv_extracts import Dialect, with_origin
 
+# By default Spark skips a file that is dated a week before the newest, as a backfill's files are.
+_ANY_AGE = "365000d"
+
 
 def extract_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the flat extract, from Parquet files that arrive in or below a folder."""
-    reader = spark.readStream.schema(RAW_SALES).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return _reader(spark, files_per_batch).schema(RAW_SALES).parquet(folder)
 
 
 def csv_feed(
     spark: SparkSession, folder: str, files_per_batch: int = 1000, dialect: Dialect = Dialect()
 ) -> DataFrame:
     """The lines of CSV extracts that arrive in or below a folder. A batch holds whole files."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    text = reader.text(folder, lineSep=dialect.line_separator, recursiveFileLookup=True)
-    return with_origin(text)
+    return with_origin(_reader(spark, files_per_batch).text(folder, lineSep=dialect.line_separator))
+
+
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
+    )

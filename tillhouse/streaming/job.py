@@ -9,26 +9,28 @@ No job uses a watermark: lines are exported up to months after the sale, and all
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.execution import shuffles_limited_to
+from tillhouse.execution import in_own_session
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.tables import KeyedTable
 
 
 class StreamingJob(ABC):
     """A stream with its tables and its checkpoint in one folder on shared storage."""
 
     output_mode = "update"
-    # Every state partition writes files in every batch, so a job with few keys sets a limit.
-    max_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def settings(self) -> dict[str, object]:
+        """Spark settings that hold for this stream alone."""
+        return {}
+
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job."""
         return feed
@@ -44,15 +46,16 @@ class StreamingJob(ABC):
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume: a batch every ``interval``, or without one, until the feed runs dry."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        if settings := self.settings():
+            feed = in_own_session(feed, settings)
+        return (
             self.prepare(feed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
+            .start()
         )
-        with shuffles_limited_to(feed.sparkSession, self.max_partitions):
-            return writer.start()
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
@@ -66,9 +69,16 @@ class StreamingJob(ABC):
 class RunningAggregate(StreamingJob):
     """A job that aggregates in Spark's state store, and upserts its output into a table."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition: Column | None = None,
+    ):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/totals", schema, key)
+        self.table = KeyedTable(spark, f"{folder}/totals", schema, key, partition)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         if self.table.holds(batch):

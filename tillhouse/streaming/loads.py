@@ -10,11 +10,14 @@ from tillhouse.quality.quarantine import Quarantine, store_screened
 from tillhouse.quality.validation import screen, valid_lines
 from tillhouse.schemas import BIGINT, BOOLEAN, CSV_SALES_LINES, SALES_LINES, TEXT, layout
 from tillhouse.sources.csv_extracts import CsvExtract, Dialect, parse_csv_lines
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.job import StreamingJob
 from tillhouse.warehouse.saved import SavedWarehouse
 
 _LEDGER = layout(source_file=TEXT, accepted=BOOLEAN, loaded_rows=BIGINT, rejected_rows=BIGINT)
+# Ranges share partitions beyond this many, so that scattered ids cannot make a folder each.
+_MAX_ID_PARTITIONS = 4093
 
 
 class WarehouseLoad(StreamingJob):
@@ -37,29 +40,27 @@ class WarehouseLoad(StreamingJob):
 class DeduplicatedLines(StreamingJob):
     """Keep each valid row of a feed that re-sends rows once, by ``row_id``.
 
-    A copy can come any time later, so no id may ever be forgotten. The table itself serves as
-    that memory, instead of a second copy of all ids in Spark's state store.
+    A copy can come any time later, so no id may ever be forgotten. The loaded ids are kept in a
+    table that is cut into ranges of ``ids_per_range``, and a batch reads only the ranges of its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, ids_per_range: int = 1 << 22):
         super().__init__(spark, folder)
         self.lines = Table(spark, f"{folder}/lines", SALES_LINES)
         self.quarantine = Quarantine(spark, folder)
+        id_range = F.pmod(F.expr(f"row_id DIV {ids_per_range:d}"), _MAX_ID_PARTITIONS)
+        self.ids = KeyedTable(spark, f"{folder}/ids", layout(row_id=BIGINT), ["row_id"], id_range)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        unseen = replace(screen(rows), lines=self._unseen_lines(rows))
-        store_screened(unseen, self.lines, self.quarantine, batch)
+        seen = self.ids.read(self.ids.partitions_of(rows))
+        lines = valid_lines(rows).select(*SALES_LINES.names).distinct().join(seen, "row_id", "anti")
+        store_screened(replace(screen(rows), lines=lines), self.lines, self.quarantine, batch)
+        self.ids.upsert(self.lines.read_batches([batch]), batch)
 
     def read(self) -> DataFrame:
         """The typed lines."""
         return self.lines.read()
 
-    def _unseen_lines(self, rows: DataFrame) -> DataFrame:
-        # The batch's range of ids lets Parquet skip the stored files that cannot hold any of them.
-        lowest, highest = rows.agg(F.min("row_id"), F.max("row_id")).first()
-        seen = self.lines.read().where(F.col("row_id").between(lowest, highest))
-        return valid_lines(rows).select(*SALES_LINES.names).distinct().join(seen, "row_id", "anti")
-
 
 class CsvLanding(StreamingJob):
     """Load each CSV extract once as it arrives, and keep a ledger of the files."""

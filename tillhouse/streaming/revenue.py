@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.execution import run_together
+from tillhouse.execution import SHUFFLE_PARTITIONS, run_together, shuffle_partitions
 from tillhouse.functions.dates import month_start, week_start
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.functions.ordering import largest_first
@@ -15,7 +15,8 @@ from tillhouse.operators.picking import top_per_group
 from tillhouse.quality.validation import valid_lines
 from tillhouse.reports.trends import with_cumulative_revenue
 from tillhouse.schemas import BIGINT, DATE, INT, SALES_LINES, TEXT, TIMESTAMP, TOTAL, layout
-from tillhouse.sources.tables import KeyedTable, Table
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.tables import Table
 from tillhouse.streaming.job import RunningAggregate, StreamingJob
 from tillhouse.warehouse.dimensions import CUSTOMERS, PRODUCTS, Dimension
 from tillhouse.warehouse.star import Warehouse
@@ -48,11 +49,14 @@ class CumulativeRevenue(RunningAggregate):
     """Daily revenue and its running total. A late row restates all days after its own."""
 
     output_mode = "complete"
-    max_partitions = 4
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, _DAYS, key=["fulldate"])
 
+    def settings(self) -> dict[str, object]:
+        # Every state partition writes files in every batch, and the days are few.
+        return {SHUFFLE_PARTITIONS: min(shuffle_partitions(self.spark), 4)}
+
     def prepare(self, feed: DataFrame) -> DataFrame:
         days = valid_lines(feed).groupBy(F.col("order_date").alias("fulldate"))
         return days.agg(F.count("*").alias("line_count"), total("sales").alias("daily_revenue"))
@@ -131,9 +135,8 @@ class TopProducts(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
         self.k = k
-        self.totals = KeyedTable(
-            spark, f"{folder}/totals", _PRODUCT_MONTHS, key=["period_start", "productid"]
-        )
+        key, month = ["period_start", "productid"], F.col("period_start")
+        self.totals = KeyedTable(spark, f"{folder}/totals", _PRODUCT_MONTHS, key, month)
         self.lists = KeyedTable(spark, f"{folder}/lists", _TOP_LISTS, key=["period_start"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -142,8 +145,7 @@ class TopProducts(StreamingJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         increments = rows.groupBy("period_start", "productid").agg(total("sales").alias("revenue"))
-        touched = self.totals.accumulate(increments, batch)
-        months = self.totals.read().where(F.col("period_start").isin(touched))
+        months = self.totals.read(self.totals.accumulate(increments, batch))
         order = largest_first("revenue", "productid")
         best = top_per_group(months, ["period_start"], order, self.k)
         products = F.sort_array(F.collect_list(F.struct("position", "productid", "revenue")))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total
 from tillhouse.schemas import BIGINT, DATE, TEXT, TOTAL, layout
-from tillhouse.sources.tables import BASE_BATCH, KeyedTable
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.tables import BASE_BATCH
 from tillhouse.warehouse.star import Warehouse
 
 _SUMMARY = layout(
@@ -18,7 +19,8 @@ class ProductMonthSummary:
     """Revenue and lines per product id and month. Late rows restate the month they belong to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _SUMMARY, key=["period_start", "productid"])
+        key, month = ["period_start", "productid"], F.col("period_start")
+        self._table = KeyedTable(spark, path, _SUMMARY, key, month)
 
     def read(self) -> DataFrame:
         """The current summary. ``added_lines`` counts the lines that came after the start."""
