@@ -41,10 +41,21 @@ FACT_AMOUNTS = [None, "0", "0.50", "1.50", "10", "10", "-10", "-0.30", "99.99",
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """All six input tables, a third of the sales belonging to one customer."""
+    """The input tables, a third of the sales belonging to one customer."""
     draw = random.Random(seed)
     extract = _extract(draw)
-    return {"raw_sales": extract, "raw_csv_lines": _csv_lines(draw, extract), **_star(draw)}
+    tables = {"raw_sales": extract, "raw_csv_lines": _csv_lines(draw, extract), **_star(draw)}
+    return tables | {"sales_repairs": _repairs(draw, extract)}
+
+
+def _repairs(draw: random.Random, extract: list[dict]) -> list[dict]:
+    """The cells of random rows, valid or not, as repairs of other rows or of none."""
+    targets = [None, 10**9, *(row["row_id"] for row in extract)]
+    repairs = [
+        draw.choice(extract) | {"repair_id": repair_id, "row_id": draw.choice(targets)}
+        for repair_id in draw.sample(range(5000), 900)
+    ]
+    return repairs + repairs[:30]
 
 
 def _extract(draw: random.Random) -> list[dict]:

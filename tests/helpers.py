@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse import Warehouse
-from tillhouse.schemas import RAW_CSV_LINES, RAW_SALES, STAR_TABLES
 from tillhouse.sources import files
+from tillhouse.sources.inputs import INPUT_TABLES as TABLES
 
-TABLES = {"raw_sales": RAW_SALES, "raw_csv_lines": RAW_CSV_LINES, **STAR_TABLES}
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import csv_rows, raw_row, write_tables
 from tillhouse.cli import main
+from tillhouse.reports.charts import CHARTS
 from tillhouse.schemas import SALES_COLUMNS
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -31,6 +32,10 @@ def test_load_append_and_export(run, tmp_path):
     assert appended["dimcustomer"] == 3
     analysed = run(f"analyse {store} {out}/analysis --database cli --as-of 2022-03-01")
     assert analysed["report_rfm_segments"] == 3
+    points = "".join(part.read_text() for part in sorted(out.glob("analysis/chart_data/*.json")))
+    charts = [json.loads(point)["chart"] for point in points.splitlines()]
+    assert tuple(dict.fromkeys(charts)) == CHARTS
+    assert run(f"query rfm_metrics {store} --out {out}") == {"rfm_metrics": 3}
     assert run(f"export {store} {out}") == {"flat_sales": 3}
     run(f"forecast {store} {out}")
     assert len(csv_rows(out / "forecast_output")) == 1 + 12
@@ -51,9 +56,12 @@ def test_named_query_is_written_as_csv(run, sample_dir, tmp_path):
 
 def test_stream_catches_up_and_stops(run, spark, tmp_path):
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing/a.csv").write_text(",".join(SALES_COLUMNS))
-    run(f"stream csv {tmp_path}/landing {tmp_path}/job")
-    assert spark.read.parquet(f"{tmp_path}/job/ledger").first().accepted
+    (tmp_path / "landing/a.csv").write_text(
+        ",".join(SALES_COLUMNS) + '\n"O\n1",2022-01-03' + "," * 11 + "NA"
+    )
+    options = "--multiline --null-token NA --date-pattern yyyy-MM-dd"
+    run(f"stream csv {tmp_path}/landing {tmp_path}/job {options}")
+    assert spark.read.parquet(f"{tmp_path}/job/ledger").first()[1:4] == (True, 1, 0)
 
 
 def test_stream_asks_for_the_warehouse_it_needs(run):

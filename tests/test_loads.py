@@ -1,7 +1,8 @@
 """Full and incremental loads, views and the refresh: reruns, stops and bad input."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -10,6 +11,7 @@ from tillhouse import Warehouse
 from tillhouse.customers import rfm
 from tillhouse.plans.load import RejectedInputError, full_load, incremental_load
 from tillhouse.plans.refresh import RefreshSettings, run_refresh
+from tillhouse.plans.replay import HoldingArea
 from tillhouse.quality.gate import GATED_LINES, REFUSED_BATCH_ROWS, load_clean_days
 from tillhouse.quality.quarantine import Quarantine
 from tillhouse.quality.validation import screen, valid_lines
@@ -72,7 +74,7 @@ def test_stopped_reload_shows_no_mixed_facts_and_restarts(spark, store, extract,
 
 @pytest.mark.parametrize("table", ["dimdate", "dimcustomer", "factsales", "quarantine/rows"])
 def test_stopped_append_restarts_and_a_batch_counts_once(spark, store, extract, table):
-    with stopped_at(f"{table}/batch=february"):
+    with stopped_at(f"{table}/_unfinished/february"):
         incremental_load(extract, store, "february")
     for _ in range(2):
         incremental_load(extract, store, "february")
@@ -86,7 +88,7 @@ def test_stopped_append_restarts_and_a_batch_counts_once(spark, store, extract,
 
 
 def test_another_batch_may_come_before_a_stopped_one_is_resumed(spark, store, extract):
-    with stopped_at("factsales/batch=february"):
+    with stopped_at("factsales/_unfinished/february"):
         incremental_load(extract, store, "february")
     march = [raw_row(20, customer="C2"), raw_row(21, customer="C4")]
     incremental_load(screen(frame(spark, "raw_sales", march)), store, "march")
@@ -176,3 +178,61 @@ def test_refresh_resumes_at_the_first_unfinished_stage(spark, tmp_path, extract)
         for report, rows in counts[stage].items():
             assert len(csv_rows(tmp_path / stage / report)) - 1 == rows > 0
     assert csv_rows(tmp_path / "forecast/forecast_output")[1][0] == "2022-03-01"
+
+
+def test_partial_month_and_mistyped_year_leave_the_refreshed_forecast_alone(spark, tmp_path):
+    strays = [raw_row(20, "2/3/2022", "1", "C2"), raw_row(21, "5/3/2029", "1", "C2")]
+    for name, rows in {"plain": NEW, "stray": NEW + strays}.items():
+        settings = RefreshSettings(f"{tmp_path}/{name}", "strays", date(2022, 3, 15))
+        run_refresh(spark, partial(screen, frame(spark, "raw_sales", rows)), settings, "night")
+    plain, stray = (csv_rows(path) for path in sorted(tmp_path.glob("*/forecast/forecast_output")))
+    assert plain == stray and plain[1][0] == "2022-03-01"
+
+
+def test_an_extract_without_a_valid_line_empties_the_warehouse_only_if_allowed(spark, store):
+    before, unusable = sales_in(store), screen(frame(spark, "raw_sales", NEW[-1:]))
+    with pytest.raises(RejectedInputError, match="no valid line"):
+        full_load(unusable, store)
+    assert sales_in(store) == before
+    full_load(unusable, store, allow_empty=True)
+    assert sales_in(store) == []
+
+
+@pytest.mark.parametrize("table", ["dimdate", "factsales"])
+@pytest.mark.parametrize("load", [full_load, partial(incremental_load, batch="february")])
+def test_views_and_reports_agree_after_a_stop(spark, store, extract, load, table):
+    as_of = date(2023, 1, 1)
+    views.publish_views(spark, "stopped", store.paths, as_of=as_of)
+    with stopped_at(f"{table}/_unfinished", after_marking=True):
+        load(extract, store)
+    saved = store.read()
+    expected = {
+        views.MOM_REVENUE: trends.mom_growth(saved),
+        views.CUMULATIVE_REVENUE: trends.cumulative_revenue(saved),
+        views.RFM_SEGMENTS: rfm.rfm_scores(rfm.rfm_metrics(saved, as_of)),
+    }
+    for name, report in expected.items():
+        assert rows_of(views.read_view(spark, "stopped", name)) == rows_of(report)
+
+
+@pytest.mark.parametrize("table", ["released", "factsales"])
+def test_repairs_release_rows_and_whole_days_once(spark, store, table):
+    lenient = raw_row(30, sales="tbd", exported_at=datetime(2021, 5, 5))
+    area = HoldingArea(store, strict_from=date(2022, 1, 1))
+    area.load(frame(spark, "raw_sales", [*NEW, lenient, lenient]), "february")
+    assert area.held().count() == 6
+
+    def repairs(*rows):
+        names = "repair_id", "row_id", "order_date", "sales"
+        return frame(spark, "sales_repairs", [dict(zip(names, row)) for row in rows])
+
+    first = repairs((1, 7, "bad", "1"), (2, 30, "9/9/2021", None), (3, 9, "1/1/2022", "99"))
+    area.replay(first, "a")
+    assert rows_of(area.held(), "row_id") == [(4,), (6,), (7,), (9,)]
+    second = repairs((5, 7, "28/2/2022", "60"), (4, 7, "28/2/2022", "40"), (6, 30, "9/9/2021", "8"))
+    with stopped_at(f"{table}/_unfinished"):
+        area.replay(second, "b")
+    for _ in range(2):
+        area.replay(second, "b")
+    amounts = [amount for (amount,) in rows_of(store.read().facts_with("fulldate"), "totalsales")]
+    assert amounts == [2, 3, 5, 7, 40, None, None] and area.held().isEmpty()

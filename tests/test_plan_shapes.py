@@ -6,6 +6,7 @@ import pytest
 
 from tillhouse.customers import queries as customers
 from tillhouse.forecasting import queries as forecasts
+from tillhouse.plans import queries as plans
 from tillhouse.reports import queries as reports
 from tillhouse.sources.inputs import input_paths
 from tillhouse.warehouse import views
@@ -96,3 +97,39 @@ def test_top_lists_are_cut_down_before_their_shuffle(spark, sample_dir):
 def test_filled_series_are_never_shuffled(spark, sample_dir):
     plan = operators(forecasts.forecast_backtest(spark, sample_dir))
     assert len(matching("Exchange hashpartitioning", plan)) == 1
+
+
+def scans_by(spark, query, data_dir: str, table: str) -> int:
+    """The distinct scans of the table in the final plans of all of a query's actions."""
+    log = spark._jsparkSession.sharedState().statusStore()
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> set[int]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = log.executionsList(max(log.executionsCount() - 100, 0), 100)
+        return {execution.executionId() for execution in listed(recent)}
+
+    earlier = executions()
+    query(spark, data_dir).write.format("noop").mode("overwrite").save()
+    ran = {
+        metric.accumulatorId()
+        for execution in executions() - earlier
+        for node in listed(log.planGraph(execution).allNodes())
+        if node.name().startswith("Scan") and f"/{table}" in node.desc()
+        for metric in listed(node.metrics())
+        if metric.name() == "number of output rows"
+    }
+    return len(ran)
+
+
+@pytest.mark.parametrize(
+    "query, table, limit",
+    [
+        (plans.analysis_export, "factsales", 4),
+        (reports.chart_data, "factsales", 2),
+        (customers.customer_cumulative_spend, "factsales", 3),
+        (plans.extract_load_and_export, "raw_sales", 4),
+    ],
+)
+def test_jobs_share_their_scans_of_the_largest_table(spark, sample_dir, query, table, limit):
+    assert 0 < scans_by(spark, query, sample_dir, table) <= limit

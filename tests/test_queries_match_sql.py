@@ -33,6 +33,9 @@ IN_REPORT_ORDER = {
     customers.rfm_segment_counts: customers_sql.RFM_SEGMENT_COUNTS,
 }
 IN_ANY_ORDER = {
+    plans.load_and_chart_export: plans_sql.EXTRACT_CHARTS,
+    plans.quarantine_replay: plans_sql.DAYS_AROUND_REPLAY,
+    reports.products_bought_together: reports_sql.PRODUCT_PAIRS,
     plans.extract_load_and_export: plans_sql.EXTRACT_LOAD_REPORTS,
     plans.warehouse_full_reload: plans_sql.FULL_RELOAD_AUDIT,
     plans.incremental_warehouse_load: plans_sql.MONTHS_AFTER_INCREMENTAL_LOAD,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.customers import queries as customer_queries
 from tillhouse.forecasting import queries as forecast_queries
 from tillhouse.plans import queries as job_queries
-from tillhouse.plans.analysis import run_analysis
+from tillhouse.plans.analysis import analyse_saved
 from tillhouse.plans.flat_export import export_flat_sales
 from tillhouse.plans.forecast import run_forecast
 from tillhouse.plans.load import RejectedInputError, incremental_load, run_load
@@ -61,10 +61,11 @@ _OPTIONS = {
     "job": {"choices": STREAMS},
     "landing": {"help": "the folder in which files arrive"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
-    "data": {"help": "a folder of input tables, each as <name>.parquet"},
+    "data": {"help": "a saved warehouse, or a folder of input tables, each as <name>.parquet"},
     "--parquet": {"action": "store_true", "help": "the extract is a Parquet table like raw_sales"},
     "--multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
     "--strict": {"action": "store_true", "help": "load nothing if anything is rejected"},
+    "--allow-empty": {"action": "store_true", "help": "load even if no line is valid"},
     "--null-token": {"action": "append", "default": [], "help": "a cell text that means null"},
     "--date-pattern": {"help": "how dates are written, such as yyyy-MM-dd (default: d/M/yyyy)"},
     "--batch": {"required": True, "help": "a name for this extract; each name is loaded once"},
@@ -82,7 +83,7 @@ _OPTIONS = {
 def load(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Rebuild the warehouse from an extract and export the five load reports."""
     store = SavedWarehouse(spark, args.warehouse)
-    run_load(_extract(spark, args), store, args.out, args.strict)
+    run_load(_extract(spark, args), store, args.out, args.strict, args.allow_empty)
     return _row_counts(store)
 
 
@@ -102,10 +103,9 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def analyse(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Publish the analysis views and export the six analysis reports."""
+    """Publish the analysis views and export the six analysis reports and the charts' data."""
     store = SavedWarehouse.existing(spark, args.warehouse)
-    views.publish_views(spark, args.database, store.paths, args.start_year)
-    return run_analysis(store.read(), args.database, args.out, args.as_of)
+    return analyse_saved(store, args.database, args.out, args.start_year, args.as_of)
 
 
 def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,19 +121,23 @@ def export(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run load, views, both exports and the forecast as one restartable job."""
-    settings = RefreshSettings(args.out, args.database, args.as_of or date.today(), args.start_year)
+    as_of = args.as_of or date.today()
+    settings = RefreshSettings(args.out, args.database, as_of, args.start_year, args.allow_empty)
     return run_refresh(spark, lambda: _extract(spark, args), settings, args.run_id)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job on a landing folder."""
-    standing = [SavedWarehouse.existing(spark, args.standing).read] if args.standing else []
-    feed = (csv_feed if args.job == "csv" else extract_feed)(spark, args.landing)
-    STREAMS[args.job](spark, args.out, *standing).start(feed, args.interval).awaitTermination()
+    if args.job == "csv":
+        feed, needs = csv_feed(spark, args.landing, dialect=_dialect(args)), [_dialect(args)]
+    else:
+        feed = extract_feed(spark, args.landing)
+        needs = [SavedWarehouse.existing(spark, args.standing).read] if args.standing else []
+    STREAMS[args.job](spark, args.out, *needs).start(feed, args.interval).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> dict | None:
-    """Run a named query over a folder of input tables."""
+    """Run a named query over a saved warehouse or a folder of input tables."""
     result = QUERIES[args.name](spark, args.data)
     if args.out:
         return {args.name: write_csv(result, f"{args.out}/{args.name}")}
@@ -141,16 +145,17 @@ def query(spark: SparkSession, args: argparse.Namespace) -> dict | None:
     return None
 
 
-_EXTRACT = "extract --parquet --multiline --null-token --date-pattern"
+_DIALECT = "--multiline --null-token --date-pattern"
+_EXTRACT = f"extract --parquet {_DIALECT}"
 _COMMANDS = {
-    load: f"{_EXTRACT} warehouse out --strict",
+    load: f"{_EXTRACT} warehouse out --strict --allow-empty",
     append: f"{_EXTRACT} warehouse --batch",
     publish: "warehouse --database --start-year",
     analyse: "warehouse out --database --start-year --as-of",
     forecast: "warehouse out --cutoff",
     export: "warehouse out",
-    refresh: f"{_EXTRACT} out --run-id --database --start-year --as-of",
-    stream: "job landing out --interval --standing",
+    refresh: f"{_EXTRACT} out --run-id --database --start-year --as-of --allow-empty",
+    stream: f"job landing out --interval --standing {_DIALECT}",
     query: "name data --out",
 }
 
@@ -180,10 +185,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _extract(spark: SparkSession, args: argparse.Namespace) -> Screened:
     if args.parquet:
         return screen(spark.read.schema(RAW_SALES).parquet(args.extract))
-    dialect = Dialect(
+    return read_csv_extracts(spark, args.extract, _dialect(args))
+
+
+def _dialect(args: argparse.Namespace) -> Dialect:
+    return Dialect(
         multiline=args.multiline, null_tokens=tuple(args.null_token), date_pattern=args.date_pattern
     )
-    return read_csv_extracts(spark, args.extract, dialect)
 
 
 def _row_counts(store: SavedWarehouse) -> dict[str, int]:

@@ -10,5 +10,7 @@ PARTIAL_WEEK_START = date(2018, 12, 31)
 # Models are tested on the last quarter or half-year, and learn only from what came before.
 LAST_QUARTER_START = date(2018, 10, 1)
 LAST_HALF_START = date(2018, 7, 1)
+# Since this day, an export day is loaded whole or not at all.
+STRICT_LOADS_START = date(2020, 7, 1)
 # The extracts end with 2021.
 EXTRACT_CLOSE = date(2022, 1, 1)

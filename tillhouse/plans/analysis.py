@@ -1,4 +1,4 @@
-"""The analysis job: six chart-ready reports from the warehouse and its published views."""
+"""The analysis job: six reports from the warehouse and its published views, and the charts."""
 
 from datetime import date
 
@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.customers import rfm
 from tillhouse.functions.money import filled_floats
-from tillhouse.reports import revenue, trends
+from tillhouse.reports import charts, revenue, trends
 from tillhouse.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TOTAL, layout
 from tillhouse.sources.csv_reports import export_reports, read_csv
+from tillhouse.sources.files import replaceable_names
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.warehouse import views
+from tillhouse.warehouse.saved import SavedWarehouse
 from tillhouse.warehouse.star import Warehouse
 
+CHART_FOLDER = "chart_data"
+_CHART_POINTS = layout(chart=TEXT, series=TEXT, position=INT, x=TEXT, y=DOUBLE, label=TEXT)
 _MONTH = layout(year=INT, monthofyear=INT, monthname=TEXT)
 REPORT_LAYOUTS = {
     "report_revenue_by_category": layout(category=TEXT, total_revenue=DOUBLE, total_orders=DOUBLE),
@@ -42,7 +47,7 @@ def analysis_reports(warehouse: Warehouse, database: str, as_of: date) -> dict[s
     Growth, cumulative revenue and RFM scores come from the views published in ``database``.
     Recency is measured from ``as_of``, which shifts all customers alike and so changes no score.
     """
-    spark = warehouse.facts.sparkSession
+    spark, warehouse = warehouse.facts.sparkSession, warehouse.with_stored_totals()
     growth = views.read_view(spark, database, views.MOM_REVENUE)
     days = views.read_view(spark, database, views.CUMULATIVE_REVENUE)
     scores = rfm.with_recency(views.read_view(spark, database, views.RFM_SEGMENTS), as_of)
@@ -69,6 +74,32 @@ def run_analysis(
     return export_reports(analysis_reports(warehouse, database, as_of or date.today()), out_dir)
 
 
+def analyse_saved(
+    store: SavedWarehouse,
+    database: str,
+    out_dir: str,
+    start_year: int | None = None,
+    as_of: date | None = None,
+) -> dict[str, int]:
+    """All that follows a load: the views, the six reports and the points of the six charts.
+
+    The points are JSON lines in display order, which unlike CSV tell a null name from an empty one.
+    Returns the reports' row counts.
+    """
+    views.publish_views(store.spark, database, store.paths, start_year)
+    with scratch_scope(store.spark):
+        warehouse, folder = store.read().with_stored_totals(), f"{out_dir}/{CHART_FOLDER}"
+        replaceable_names(store.spark, folder, ("part-",))
+        points = charts.chart_points(warehouse, start_year)
+        points.write.json(folder, mode="overwrite", ignoreNullFields=False)
+        return run_analysis(warehouse, database, out_dir, as_of)
+
+
+def read_charts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The exported chart points, read back from their files."""
+    return spark.read.json(f"{out_dir}/{CHART_FOLDER}", _CHART_POINTS, mode="FAILFAST")
+
+
 def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """An exported analysis report, read back from its files."""
     return read_csv(spark, f"{out_dir}/{name}", REPORT_LAYOUTS[name])

@@ -22,19 +22,30 @@ Reports = dict[str, DataFrame]
 
 
 class RejectedInputError(ValueError):
-    """A strict load met input that cannot be loaded, and left the warehouse as it was."""
+    """A load met input that cannot be loaded, and left the warehouse as it was."""
 
 
-def full_load(extract: Screened, store: SavedWarehouse, strict: bool = False) -> None:
+def full_load(
+    extract: Screened, store: SavedWarehouse, strict: bool = False, allow_empty: bool = False
+) -> None:
     """Replace the warehouse with an extract's valid lines, and quarantine the rest.
 
     Args:
         strict: load nothing and raise :class:`RejectedInputError` if anything is rejected.
+        allow_empty: let an extract that is rejected in full empty a filled warehouse. That usually
+            means a wrong delivery, so by default it raises the same error.
     """
     quarantine = Quarantine(store.spark, store.root)
     quarantine.replace(extract)
-    if strict and not all(quarantine.read(table).isEmpty() for table in extract.rejects()):
+
+    def has_rejects() -> bool:
+        return not all(quarantine.read(table).isEmpty() for table in extract.rejects())
+
+    if strict and has_rejects():
         raise RejectedInputError(f"Part of the extract is invalid; see {quarantine.folder}")
+    is_guarded = not allow_empty and not store.read().facts.isEmpty()
+    if is_guarded and extract.lines.isEmpty() and has_rejects():
+        raise RejectedInputError(f"The extract has no valid line; see {quarantine.folder}")
     store.reload(extract.lines)
 
 
@@ -64,10 +75,14 @@ def load_reports(warehouse: Warehouse) -> Reports:
 
 
 def run_load(
-    extract: Screened, store: SavedWarehouse, out_dir: str, strict: bool = False
+    extract: Screened,
+    store: SavedWarehouse,
+    out_dir: str,
+    strict: bool = False,
+    allow_empty: bool = False,
 ) -> Reports:
     """The load job: a full load, then the five reports as CSV. Returns those reports."""
-    full_load(extract, store, strict)
+    full_load(extract, store, strict, allow_empty)
     reports = load_reports(store.read())
     export_reports(reports, out_dir)
     return reports

@@ -5,20 +5,23 @@ Each runs its whole job in scratch space and returns a table that shows the outc
 
 from datetime import date
 from functools import reduce
+from itertools import pairwise
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total, total_or_zero
-from tillhouse.periods import EXTRACT_CLOSE, GROWTH_START_YEAR, WAREHOUSE_CLOSE
+from tillhouse.periods import EXTRACT_CLOSE, GROWTH_START_YEAR, STRICT_LOADS_START, WAREHOUSE_CLOSE
 from tillhouse.plans import analysis, load
 from tillhouse.plans.flat_export import export_flat_sales, read_flat_sales
 from tillhouse.plans.forecast import run_forecast
 from tillhouse.plans.refresh import RefreshSettings, run_refresh
+from tillhouse.plans.replay import HoldingArea
 from tillhouse.quality.validation import screen
 from tillhouse.schemas import TOTAL
-from tillhouse.sources.inputs import input_paths, read_extract, yearly_batches
+from tillhouse.sources.inputs import input_paths, read_extract, read_input, yearly_batches
 from tillhouse.sources.scratch import materialise, scratch_folder
 from tillhouse.warehouse.saved import SavedWarehouse, table_summary
 from tillhouse.warehouse.star import Warehouse
@@ -38,7 +41,7 @@ def warehouse_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     store, extract = _saved_copy(spark, data_dir), screen(read_extract(spark, data_dir))
     before = table_summary(store.read()).select("table_name", "row_count")
     before = materialise(before.toDF("table_name", "rows_before"))
-    load.full_load(extract, store)
+    load.full_load(extract, store, allow_empty=True)
     return before.join(load.load_audit(extract, store), "table_name", "right")
 
 
@@ -60,6 +63,58 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, strict_from: date = STRICT_LOADS_START
+) -> DataFrame:
+    """Add the extract to the standing warehouse, then replay its repairs in three batches.
+
+    Returns each day's facts before and after the replay, and under a null day the rows still held.
+    """
+    store = _saved_copy(spark, data_dir)
+    area = HoldingArea(store, strict_from)
+
+    def lines(is_after: bool) -> DataFrame:
+        facts = store.read().facts_with("fulldate")
+        days = facts.groupBy("fulldate").agg(F.count("*"), total("totalsales"), F.lit(is_after))
+        held = area.held().agg(F.lit(None), F.count("*"), F.lit(None), F.lit(is_after))
+        return days.union(held).toDF("fulldate", "lines", "sum", "after")
+
+    area.load(read_extract(spark, data_dir), "extract")
+    before = materialise(lines(is_after=False))
+    repairs, entered = read_input(spark, data_dir, "sales_repairs"), F.col("repair_id")
+    cuts = [-inf, *repairs.approxQuantile("repair_id", [1 / 3, 2 / 3], 0.01), inf]
+    for number, (low, high) in enumerate(pairwise(cuts)):
+        area.replay(repairs.where((entered > low) & (entered <= high)), f"repairs-{number}")
+    return (
+        before.union(lines(is_after=True))
+        .groupBy("fulldate")
+        .agg(
+            F.expr("sum(if(after, 0, lines))").alias("lines_before"),
+            F.expr("sum(if(after, lines, 0))").alias("lines_after"),
+            total(F.when(F.col("after"), F.col("sum"))).alias("revenue"),
+        )
+    )
+
+
+def load_and_chart_export(
+    spark: SparkSession, data_dir: str, database: str = "tillhouse_scratch_charts"
+) -> DataFrame:
+    """Load the extract and analyse the saved tables; returns each exported chart's main series."""
+    folder = scratch_folder(spark)
+    root, out_dir = f"{folder}/warehouse", f"{folder}/analysis"
+    load.full_load(screen(read_extract(spark, data_dir)), SavedWarehouse(spark, root))
+    store = SavedWarehouse.existing(spark, root)
+    analysis.analyse_saved(store, database, out_dir, GROWTH_START_YEAR, EXTRACT_CLOSE)
+
+    by_report = {
+        "seasonal_growth": "mom_growth",
+        "cumulative": "cumulative_revenue",
+        "segments": "rfm_segments",
+    }
+    points = analysis.read_charts(spark, out_dir).replace(by_report, subset="chart")
+    return points.where("series NOT IN ('orders', 'median_growth_pct')").select("chart", "x", "y")
+
+
 def analysis_export(
     spark: SparkSession,
     data_dir: str,

@@ -28,14 +28,16 @@ class RefreshSettings:
     Attributes:
         root: holds the ``warehouse``, a folder per export stage, and the journal in ``runs``.
         database: the catalog database of the views.
-        as_of: the day that recency is measured from.
+        as_of: the day that recency is measured from. The forecast starts with its month.
         start_year: the first year of the growth view.
+        allow_empty: whether an extract without one valid line may empty a filled warehouse.
     """
 
     root: str
     database: str
     as_of: date
     start_year: int | None = None
+    allow_empty: bool = False
 
     @property
     def analysis_reports(self) -> str:
@@ -75,7 +77,7 @@ def run_refresh(
 
     def load() -> RowCounts:
         extract = read()
-        full_load(extract, store)
+        full_load(extract, store, allow_empty=settings.allow_empty)
         return dict(load_audit(extract, store).collect())
 
     def views() -> RowCounts:
@@ -94,7 +96,7 @@ def run_refresh(
         return run_analysis(store.read(), settings.database, out_dir, settings.as_of)
 
     def forecast() -> RowCounts:
-        runs = run_forecast(store.read(), f"{root}/forecast")
+        runs = run_forecast(store.read(), f"{root}/forecast", settings.as_of.replace(day=1))
         return {FORECAST_FILE: runs.where(F.col("actual").isNull()).count()}
 
     stages = {

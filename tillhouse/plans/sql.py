@@ -1,7 +1,7 @@
 """The jobs' outcomes stated in plain DuckDB SQL. The tests compare the Spark jobs with these."""
 
 from tillhouse.customers.sql import labelled, scored
-from tillhouse.quality.sql import VALID_LINES
+from tillhouse.quality.sql import GOOD_AMOUNT, PARSED_AMOUNT, PARSED_DATE, TYPED_ROWS, VALID_LINES
 from tillhouse.reports.sql import BY_CUSTOMER, BY_PRODUCT, DATED
 from tillhouse.warehouse.sql import FIRST_CUSTOMER_LINES, FIRST_PRODUCT_LINES, STANDING_MEMBERS
 
@@ -108,3 +108,50 @@ REFRESHED_SEGMENTS = f"""
         sum(monetary)::DECIMAL(28, 2) AS revenue
     FROM ({labelled(scored(_EXTRACT_CUSTOMERS))}) GROUP BY segment_label
 """
+
+EXTRACT_CHARTS = f"""
+    WITH lines AS (
+        SELECT l.day, amount, c.region, p.category
+        FROM {VALID_LINES} l
+        JOIN (SELECT customer_id, region FROM {FIRST_CUSTOMER_LINES}) c
+            ON l.customer_id IS NOT DISTINCT FROM c.customer_id
+        JOIN (SELECT product_id, category FROM {FIRST_PRODUCT_LINES}) p
+            ON l.product_id IS NOT DISTINCT FROM p.product_id
+    ), months AS (
+        SELECT date_trunc('month', day) AS month, coalesce(sum(amount), 0) AS revenue
+        FROM lines GROUP BY ALL
+    )
+    SELECT chart, x, coalesce(y, 0)::DOUBLE AS y FROM (
+        SELECT 'category' AS chart, category AS x, sum(amount) AS y FROM lines GROUP BY category
+        UNION ALL SELECT 'region', region, sum(amount) FROM lines GROUP BY region
+        UNION ALL SELECT 'monthly', strftime(month, '%Y-%m'), revenue FROM months
+        UNION ALL SELECT 'cumulative_revenue', day::TEXT, sum(sum(amount)) OVER (ORDER BY day)
+        FROM lines GROUP BY day
+        UNION ALL SELECT 'mom_growth', monthname(month), avg(revenue)
+        FROM months WHERE year(month) >= 2016 GROUP BY monthname(month)
+        UNION ALL SELECT 'rfm_segments', segment_label, customer_count FROM ({REFRESHED_SEGMENTS})
+    )
+"""
+
+DAYS_AROUND_REPLAY = f"""
+    WITH repairs AS (
+        SELECT row_id, {PARSED_DATE} AS new_day, {PARSED_AMOUNT} AS new_amount
+        FROM sales_repairs WHERE new_day IS NOT NULL AND {GOOD_AMOUNT}
+        QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY repair_id) = 1
+    ), extracted AS (
+        SELECT *, day IS NOT NULL AND good_amount AS was_valid,
+            was_valid OR new_day IS NOT NULL AS is_valid, exported_at >= '2020-07-01' AS is_strict
+        FROM {TYPED_ROWS} LEFT JOIN repairs USING (row_id)
+    ), lines AS (
+        SELECT if(was_valid, day, new_day) AS fulldate, if(was_valid, amount, new_amount) AS amount,
+            if(is_strict, bool_and(was_valid) OVER export_day, was_valid) AS was_in,
+            if(is_strict, bool_and(is_valid) OVER export_day, is_valid) AS is_in
+        FROM extracted WINDOW export_day AS (PARTITION BY exported_at::DATE)
+        UNION ALL SELECT fulldate, totalsales, true, true FROM {DATED}
+    )
+    SELECT fulldate, count(*) FILTER (was_in) AS lines_before, count(*) AS lines_after,
+        sum(amount)::DECIMAL(28, 2) AS revenue
+    FROM lines WHERE is_in GROUP BY fulldate
+    UNION ALL SELECT NULL, count(*) FILTER (NOT was_in), count(*) FILTER (NOT is_in), NULL
+    FROM lines
+"""

@@ -4,12 +4,13 @@ A chart has one point per category, region, segment, month or day, so its points
 a plain window.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.customers import rfm
+from tillhouse.execution import run_together
 from tillhouse.functions.labels import currency_label, orders_label
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.ordering import largest_first, place_in
@@ -31,8 +32,10 @@ def chart_points(warehouse: Warehouse, start_year: int | None = None) -> DataFra
     ``label`` is the text printed on a bar, and null where a chart prints none. The seasonal chart
     covers the years from ``start_year`` on.
     """
+    scans = warehouse.with_stored_totals, partial(rfm.rfm_scores, rfm.rfm_metrics(warehouse))
+    warehouse, scores = run_together(warehouse.facts.sparkSession, scans)
     growth = trends.mom_report(trends.mom_growth(warehouse, start_year))
-    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(warehouse)))
+    segments = rfm.rfm_segments(scores)
     revenue = _series("revenue", "revenue", currency_label(or_zero("revenue")))
     charts = [
         _points(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.periods import GROWTH_START_YEAR
-from tillhouse.reports import charts, estimates, orders, revenue, trends
+from tillhouse.reports import baskets, charts, estimates, orders, revenue, trends
 from tillhouse.warehouse.star import Warehouse
 
 
@@ -106,6 +106,11 @@ def chart_bar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.bar_labels(Warehouse.read(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+    """The products that sell in the same orders, and how much more often than by chance."""
+    return baskets.product_pairs(Warehouse.read(spark, data_dir), min_orders)
+
+
 def chart_data(
     spark: SparkSession, data_dir: str, start_year: int = GROWTH_START_YEAR
 ) -> DataFrame:

@@ -210,3 +210,19 @@ EXACT_ROLLING_ACTIVE_CUSTOMERS = f"""
         ON day BETWEEN fulldate - 364 AND fulldate
     GROUP BY fulldate
 """
+
+PRODUCT_PAIRS = """
+    WITH items AS (
+        SELECT *, count(*) OVER (PARTITION BY productkey) AS orders
+        FROM (SELECT DISTINCT orderid, productkey FROM factsales)
+        WHERE orderid IS NOT NULL AND productkey IS NOT NULL
+    )
+    SELECT *, pair_orders / orders_a AS confidence_a, pair_orders / orders_b AS confidence_b,
+        pair_orders * (SELECT count(DISTINCT orderid) FROM items) / (orders_a * orders_b) AS lift
+    FROM (
+        SELECT a.productkey AS product_a, b.productkey AS product_b, count(*) AS pair_orders,
+            a.orders AS orders_a, b.orders AS orders_b
+        FROM items a JOIN items b USING (orderid) WHERE a.productkey < b.productkey GROUP BY ALL
+    )
+    WHERE pair_orders >= 3
+"""

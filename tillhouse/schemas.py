@@ -53,6 +53,7 @@ _TYPED_CELLS = _TEXT_CELLS | {"order_date": DATE, "sales": AMOUNT}
 
 RAW_SALES = layout(row_id=BIGINT, **_TEXT_CELLS, remark=TEXT, exported_at=TIMESTAMP)
 RAW_CSV_LINES = layout(file_id=BIGINT, line_no=BIGINT, line_text=TEXT)
+SALES_REPAIRS = layout(repair_id=BIGINT, row_id=BIGINT, order_date=TEXT, sales=TEXT)
 
 SALES_LINES = layout(row_id=BIGINT, **_TYPED_CELLS)
 CSV_SALES_LINES = layout(source_file=TEXT, line_no=BIGINT, **_TYPED_CELLS)

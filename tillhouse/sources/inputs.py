@@ -3,19 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import RAW_CSV_LINES, RAW_SALES, STAR_TABLES
+from tillhouse.schemas import RAW_CSV_LINES, RAW_SALES, SALES_REPAIRS, STAR_TABLES
+from tillhouse.sources.files import exists
+from tillhouse.sources.tables import Table
 
-_SCHEMAS = {"raw_sales": RAW_SALES, "raw_csv_lines": RAW_CSV_LINES, **STAR_TABLES}
+INPUT_TABLES = {
+    "raw_sales": RAW_SALES,
+    "raw_csv_lines": RAW_CSV_LINES,
+    "raw_csv_multiline": RAW_CSV_LINES,
+    "sales_repairs": SALES_REPAIRS,
+    **STAR_TABLES,
+}
 
 
 def input_paths(data_dir: str) -> dict[str, str]:
     """Where each input table lies."""
-    return {name: f"{data_dir}/{name}.parquet" for name in _SCHEMAS}
+    return {name: f"{data_dir}/{name}.parquet" for name in INPUT_TABLES}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table under its declared schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(input_paths(data_dir)[name])
+    """One input table under its declared schema. The folder may also be a saved warehouse."""
+    path, saved = input_paths(data_dir)[name], f"{data_dir}/{name}"
+    if not exists(spark, path) and exists(spark, saved):
+        return Table(spark, saved, INPUT_TABLES[name]).read()
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:

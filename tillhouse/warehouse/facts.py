@@ -12,8 +12,8 @@ from tillhouse.warehouse.star import Warehouse
 _UNFILLED_MEASURES = ("quantitysold", "unitprice", "discount", "totalprofit")
 
 
-def look_up_keys(lines: DataFrame, dimensions: Warehouse) -> DataFrame:
-    """Swap each line's date and ids for the dimensions' keys.
+def look_up_keys(lines: DataFrame, dimensions: Warehouse, *kept: str) -> DataFrame:
+    """Swap each line's date and ids for the dimensions' keys; ``kept`` names further columns.
 
     Every line gives exactly one row: a miss has a null key, and an id that a dimension lists more
     than once gets the lowest of its keys.
@@ -35,14 +35,18 @@ def look_up_keys(lines: DataFrame, dimensions: Warehouse) -> DataFrame:
         "productkey",
         F.col("order_id").alias("orderid"),
         F.col("sales").alias("totalsales"),
+        *kept,
     )
 
 
-def build_facts(lines: DataFrame, dimensions: Warehouse, after: int = 0) -> DataFrame:
-    """One fact per line, repeats included, with the ``row_id`` of its line as a last column.
+def numbered_lines(lines: DataFrame, after: int = 0) -> DataFrame:
+    """What facts need of the lines, stored with a ``saleskey`` in file order from ``after + 1``."""
+    needed = lines.select("row_id", "order_date", "customer_id", "product_id", "order_id", "sales")
+    return number_rows(needed, "saleskey", ["row_id"], after)
 
-    ``saleskey`` counts the lines in file order, from ``after + 1``.
-    """
-    facts = number_rows(look_up_keys(lines, dimensions), "saleskey", ["row_id"], after)
+
+def build_facts(numbered: DataFrame, dimensions: Warehouse) -> DataFrame:
+    """One fact per numbered line, repeats included, with its ``row_id`` as a last column."""
+    facts = look_up_keys(numbered, dimensions, "saleskey")
     unfilled = {name: F.lit(None).cast(FACT_SALES[name].dataType) for name in _UNFILLED_MEASURES}
     return facts.withColumns(unfilled).select(*FACT_SALES.names, "row_id")

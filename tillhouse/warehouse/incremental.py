@@ -23,7 +23,7 @@ from tillhouse.warehouse.dimensions import (
     new_members,
     upserted_members,
 )
-from tillhouse.warehouse.facts import build_facts
+from tillhouse.warehouse.facts import build_facts, numbered_lines
 from tillhouse.warehouse.saved import SavedWarehouse
 
 _USED_KEYS = layout(**dict.fromkeys(KEYS.values(), BIGINT))
@@ -45,9 +45,10 @@ def add_lines(store: SavedWarehouse, lines: DataFrame, batch: str) -> None:
             partial(merge_members, store.tables[each.table], lines, each, batch, highest[each.key])
             for each in (CUSTOMERS, PRODUCTS)
         )
-        add_dates = partial(dates.append, new_dates(lines, dates.read(), used), batch)
-        run_together(store.spark, [add_dates, *merges])
-        facts.append(build_facts(lines, store.read(), highest["saleskey"]), batch)
+        numbering = partial(numbered_lines, lines, highest["saleskey"])
+        numbered, *_ = run_together(store.spark, [numbering, *merges])
+        dates.append(new_dates(numbered, dates.read(), used), batch)
+        facts.append(build_facts(numbered, store.read()), batch)
 
 
 def merge_members(

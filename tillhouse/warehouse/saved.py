@@ -11,7 +11,7 @@ from tillhouse.schemas import BIGINT, DIMENSIONS, FACT_SALES, KEYS, STAR_TABLES,
 from tillhouse.sources.scratch import materialise, scratch_scope
 from tillhouse.sources.tables import Table
 from tillhouse.warehouse.dimensions import CUSTOMERS, PRODUCTS, build_dates, build_members
-from tillhouse.warehouse.facts import build_facts
+from tillhouse.warehouse.facts import build_facts, numbered_lines
 from tillhouse.warehouse.star import Warehouse
 
 
@@ -78,23 +78,27 @@ class SavedWarehouse:
         facts.replace(content.facts)
 
     def reload(self, lines: DataFrame) -> None:
-        """Rebuild the warehouse from typed lines. No table is touched until all four are built."""
+        """Rebuild the warehouse from typed lines. No table is touched until all lines are read."""
         with scratch_scope(self.spark):
             self.replace(build_warehouse(lines))
 
 
 def build_warehouse(lines: DataFrame) -> Warehouse:
-    """Model typed sales lines as a star schema, computed into scratch tables."""
-    dates, customers, products = run_together(
+    """Model typed sales lines as a star schema that rests on scratch tables alone.
+
+    The dates and the key lookups work on a narrow stored copy, not on the extract again.
+    """
+    numbered, customers, products = run_together(
         lines.sparkSession,
         [
-            lambda: materialise(build_dates(lines)),
+            lambda: numbered_lines(lines),
             lambda: build_members(lines, CUSTOMERS),
             lambda: build_members(lines, PRODUCTS),
         ],
     )
+    dates = materialise(build_dates(numbered))
     dimensions = {"dimdate": dates, "dimcustomer": customers, "dimproduct": products}
-    return Warehouse.of(**dimensions, factsales=build_facts(lines, Warehouse.of(**dimensions)))
+    return Warehouse.of(**dimensions, factsales=build_facts(numbered, Warehouse.of(**dimensions)))
 
 
 def table_summary(warehouse: Warehouse) -> DataFrame:

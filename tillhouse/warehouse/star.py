@@ -3,10 +3,9 @@
 from collections.abc import Callable
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import run_together
 from tillhouse.functions.money import total
 from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import DIMENSIONS, KEYS
@@ -14,6 +13,15 @@ from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import materialise
 
 
+def _measures() -> list[Column]:
+    return [
+        total("totalsales").alias("revenue"),
+        total("totalprofit").alias("profit"),
+        F.count("*").alias("line_count"),
+        F.count("orderid").alias("order_lines"),
+    ]
+
+
 class Warehouse:
     """The four star tables, wherever they come from. Each is opened when it is first needed.
 
@@ -60,19 +68,20 @@ class Warehouse:
         """
         if key in self._stored_totals:
             return self._stored_totals[key]
-        return self.facts.groupBy(key).agg(
-            total("totalsales").alias("revenue"),
-            total("totalprofit").alias("profit"),
-            F.count("*").alias("line_count"),
-            F.count("orderid").alias("order_lines"),
-        )
+        return self.facts.groupBy(key).agg(*_measures())
 
     def with_stored_totals(self) -> "Warehouse":
-        """This warehouse with its key totals computed now, for a job that runs many reports."""
+        """This warehouse with all key totals computed now, in one scan, for a job of many reports."""
+        if self._stored_totals:
+            return self
         keys = [KEYS[name] for name in DIMENSIONS]
-        writes = [partial(materialise, self.key_totals(key)) for key in keys]
+        by_each = self.facts.unpivot(["totalsales", "totalprofit", "orderid"], keys, "by", "member")
+        totals = materialise(by_each.groupBy("by", "member").agg(*_measures()))
         summarised = Warehouse(self.table)
-        summarised._stored_totals = dict(zip(keys, run_together(self.facts.sparkSession, writes)))
+        summarised._stored_totals = {
+            key: totals.where(F.col("by") == key).drop("by").withColumnRenamed("member", key)
+            for key in keys
+        }
         return summarised
 
     def totals_by(self, *attributes: str) -> DataFrame:
