@@ -18,8 +18,10 @@ _PRIOR_SHARE = 1e-3
 # How often an abusive term turns up in clean texts, relative to an ordinary word.
 _LEAKAGE = 0.05
 MIN_STRENGTH = 0.05
+# Among millions of words, thousands lean to the toxic examples by chance, but none this far.
+_SURE_ODDS = 1000
 _TRUST_PER_EDIT = 0.7
-_MAX_CACHED_WORDS = 400_000
+_MAX_CACHED_WORDS = 200_000
 # The density of abuse, per hundred words, beyond which more of it says nothing new.
 _FULL_DENSITY = 3.0
 
@@ -84,6 +86,10 @@ class Lexicon:
         strength = chance * toxic / max(toxic + clean, 1)
         return strength if strength >= MIN_STRENGTH else 0.0
 
+    def is_sure(self, toxic: int, clean: int) -> bool:
+        """Whether the word is so surely abusive that its unseen misspellings should count too."""
+        return self.log_odds(toxic, clean) >= log(_SURE_ODDS) and self.strength(toxic, clean) >= 0.9
+
 
 def tokens_of(text: str) -> list[str]:
     """The text's words in lower case, and its quotation marks."""
@@ -97,7 +103,8 @@ class AbuseFinder:
         self._lexicon, self._context = lexicon, context
         learned = {word: lexicon.strength(*counts) for word, counts in lexicon.counts.items()}
         self._strengths = learned | dict.fromkeys(lexicon.given, 1.0)
-        self._trie = FuzzyLexicon(word for word, strength in self._strengths.items() if strength)
+        sure = (word for word, counts in lexicon.counts.items() if lexicon.is_sure(*counts))
+        self._trie = FuzzyLexicon({*sure, *lexicon.given})
         self._unrelated: set[str] = set()
 
     def near(self, word: str) -> list[tuple[str, int]]:
