@@ -100,7 +100,7 @@ def test_filled_series_are_never_shuffled(spark, sample_dir):
 
 
 def scans_by(spark, query, data_dir: str, table: str) -> int:
-    """The distinct scans of the table in the final plans of all of a query's actions."""
+    """How many scans of the table really ran, over all of a query's actions."""
     log = spark._jsparkSession.sharedState().statusStore()
     listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -111,15 +111,17 @@ def scans_by(spark, query, data_dir: str, table: str) -> int:
 
     earlier = executions()
     query(spark, data_dir).write.format("noop").mode("overwrite").save()
-    ran = {
-        metric.accumulatorId()
-        for execution in executions() - earlier
-        for node in listed(log.planGraph(execution).allNodes())
-        if node.name().startswith("Scan") and f"/{table}" in node.desc()
-        for metric in listed(node.metrics())
-        if metric.name() == "number of output rows"
-    }
-    return len(ran)
+    planned, measured = set(), set()
+    for execution in executions() - earlier:
+        measured |= set(listed(log.executionMetrics(execution).keySet()))
+        planned |= {
+            metric.accumulatorId()
+            for node in listed(log.planGraph(execution).allNodes())
+            if node.name().startswith("Scan") and f"/{table}" in node.desc()
+            for metric in listed(node.metrics())
+            if metric.name() == "number of output rows"
+        }
+    return len(planned & measured)
 
 
 @pytest.mark.parametrize(

@@ -111,12 +111,10 @@ REFRESHED_SEGMENTS = f"""
 
 EXTRACT_CHARTS = f"""
     WITH lines AS (
-        SELECT l.day, amount, c.region, p.category
-        FROM {VALID_LINES} l
-        JOIN (SELECT customer_id, region FROM {FIRST_CUSTOMER_LINES}) c
-            ON l.customer_id IS NOT DISTINCT FROM c.customer_id
-        JOIN (SELECT product_id, category FROM {FIRST_PRODUCT_LINES}) p
-            ON l.product_id IS NOT DISTINCT FROM p.product_id
+        SELECT day, amount, c.region, p.category
+        FROM {VALID_LINES}
+        JOIN {FIRST_CUSTOMER_LINES} c ON customer_id IS NOT DISTINCT FROM customerid
+        JOIN {FIRST_PRODUCT_LINES} p ON product_id IS NOT DISTINCT FROM productid
     ), months AS (
         SELECT date_trunc('month', day) AS month, coalesce(sum(amount), 0) AS revenue
         FROM lines GROUP BY ALL
