@@ -6,10 +6,11 @@ matching suffixes always share. Neighbouring suffixes mostly share it too, and t
 one *piece* of text.
 
 1. Anchors are counted without their text. A piece whose anchor is unique can match nothing.
-2. Pieces of a crowded anchor are cut again by longer anchors, at last as long as a match, so no
-   group outgrows a task whatever the corpus repeats.
-3. Equal pieces are merged. Each bucket of anchors sorts its suffixes by their bytes, and the
+2. Equal pieces are merged. Each bucket of anchors sorts its suffixes by their bytes, and the
    previous and next smaller positions in that order give every suffix's longest earlier match.
+3. An anchor too crowded for one sort is salted over several. The suffixes that found no earlier
+   match there go through the same steps with longer anchors, at last as long as a match. So no
+   group outgrows a task, whatever the corpus repeats.
 """
 
 from collections.abc import Iterator
@@ -77,54 +78,25 @@ def _cut(content: Column, stretch: Column) -> Column:
 
 @stored_step
 def _repeated_spans(docs: DataFrame, length: int, keep_first: bool, per_sort: int) -> DataFrame:
-    pieces = _uncrowded_pieces(docs, length, per_sort)
-    place = F.struct("key", "start")
-    # Each suffix of a piece that has copies matches its twins, with no need to sort them.
-    copied = materialise(
-        pieces.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where(F.col("first") != F.col("last"))
-        .drop("last")
-    )
-    copies = lookup(pieces.drop("content"), {"digest": copied}, "inner")
-    if keep_first:
-        copies = copies.where(place != F.col("first"))
-    return (
-        _matched_suffixes(pieces, length, keep_first, per_sort)
-        .union(copies.select("key", "start", "end"))
-        .groupBy("key")
-        .agg(merged_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("removed"))
-    )
-
-
-def _suffix_count(length: int) -> Column:
-    return F.col("end") - F.col("start") - (length - 1)
-
-
-def _uncrowded_pieces(docs: DataFrame, length: int, per_sort: int) -> DataFrame:
-    """Pieces with every matching suffix, under anchors whose distinct pieces fit one sort."""
     texts = docs.select(
         document_key().alias("key"),
         F.lit(0).alias("start"),
         text_or_empty().cast("binary").alias("content"),
     ).where(F.length("content") >= length)
-    settled = []
+    repeats = []
     # How far an anchor may lie from the start of its suffix. At 0, only equal suffixes share one.
     for slack in (length * 2 // 3, length // 8, length // 64, 0):
         pieces = _shared_pieces(texts, length, length - slack)
-        crowded = materialise(
-            pieces.select("anchor", "digest", _suffix_count(length).alias("suffixes"))
-            .distinct()
-            .groupBy("anchor")
-            .agg(F.sum("suffixes").alias("crowd"))
-            .where(F.col("crowd") > per_sort)
-        )
-        if slack == 0 or crowded.isEmpty():
+        stretches = _judged(pieces, length, keep_first, per_sort)
+        repeats.append(stretches.where(F.isnull("content")))
+        texts = stretches.where(F.isnotnull("content")).drop("end")
+        if texts.isEmpty():
             break
-        marked = lookup(pieces, {"anchor": crowded})
-        settled.append(marked.where(F.isnull("crowd")).drop("crowd"))
-        texts = marked.where(F.isnotnull("crowd")).select("key", "start", "content")
-    return reduce(DataFrame.unionByName, settled, pieces)
+    return (
+        reduce(DataFrame.union, repeats)
+        .groupBy("key")
+        .agg(merged_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("removed"))
+    )
 
 
 @stored_step
@@ -141,9 +113,7 @@ def _shared_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFra
                 yield pa.record_batch([*origins.take(rows).columns, *columns], names)
 
     columns = "first bigint, suffixes bigint, anchor bigint, places bigint"
-    runs = materialise(
-        texts.mapInArrow(find_runs, f"{texts.select('key', 'start').schema.toDDL()}, {columns}")
-    )
+    runs = materialise(texts.mapInArrow(find_runs, f"{_ddl(texts, 'key', 'start')}, {columns}"))
     shared = materialise(
         runs.groupBy("anchor").agg(F.sum("places").alias("n")).where(F.col("n") > 1).drop("n")
     )
@@ -171,40 +141,79 @@ def _shared_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFra
     )
 
 
-def _matched_suffixes(pieces: DataFrame, length: int, keep_first: bool, per_sort: int) -> DataFrame:
-    """The spans of the matches among distinct pieces, placed at each piece's first occurrence."""
+@stored_step
+def _judged(pieces: DataFrame, length: int, keep_first: bool, per_sort: int) -> DataFrame:
+    """Stretches of the pieces: repeats, and with their ``content`` those still to be decided."""
+    place = F.struct("key", "start")
+    distinct = materialise(
+        pieces.groupBy("anchor", "digest", (F.col("end") - F.col("start")).alias("size")).agg(
+            F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("is_copied")
+        )
+    )
+    # Each suffix of a piece that has copies matches its twins, with no need to sort them.
+    copied = distinct.where("is_copied").select("digest", "first")
+    copies = lookup(pieces.drop("content"), {"digest": copied}, "inner")
+    if keep_first:
+        copies = copies.where(place != F.col("first"))
 
-    def sort_bucket(bucket: pa.Table) -> pa.Table:
-        places = bucket.select(["key", "start"]).flatten()
-        corpus_order = [(name, "ascending") for name in places.column_names]
-        bucket = bucket.take(pc.sort_indices(places, corpus_order))
-        data, bounds = bytes_of(bucket["content"].combine_chunks())
-        counts = np.diff(bounds) - (length - 1)
-        rows, offsets = np.repeat(np.arange(len(counts)), counts), counted_up(counts)
+    suffixes = F.sum(F.col("size") - (length - 1))
+    crowded = distinct.groupBy("anchor").agg(F.ceil(suffixes / per_sort).alias("salts"))
+    buckets = 2 * (distinct.agg(suffixes).first()[0] or 0) // per_sort + 1
+    salt = F.pmod(F.xxhash64("content"), F.col("salts"))
 
-        # The suffixes are listed in corpus order, so their numbers serve as positions.
-        positions, common = suffix_array(data, bounds[rows] + offsets, length)
-        factors = longest_previous_factors(positions, common, length)
-        if not keep_first:
-            factors = np.maximum(factors, longest_previous_factors(-positions, common, length))
-        matched = np.sort(positions[factors >= length])
+    def sort(bucket: pa.Table) -> pa.Table:
+        return _sorted_bucket(bucket, length, keep_first)
 
-        is_open = (np.diff(matched, prepend=-2) > 1) | (offsets[matched] == 0)
-        opening, closing = matched[is_open], matched[np.roll(is_open, -1)]
-        origins = bucket["start"].to_numpy()[rows[opening]]
+    return (
+        lookup(pieces, {"anchor": materialise(crowded.where("salts > 1"))})
+        .groupBy("anchor", "salts", "content")
+        .agg(F.min(place).alias("first"))
+        .withColumn("bucket", F.pmod(F.xxhash64("anchor", salt), buckets))
+        .select("bucket", "first.*", "content", F.isnotnull("salts").alias("is_salted"))
+        .groupBy("bucket")
+        .applyInArrow(sort, f"{_ddl(pieces, 'key', 'start', 'end')}, content binary")
+        .unionByName(copies.select("key", "start", "end"), allowMissingColumns=True)
+    )
+
+
+def _sorted_bucket(pieces: pa.Table, length: int, keep_first: bool) -> pa.Table:
+    places = pieces.select(["key", "start"]).flatten()
+    corpus_order = [(name, "ascending") for name in places.column_names]
+    pieces = pieces.take(pc.sort_indices(places, corpus_order))
+    data, bounds = bytes_of(pieces["content"].combine_chunks())
+    counts = np.diff(bounds) - (length - 1)
+    rows, offsets = np.repeat(np.arange(len(counts)), counts), counted_up(counts)
+    starts = bounds[rows] + offsets
+
+    # The suffixes are listed in corpus order, so their numbers serve as positions.
+    positions, common = suffix_array(data, starts, length)
+    has_earlier, has_later = np.zeros((2, len(positions)), bool)
+    has_earlier[positions] = longest_previous_factors(positions, common, length) >= length
+    if not keep_first:
+        has_later[positions] = longest_previous_factors(-positions, common, length) >= length
+
+    def stretches(is_chosen: np.ndarray, with_content: bool) -> pa.Table:
+        chosen = np.flatnonzero(is_chosen)
+        is_open = (np.diff(chosen, prepend=-2) > 1) | (offsets[chosen] == 0)
+        opening, closing = chosen[is_open], chosen[np.roll(is_open, -1)]
+        origins = pieces["start"].to_numpy()[rows[opening]]
+        contents = (
+            data[first : last + length].tobytes() if with_content else None
+            for first, last in zip(starts[opening], starts[closing])
+        )
         return pa.table(
             {
-                "key": bucket["key"].take(rows[opening]),
+                "key": pieces["key"].take(rows[opening]),
                 "start": (origins + offsets[opening]).astype(np.int32),
                 "end": (origins + offsets[closing] + length).astype(np.int32),
+                "content": pa.array(contents, pa.binary()),
             }
         )
 
-    buckets = 2 * (pieces.agg(F.sum(_suffix_count(length))).first()[0] or 0) // per_sort + 1
-    return (
-        pieces.groupBy("anchor", "content")
-        .agg(F.min(F.struct("key", "start")).alias("first"))
-        .select(F.pmod(F.xxhash64("anchor"), buckets).alias("bucket"), "first.*", "content")
-        .groupBy("bucket")
-        .applyInArrow(sort_bucket, pieces.select("key", "start", "end").schema)
-    )
+    repeats = stretches(has_earlier | has_later, with_content=False)
+    undecided = stretches(pieces["is_salted"].to_numpy()[rows] & ~has_earlier, with_content=True)
+    return pa.concat_tables([repeats, undecided])
+
+
+def _ddl(rows: DataFrame, *columns: str) -> str:
+    return rows.select(*columns).schema.toDDL()
