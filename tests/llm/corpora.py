@@ -27,7 +27,8 @@ def table(spark, name: str, rows: list[tuple]) -> DataFrame:
 
 def documents(spark, rows: list[tuple]) -> DataFrame:
     """Documents from pairs of an id and a text, with a language and a source if those follow."""
-    return table(spark, "documents", [(*row, "en", "web")[:4] + (len(row[1] or ""),) for row in rows])
+    whole = [(*row, "en", "web")[:4] + (len(row[1] or ""),) for row in rows]
+    return table(spark, "documents", whole)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from tillhouse.llm.chat import ChatCodec, ChatFormat, audit_chats, format_chats
 
 CONTROLS = [*ChatFormat().markers, *ChatFormat().other_controls]
 HOSTILE = st.lists(st.sampled_from([*CONTROLS, *"\\<#/ \né😀", "turn>", "ok"])).map("".join)
-TURNS = st.lists(st.tuples(st.sampled_from(["user", "assistant", "", "</turn>"]), HOSTILE), min_size=1)
+ROLES = st.sampled_from(["user", "assistant", "", "</turn>"])
+TURNS = st.lists(st.tuples(ROLES, HOSTILE), min_size=1)
 
 
 @pytest.fixture(scope="module")
@@ -36,10 +37,10 @@ def test_the_closing_marker_can_be_learned():
 
 def test_long_and_odd_conversations_read_back_in_order(spark):
     long = [(("user", "assistant")[turn % 2], prose(turn, 5)) for turn in range(300)]
-    odd = [("", "z"), ("assistant", "a"), ("assistant", "a"), ("user", ""), ("assistant", "x" * 10**5)]
+    odd = [("", "z"), *[("assistant", "a")] * 2, ("user", ""), ("assistant", "x" * 10**5)]
     rows = [
         *((1, turn - 20, *said) for turn, said in enumerate(long)),
-        *((2, turn, role or None, text or None) for turn, (role, text) in zip([0, 0, 0, 1, None], odd)),
+        *((2, at, role or None, text or None) for at, (role, text) in zip([0, 0, 0, 1, None], odd)),
         *[(None, 4, "assistant", "same")] * 150,
     ]
     sequences = format_chats(with_clashing_columns(table(spark, "conversations", rows[::-1])))

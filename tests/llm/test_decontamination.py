@@ -32,7 +32,8 @@ def test_recall_and_distances_against_brute_force(edit_share):
     for item in items * 4:
         copy = list(item)
         for _ in range(int(len(item) * edit_share)):
-            at, (dropped, added) = chance.randrange(len(copy)), chance.choice([(1, 0), (1, 1), (0, 1)])
+            at = chance.randrange(len(copy))
+            dropped, added = chance.choice([(1, 0), (1, 1), (0, 1)])
             copy[at : at + dropped] = chance.choices(vocabulary, k=added)
         before, after = (chance.choices(vocabulary, k=chance.randint(0, 15)) for _ in range(2))
         texts.append(before + copy + after)
@@ -80,5 +81,6 @@ def test_query_flags_the_documents_that_hold_an_item(spark, sample_dir):
     items = [row.text for row in spark.read.parquet(f"{sample_dir}/benchmark.parquet").collect()]
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
     verbatim = {row.doc_id for row in docs if any(item in row.text for item in items)}
-    flagged = {row.doc_id for row in benchmark_leaks(spark, sample_dir).collect() if row.contaminated}
+    result = benchmark_leaks(spark, sample_dir).collect()
+    flagged = {row.doc_id for row in result if row.contaminated}
     assert verbatim and verbatim <= flagged and len(flagged) <= 1.1 * len(verbatim)

@@ -35,7 +35,8 @@ def test_peeling_recovers_the_difference_of_any_size(spark):
 def test_stored_fingerprints_give_the_digests_of_changed_paragraphs(spark):
     shared = paragraphs(range(500))
     texts = [f"gone\n{shared}", f"{shared}\nnew", paragraphs(range(500, 900))]
-    stored = [row.fingerprint for row in fingerprint_documents(documents(spark, list(enumerate(texts)))).collect()]
+    docs = documents(spark, list(enumerate(texts)))
+    stored = [row.fingerprint for row in fingerprint_documents(docs).collect()]
     others = spark.createDataFrame([(one,) for one in stored[1:]], "other string")
     near, far = others.select(
         compare_fingerprints(F.lit(stored[0]), F.col("other")).alias("change"),

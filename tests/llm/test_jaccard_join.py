@@ -53,7 +53,8 @@ def test_against_brute_force(spark, width, similarity, tile_sets):
     texts = [" ".join(words) for words in [*families, *(at_threshold[n:] for n in (0, 3, 4))]]
     texts += [None, "", " ", "", "Few words", "few\tWORDS", "few words É", "few words é", texts[5]]
     chance.shuffle(texts)
-    result = near_duplicate_groups(documents(spark, list(enumerate(texts))), width, similarity, tile_sets)
+    docs = documents(spark, list(enumerate(texts)))
+    result = near_duplicate_groups(docs, width, similarity, tile_sets)
     assert sorted(map(tuple, result.collect())) == brute_force(texts, width, similarity)
 
 

@@ -8,7 +8,13 @@ from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tillhouse.llm.mixing import Recipe, mix_sources, plan_mixture
 
 # Language and number of ten-word documents of each source.
-SOURCES = {"blog": ("en", 5), "forum": ("en", 400), "foro": ("es", 400), "novel": ("en", 10), "wire": ("en", 400)}
+SOURCES = {
+    "blog": ("en", 5),
+    "forum": ("en", 400),
+    "foro": ("es", 400),
+    "novel": ("en", 10),
+    "wire": ("en", 400),
+}
 RECIPE = Recipe(
     domains={"novel": "books", "wire": "news"},
     domain_weights={"web": 2, "books": 1, "news": 1},

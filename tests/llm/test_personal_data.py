@@ -10,7 +10,8 @@ from tillhouse.llm.identifiers import checked_spans
 from tillhouse.llm.personal_data import find_personal_data
 from tillhouse.llm.queries import personal_data_spans
 
-FRAGMENTS = [*"a@._-+ ()0é", "12", "255", "256", "1.2", "@b.c", "4111 1111 1111 1111", "+44 20 7946"]
+NUMBERS = ["12", "255", "256", "1.2", "4111 1111 1111 1111", "+44 20 7946"]
+FRAGMENTS = [*"a@._-+ ()0é", "@b.c", *NUMBERS]
 
 
 def plain_spans(text: str) -> list[tuple]:

@@ -16,7 +16,11 @@ PARTS = "abstract factory request handler service manager default builder contex
 
 
 def plain_spans(text: str) -> list[tuple]:
-    forms = [("assign", ASSIGNED, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    forms = [
+        ("assign", ASSIGNED, 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, shortest in forms
@@ -28,7 +32,8 @@ def plain_spans(text: str) -> list[tuple]:
 
 def test_known_forms_against_brute_force(spark):
     chance = random.Random(1)
-    fragments = ["Token", "API_KEY=", "secret: ", *"=\"' \n😀ſ", "AKIA", "EXAMPLE7", "0123abcd", "x" * 6]
+    fragments = ["Token", "API_KEY=", "secret: ", *"=\"' \n😀ſ"]
+    fragments += ["AKIA", "EXAMPLE7", "0123abcd", "x" * 6]
     texts = ["".join(chance.choices(fragments, k=40)) for _ in range(300)]
     rows = [*enumerate(texts), (400, "é 0123456789abcdef" * 5000), *odd_rows()]
     docs = with_clashing_columns(documents(spark, rows))

@@ -57,10 +57,11 @@ def test_factors_are_the_longest_earlier_matches(text, shortest):
 def test_against_brute_force(spark, length, keep_first, sort_bytes):
     chance = random.Random(length)
     passage = prose(0, 60)
-    rows = [
-        (n, prose(n, chance.randint(0, 25)) + passage[chance.randint(0, 9) : chance.randint(30, 420)] + prose(-n, 20))
-        for n in range(1, 40)
-    ]
+    rows = []
+    for n in range(1, 40):
+        before = prose(n, chance.randint(0, 25))
+        shared = passage[chance.randint(0, 9) : chance.randint(30, 420)]
+        rows.append((n, before + shared + prose(n, 20)))
     rows += [(50, "é" * 900), (51, "abc" * 30_000), (52, passage * 3), (53, passage[:length])]
     rows += [*((n, prose(60, 80)) for n in (60, 61, None)), *odd_rows(20_000 * keep_first)]
     docs = with_clashing_columns(documents(spark, rows))

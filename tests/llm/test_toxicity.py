@@ -31,7 +31,8 @@ def test_automaton_finds_the_terms_within_their_distance(terms, words):
     lexicon = FuzzyLexicon(terms)
     for word in [*words, *(term[1:] + "a" for term in terms)]:
         distances = ((term, edit_distance(word, term)) for term in sorted(terms))
-        assert lexicon.near(word) == [(term, n) for term, n in distances if n <= allowed_edits(term)]
+        expected = [(term, edits) for term, edits in distances if edits <= allowed_edits(term)]
+        assert lexicon.near(word) == expected
 
 
 def test_spellings_and_contexts():
@@ -51,11 +52,11 @@ def test_spellings_and_contexts():
 def test_learned_model_rejects_misspelled_abuse_but_not_quotation(spark):
     chance = random.Random(1)
     labels = [(n, int(n % 8 == 0)) for n in range(400)]
-    rows = [(n, " ".join([prose(n, 80), *chance.sample(INSULTS, 2 * toxic)])) for n, toxic in labels]
+    rows = [(n, " ".join([prose(n, 80), *chance.sample(INSULTS, 2 * bad)])) for n, bad in labels]
     labels += [(None, 1), (3, None), (5000, 1), labels[0]]
     model = fit_toxicity(documents(spark, rows), table(spark, "labels", labels))
     texts = ["you numskull, you nitwitt", 'he wrote "you numbskull, you nitwit"', "good morning"]
-    unseen = documents(spark, [(n, f"{prose(-n - 1000, 60)} {text}") for n, text in enumerate(texts)])
+    unseen = documents(spark, [(n, f"{prose(999, 60)} {text}") for n, text in enumerate(texts)])
     assert [row.doc_id for row in without_toxic(unseen, model).collect()] == [1, 2]
 
 

@@ -30,7 +30,8 @@ def test_shingle_sets_overlap_like_the_shingles(texts, width):
 
     hashed = [set(own) for own in shingle_sets(pa.array(texts, pa.string()), width)]
     plain = list(map(shingles, texts))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    expected = [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == expected
 
 
 def test_slices_hold_every_text_whole():

@@ -57,7 +57,7 @@ def word_count() -> Column:
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
-    """A row for each use of a document: ``document``, ``domain``, ``epoch``, ``draw``, ``n_tokens``.
+    """A row per use of a document: ``document``, ``domain``, ``epoch``, ``draw``, ``n_tokens``.
 
     The documents also need ``lang`` and ``source``, where null is a value of its own. Epochs count
     from 0, and ``draw`` orders a leaf's documents within one. A leaf gives the shortest prefix of

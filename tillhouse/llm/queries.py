@@ -20,7 +20,7 @@ from tillhouse.llm.secret_scan import KNOWN_FORMS, RANDOM, find_secrets
 from tillhouse.llm.substring_dedup import remove_repeated_substrings
 from tillhouse.llm.toxicity import REJECTED_FROM, fit_toxicity, score_toxicity
 
-# Half web, a third books and a sixth news; in each, English weighs as much as three other languages.
+# Half web, a third books and a sixth news; in each, English weighs like three other languages.
 TRAINING_MIX = Recipe(
     domains={f"src{number}": "books" if number < 17 else "news" for number in range(12, 20)},
     domain_weights={"web": 3.0, "books": 2.0, "news": 1.0},

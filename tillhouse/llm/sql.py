@@ -5,7 +5,8 @@ WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')
 ), windows AS (
-    SELECT *, line || chr(10) || lead(line, 1) OVER own || chr(10) || lead(line, 2) OVER own AS three
+    SELECT *,
+        line || chr(10) || lead(line, 1) OVER own || chr(10) || lead(line, 2) OVER own AS three
     FROM lines WINDOW own AS (PARTITION BY doc_id ORDER BY place)
 ), judged AS (
     SELECT *, coalesce(regexp_matches(three, '[^\x20\x09-\x0D]'), false)
