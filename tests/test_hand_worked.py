@@ -83,7 +83,8 @@ def test_an_order_across_categories_and_years_counts_once_in_each_subtotal(spark
 def test_order_values(spark, shop):
     lines = [("A", 10), ("A", -4), ("B", None), ("C", 2), ("D", 100), (None, 999)]
     folder = shop(*(sale(MONDAY, amount, order=order) for order, amount in lines))
-    assert rows_of(reports.order_value_summary(spark, folder)) == [(MONDAY, "Trade", 4, 5, 27, 4, 100)]
+    summary = reports.order_value_summary(spark, folder)
+    assert rows_of(summary) == [(MONDAY, "Trade", 4, 5, 27, 4, 100)]
 
 
 def test_pairs_count_the_largest_orders_too(spark, shop):

@@ -1,7 +1,7 @@
 """Streams that keep one current row per customer id.
 
 Their tables are cut into ``buckets`` by a hash of the id, and a batch touches only the buckets of
-its customers. Choose about one bucket per million customers; the number is fixed by the first batch.
+its customers. Choose about one bucket per million customers; the first batch fixes the number.
 """
 
 from datetime import date

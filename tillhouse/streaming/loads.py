@@ -41,7 +41,7 @@ class DeduplicatedLines(StreamingJob):
     """Keep each valid row of a feed that re-sends rows once, by ``row_id``.
 
     A copy can come any time later, so no id may ever be forgotten. The loaded ids are kept in a
-    table that is cut into ranges of ``ids_per_range``, and a batch reads only the ranges of its own.
+    table that is cut into ranges of ``ids_per_range``, and a batch reads only its own ranges.
     """
 
     def __init__(self, spark: SparkSession, folder: str, ids_per_range: int = 1 << 22):

@@ -71,7 +71,7 @@ class Warehouse:
         return self.facts.groupBy(key).agg(*_measures())
 
     def with_stored_totals(self) -> "Warehouse":
-        """This warehouse with all key totals computed now, in one scan, for a job of many reports."""
+        """This warehouse with all key totals computed in one scan, for a job of many reports."""
         if self._stored_totals:
             return self
         keys = [KEYS[name] for name in DIMENSIONS]
