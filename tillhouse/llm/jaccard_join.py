@@ -101,9 +101,8 @@ def _grouped(docs: DataFrame, words: int, similarity: float, tile_sets: int) ->
 
 @stored_step
 def _grouped_texts(docs: DataFrame, words: int, threshold: Fraction, tile_sets: int) -> DataFrame:
-    nodes = _distinct_texts(docs)
-    screened = _screened(nodes, words, threshold)
-    sets = _hopeful_sets(nodes, screened, words)
+    nodes = _screened_nodes(docs, words, threshold)
+    sets = _hopeful_sets(docs, nodes, words)
     found = _searched(sets, _blocks(sets, threshold), threshold, tile_sets)
 
     components = connected_components(found.select("node", "partner").toDF("a", "b"))
@@ -114,88 +113,82 @@ def _grouped_texts(docs: DataFrame, words: int, threshold: Fraction, tile_sets:
         .join(nodes.select("node", "key"), "node")
     )
     firsts = materialise(linked.groupBy("component").agg(F.min("key").alias("first")))
-    return (
-        nodes.join(screened, "node")
-        .join(lookup(linked.drop("key"), {"component": firsts}), "node", "left")
-        .select(
-            "digest",
-            "n_shingles",
-            F.coalesce("first", "key").alias("first"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-
-
-@stored_step
-def _distinct_texts(docs: DataFrame) -> DataFrame:
-    return (
-        docs.groupBy(text_or_empty().alias("text"))
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .select(
-            F.monotonically_increasing_id().alias("node"),
-            document_key().alias("key"),
-            _digest(),
-            "copies",
-            "text",
-        )
+    return nodes.join(lookup(linked.drop("key"), {"component": firsts}), "node", "left").select(
+        "digest",
+        "n_shingles",
+        F.coalesce("first", "key").alias("first"),
+        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
     )
 
 
-def _shingled(nodes: DataFrame, words: int, share: float = 1.0) -> DataFrame:
-    """Each node's number of shingles, and those that fall in the lowest share of all hashes."""
+def _shingled(texts: DataFrame, words: int, share: float = 1.0) -> DataFrame:
+    """Swap ``text`` for its number of shingles, and those in the lowest share of all hashes."""
     highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rest = batch.drop_columns("text")
-            for texts in slices(batch["text"]):
-                sets = list(shingle_sets(texts, words))
+            rest, done = batch.drop_columns("text"), 0
+            for some in slices(batch["text"]):
+                sets = list(shingle_sets(some, words))
                 lowest = pa.array([own[own <= highest] for own in sets], pa.list_(pa.int64()))
                 sizes = pa.array(map(len, sets), pa.int64())
-                rows, rest = rest[: len(texts)], rest[len(texts) :]
+                rows = rest.take(np.arange(done, done := done + len(some)))
                 yield rows.append_column("n_shingles", sizes).append_column("shingles", lowest)
 
-    return nodes.select("node", "copies", "text").mapInArrow(
-        shingle, "node bigint, copies bigint, n_shingles bigint, shingles array<bigint>"
-    )
-
-
-def _shingle_counts(sets: DataFrame) -> DataFrame:
-    return (
-        sets.select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
-    )
+    kept = texts.drop("text").schema.toDDL()
+    return texts.mapInArrow(shingle, f"{kept}, n_shingles bigint, shingles array<bigint>")
 
 
 @stored_step
-def _screened(nodes: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Each node's size, and whether it is ``hopeful``: not proven to be without a partner.
+def _screened_nodes(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """A ``node`` per distinct text, which is ``hopeful`` unless it is proven to have no partner.
 
-    One range of hashes is counted over all nodes. The unshared shingles in it are a lower bound on
+    One range of hashes is compared over all texts. The unshared shingles in it are a lower bound on
     all that are, so no link is lost, and most of the corpus is settled at a part of the shuffle.
     """
-    sets = materialise(_shingled(nodes, words, _SCREENED * float(1 - threshold)))
+    texts = docs.select(document_key().alias("key"), _digest(), text_or_empty().alias("text"))
+    sets = materialise(_shingled(texts, words, _SCREENED * float(1 - threshold)))
     unshared = (
-        _shingle_counts(sets)
-        .where(F.col("holders") == 1)
-        .groupBy(F.col("leader").alias("node"))
+        sets.select("key.version", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("version").alias("version"), F.max("version").alias("last"))
+        .where("version = last")
+        .groupBy("version")
         .agg(F.count("*").alias("unshared"))
     )
-    is_hopeful = F.coalesce("unshared", F.lit(0)) <= _spare_shingles(threshold)
-    return sets.join(unshared, "node", "left").select(
-        "node", "n_shingles", (is_hopeful & (F.col("n_shingles") > 0)).alias("hopeful")
+    # Different texts with one short hash have their counts mixed up, which proves nothing.
+    is_mixed_up = F.count("*").over(Window.partitionBy("version")) > 1
+    is_hopeful = (F.zeroifnull("unshared") <= _spare_shingles(threshold)) | is_mixed_up
+    return (
+        sets.groupBy("digest", "key.version", "n_shingles")
+        .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+        .join(unshared, "version", "left")
+        .withColumn("hopeful", is_hopeful & (F.col("n_shingles") > 0))
+        .withColumn("node", F.monotonically_increasing_id())
+        .drop("version", "unshared")
     )
 
 
 @stored_step
-def _hopeful_sets(nodes: DataFrame, screened: DataFrame, words: int) -> DataFrame:
-    return _shingled(nodes.join(screened.where("hopeful"), "node", "semi"), words)
+def _hopeful_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """The whole sets of the hopeful nodes. One shuffle both drops copies and finds the node."""
+    hopeful = (
+        docs.select(_digest(), text_or_empty().alias("text"))
+        .withColumn("copy", F.row_number().over(Window.partitionBy("digest").orderBy("digest")))
+        .where("copy = 1")
+        .join(nodes.where("hopeful"), "digest")
+    )
+    return _shingled(hopeful.select("node", "copies", "text"), words)
 
 
 @stored_step
 def _shared_shingles(sets: DataFrame) -> DataFrame:
-    return _shingle_counts(sets).where(F.col("holders") > 1)
+    return (
+        sets.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
+        .where(F.col("holders") > 1)
+    )
 
 
 @stored_step
