@@ -142,14 +142,17 @@ def _shared_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFra
 
 
 @stored_step
-def _judged(pieces: DataFrame, length: int, keep_first: bool, per_sort: int) -> DataFrame:
-    """Stretches of the pieces: repeats, and with their ``content`` those still to be decided."""
+def _distinct_pieces(pieces: DataFrame) -> DataFrame:
     place = F.struct("key", "start")
-    distinct = materialise(
-        pieces.groupBy("anchor", "digest", (F.col("end") - F.col("start")).alias("size")).agg(
-            F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("is_copied")
-        )
+    return pieces.groupBy("anchor", "digest", (F.col("end") - F.col("start")).alias("size")).agg(
+        F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("is_copied")
     )
+
+
+@stored_step
+def _judged(pieces: DataFrame, length: int, keep_first: bool, per_sort: int) -> DataFrame:
+    """Stretches of the pieces: repeats, and with their ``content`` those still to be decided."""
+    place, distinct = F.struct("key", "start"), _distinct_pieces(pieces)
     # Each suffix of a piece that has copies matches its twins, with no need to sort them.
     copied = distinct.where("is_copied").select("digest", "first")
     copies = lookup(pieces.drop("content"), {"digest": copied}, "inner")
