@@ -53,5 +53,16 @@ def test_long_and_odd_conversations_read_back_in_order(spark):
         assert audits[conv_id][1:5] == (len(turns), digests[0], len(learned), digests[1])
 
 
+def test_only_a_conversations_single_row_is_called_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 9], 3: [1, None], 4: [-1, 0], 5: [2] * 5, 6: [8, 12], None: [3]}
+    rows = [(conv_id, at, "assistant", str(at)) for conv_id, own in numbers.items() for at in own]
+    sequences = format_chats(table(spark, "conversations", rows), turns_per_row=4)
+    assert {row.conv_id for row in sequences.where("is_whole").collect()} == {1, None}
+    assert {row.conv_id: row.loss_sha256 for row in audit_chats(sequences).collect()} == {
+        conv_id: sha256("".join(map(str, own)).encode()).hexdigest()
+        for conv_id, own in numbers.items()
+    }
+
+
 def test_empty_table(spark):
     assert audit_chats(format_chats(table(spark, "conversations", []))).collect() == []

@@ -13,8 +13,9 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import batched, chain, groupby
-from operator import itemgetter
+from operator import add, itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -28,11 +29,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.corpus import text_or_empty
 
-_SEQUENCES = "conv_id long, part long, piece int, token_ids array<int>, loss_mask array<boolean>"
-_AUDIT = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint, n_tokens bigint, loss_tokens bigint"
-)
+_PLACE = "conv_id bigint, part bigint, piece int, is_whole boolean"
+_SEQUENCE = "token_ids array<int>, loss_mask array<boolean>"
+_COUNTED = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens")
+_READING = "said binary, learned binary, " + ", ".join(f"{name} bigint" for name in _COUNTED)
 _DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 _BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _COMMON_CONTROLS = ("<|endoftext|>", "### System:", "### User:", "### Assistant:")
@@ -92,6 +92,7 @@ class ChatCodec:
         )
         openers = (f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in controls)
         self._needs_backslash = re.compile("|".join([r"\\", *openers]))
+        self._encoded_role = lru_cache(maxsize=16)(self._encoded)
 
     def escaped(self, content: str) -> str:
         """The content with a backslash after each backslash and inside each control string."""
@@ -102,7 +103,7 @@ class ChatCodec:
         segments, is_learned = [], []
         for role, text in turns:
             learns = role in self.format.learned_roles
-            header = [self.open_id, *self._encoded(role), self.text_id]
+            header = [self.open_id, *self._encoded_role(role), self.text_id]
             segments += [header, self._encoded(text), [self.close_id]]
             is_learned += [False, learns, learns and self.format.learn_end]
         bounds = np.cumsum([0, *map(len, segments)])
@@ -133,9 +134,10 @@ def format_chats(
 ) -> DataFrame:
     """Assemble rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training sequences.
 
-    Returns ``conv_id``, ``part``, ``piece``, ``token_ids`` and ``loss_mask``. Most conversations
-    make one row. A long one continues over rows in the order of ``part`` (nulls last) and
-    ``piece``, which different tasks build, so its size is never a limit.
+    Returns ``conv_id``, ``part``, ``piece``, ``is_whole``, ``token_ids`` and ``loss_mask``. Most
+    conversations make one row, and ``is_whole`` promises that there is no other. A long one
+    continues over rows in the order of ``part`` (nulls last) and ``piece``, which different tasks
+    build, so its size is never a limit.
 
     A null role or text is empty, and a null ``conv_id`` names a conversation like any other. Rows
     without a turn number come last. Ties are ordered by role and text, and repeated rows all stay.
@@ -145,22 +147,33 @@ def format_chats(
 
     def sequences(rows: Iterator[dict]) -> Iterator[tuple]:
         codec = ChatCodec(chat_format, ranks.value)
-        for part, own in groupby(rows, itemgetter("conv_id", "part")):
-            for piece, some in enumerate(batched(own, turns_per_row)):
-                yield *part, piece, *codec.assembled(map(itemgetter("role", "text"), some))
-
+        for (conv_id, part), own in groupby(rows, itemgetter("conv_id", "part")):
+            first = next(own)
+            is_notice = first["role"] is None
+            said = map(itemgetter("role", "text"), own if is_notice else chain([first], own))
+            for piece, some in enumerate(batched(said, turns_per_row)):
+                is_whole = part == piece == 0 and not is_notice and len(some) < turns_per_row
+                yield conv_id, part, piece, is_whole, *codec.assembled(some)
+
+    parted = turns.select(
+        "conv_id",
+        F.floor(F.col("turn") / turns_per_row).alias("part"),
+        "turn",
+        text_or_empty("role").alias("role"),
+        text_or_empty().alias("text"),
+    )
+    # A row without a role sorts first in part 0, and tells it that there are other parts.
+    notices = (
+        parted.where(~F.col("part").eqNullSafe(0))
+        .select("conv_id", F.lit(0).alias("part"), F.lit(0).alias("turn"))
+        .distinct()
+    )
     ordered = (
-        turns.select(
-            "conv_id",
-            F.floor(F.col("turn") / turns_per_row).alias("part"),
-            "turn",
-            text_or_empty("role").alias("role"),
-            text_or_empty().alias("text"),
-        )
+        parted.unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
     )
-    return _streamed(ordered, sequences, _SEQUENCES)
+    return _streamed(ordered, sequences, f"{_PLACE}, {_SEQUENCE}")
 
 
 def audit_chats(sequences: DataFrame, chat_format: ChatFormat = ChatFormat()) -> DataFrame:
@@ -168,43 +181,76 @@ def audit_chats(sequences: DataFrame, chat_format: ChatFormat = ChatFormat()) ->
 
     Returns per ``conv_id``: ``n_turns``; ``turns_sha256`` over each turn's role and text, both
     followed by a line feed; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the
-    mask; ``formatted_chars``; ``n_tokens`` and ``loss_tokens``. A digest has to be fed in order, so
-    a conversation's rows stream through one task, one at a time.
+    mask; ``formatted_chars``; ``n_tokens`` and ``loss_tokens``.
+
+    Every row is decoded where it lies, and a whole conversation is digested there too. Only the
+    texts of the others are shuffled: a digest has to be fed in order, so each of those streams
+    through one task, a row at a time.
     """
     ranks = _shared_ranks(sequences.sparkSession, chat_format)
+    place = itemgetter("conv_id", "part", "piece", "is_whole")
 
-    def audits(rows: Iterator[dict]) -> Iterator[tuple]:
+    def readings(rows: Iterator[dict]) -> Iterator[tuple]:
         codec = ChatCodec(chat_format, ranks.value)
-        for conv_id, own in groupby(rows, itemgetter("conv_id")):
-            yield conv_id, *_audit(codec, own)
+        for row in rows:
+            yield *place(row), *_reading(codec, row)
 
-    ordered = sequences.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("part"), "piece"
+    ordered = (
+        _streamed(sequences, readings, f"{_PLACE}, {_READING}")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece")
+    )
+    return _streamed(ordered, _merged_readings, f"conv_id bigint, {_READING}").select(
+        "conv_id",
+        "n_turns",
+        F.lower(F.hex("said")).alias("turns_sha256"),
+        "loss_chars",
+        F.lower(F.hex("learned")).alias("loss_sha256"),
+        "formatted_chars",
+        "n_tokens",
+        "loss_tokens",
     )
-    return _streamed(ordered, audits, _AUDIT)
-
-
-def _audit(codec: ChatCodec, rows: Iterable[dict]) -> tuple:
-    said, learned = hashlib.sha256(), hashlib.sha256()
-    turns = loss_chars = chars = tokens = loss_tokens = 0
-    for row in rows:
-        ids, mask = np.array(row["token_ids"]), np.array(row["loss_mask"])
-        for role, text in codec.turns(ids):
-            said.update(f"{role}\n{text}\n".encode())
-            turns += 1
-        under_mask = codec.content(ids[mask])
-        learned.update(under_mask.encode())
-        loss_chars += len(under_mask)
-        chars += len(codec.encoding.decode(row["token_ids"]))
-        tokens += len(ids)
-        loss_tokens += int(mask.sum())
-    return turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars, tokens, loss_tokens
+
+
+def _reading(codec: ChatCodec, row: dict) -> tuple:
+    """What a row says and what is learned of it, as digests if it is whole, and its counts."""
+    ids, mask = row["token_ids"], row["loss_mask"]
+    turns, learned = codec.turns(ids), codec.content(ids[mask])
+    texts = ["".join(f"{role}\n{text}\n" for role, text in turns).encode(), learned.encode()]
+    if row["is_whole"]:
+        texts = [hashlib.sha256(text).digest() for text in texts]
+    formatted = codec.encoding.decode(ids.tolist())
+    return *texts, len(turns), len(learned), len(formatted), len(ids), np.count_nonzero(mask)
+
+
+def _merged_readings(rows: Iterator[dict]) -> Iterator[tuple]:
+    counts_of = itemgetter(*_COUNTED)
+    for (conv_id, is_whole), own in groupby(rows, itemgetter("conv_id", "is_whole")):
+        if is_whole:
+            yield from ((conv_id, row["said"], row["learned"], *counts_of(row)) for row in own)
+            continue
+        said, learned, totals = hashlib.sha256(), hashlib.sha256(), [0] * len(_COUNTED)
+        for row in own:
+            said.update(row["said"])
+            learned.update(row["learned"])
+            totals = list(map(add, totals, counts_of(row)))
+        yield conv_id, said.digest(), learned.digest(), *totals
 
 
 def _shared_ranks(spark: SparkSession, chat_format: ChatFormat) -> Broadcast:
     return spark.sparkContext.broadcast(chat_format.ranks())
 
 
+def _rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows, with lists as NumPy arrays, which spares a Python object for every token."""
+    columns = (
+        own.to_numpy(zero_copy_only=False) if pa.types.is_list(own.type) else own.to_pylist()
+        for own in batch.columns
+    )
+    names = batch.column_names
+    return (dict(zip(names, values)) for values in zip(*columns))
+
+
 def _streamed(rows: DataFrame, convert, columns: str) -> DataFrame:
     """Pass each partition's rows, in order, through a generator of tuples."""
     schema = StructType.fromDDL(columns)
@@ -215,7 +261,7 @@ def _streamed(rows: DataFrame, convert, columns: str) -> DataFrame:
             row
             for batch in batches
             for start in range(0, len(batch), _ROWS_PER_BATCH)
-            for row in batch.slice(start, _ROWS_PER_BATCH).to_pylist()
+            for row in _rows_of(batch.slice(start, _ROWS_PER_BATCH))
         )
         for made in batched(convert(given), _ROWS_PER_BATCH):
             yield pa.record_batch([list(column) for column in zip(*made)], schema=arrow_schema)
