@@ -23,9 +23,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
     All actions end before the first failure is raised. Results come in the order of the actions.
     """
-    inherit = inheritable_thread_target(spark)
+    # Spark keeps a query's id and settings in its thread's properties, so each needs its own copy.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]
 
 
