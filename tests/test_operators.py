@@ -61,8 +61,9 @@ def ntile(value: str, tiles: int, *by: str):
     return F.ntile(tiles).over(Window.partitionBy(*by).orderBy(*order))
 
 
+@pytest.mark.parametrize("key_bands", [8, 100_000])
 @pytest.mark.parametrize("tiles", [2, 4, 7])
-def test_tiles_equal_ntile_for_groups_of_every_size(spark, tiles):
+def test_tiles_equal_ntile_for_groups_of_every_size(spark, tiles, key_bands):
     draw = random.Random(tiles)
     rows = spark.createDataFrame(
         [
@@ -74,16 +75,19 @@ def test_tiles_equal_ntile_for_groups_of_every_size(spark, tiles):
     )
     rankings = {"up": "value", "down": "-value"}
     expected = rows.withColumns({name: ntile(sql, tiles, "size") for name, sql in rankings.items()})
-    assert rows_of(Tiling(rankings, "key", tiles, ["size"]).apply(rows)) == rows_of(expected)
+    tiling = Tiling(rankings, "key", tiles, ["size"], key_bands)
+    assert rows_of(tiling.apply(rows)) == rows_of(expected)
 
 
-def test_tiles_tell_apart_amounts_that_are_equal_as_floats(spark):
+@pytest.mark.parametrize("key_bands", [8, 100_000])
+def test_tiles_tell_apart_amounts_that_are_equal_as_floats(spark, key_bands):
     draw = random.Random(0)
     keys = [None, 2**63 - 1, -(2**63), *range(2000)]
     amounts = [(key, 10**20 + Decimal(draw.randrange(50)) / 100) for key in keys]
     rows = spark.createDataFrame(amounts, "key bigint, amount decimal(28, 2)")
     expected = rows.withColumn("tile", ntile("-amount", 4))
-    assert rows_of(Tiling({"tile": "-amount"}, "key", 4).apply(rows)) == rows_of(expected)
+    tiling = Tiling({"tile": "-amount"}, "key", 4, key_bands=key_bands)
+    assert rows_of(tiling.apply(rows)) == rows_of(expected)
 
 
 def test_a_large_tie_is_split_however_its_keys_are_spread(spark):

@@ -10,20 +10,22 @@ narrowed down in four counting passes, which several rankings share:
    far from an outlier.
 4. The rows of the few cells that remain are put in order.
 
-The work is a single SQL query, so it can also be the body of a view.
+Passes 2 and 3 are left out where no group has more rows than they would make cells. The work is a
+single SQL query, so it can also be the body of a view.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialise
 
 # Bands are logarithmic and a thousandth of their value wide. However the values are spread, there
 # are fewer than 150,000 bands.
 _BANDS_PER_LOG_UNIT = 1000
-_KEY_BANDS = 100_000
 _IN_KEY_RANGE = "coalesce(_key BETWEEN _lowest_key AND _highest_key, _key <=> _lowest_key)"
 _MAX_BROADCAST_GROUPS = 10_000
 _TOP_LEVEL = "struct(0L AS before, bigint(NULL) AS whole)"
@@ -39,28 +41,40 @@ class Tiling:
         rankings: for each new column, a numeric SQL expression. Negate it to rank descending.
         key: the numeric column that breaks ties, unique within a group.
         by: the columns whose groups are tiled separately; null is a group.
+        key_bands: into how many cells a pass cuts the keys of a tie. It never changes the result.
     """
 
     rankings: Mapping[str, str]
     key: str
     tiles: int
     by: Sequence[str] = ()
+    key_bands: int = 100_000
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows with a tile column per ranking."""
         rows = materialise(rows)
-        groups = rows.select(*self.by).distinct().count() if self.by else 1
-        return rows.sparkSession.sql(self.sql("{rows}", groups), rows=rows)
+        sizes = rows.groupBy(*self.by).count()
+        groups, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
+        return rows.sparkSession.sql(self.sql("{rows}", groups, largest), rows=rows)
 
-    def sql(self, source: str, groups: int) -> str:
-        """The same as a query, which reads the table ``source`` five times.
+    def sql(self, source: str, groups: int, largest: float = inf) -> str:
+        """The same as a query, which reads the table ``source`` up to five times.
 
         Args:
             groups: the number of groups. Each pass leaves fewer than ``tiles`` rows per ranking
                 and group, and these are broadcast unless the groups are many.
+            largest: the most rows that a group has, if that is known.
         """
         hint = "/*+ BROADCAST(found) */" if groups <= _MAX_BROADCAST_GROUPS else ""
         values = ", ".join(self.rankings.values())
+        narrowed, key_passes = "in_bands", ""
+        for cells in ("cells", "fine_cells") if largest > self.key_bands else ():
+            key_passes += f"""
+                {cells} AS ({self._opening_parts_sql(narrowed, "_value", "_key_band")}),
+                in_{cells} AS ({self._inside_sql(cells, "_value", hint)} AND {_IN_KEY_RANGE}),
+            """
+            narrowed = f"in_{cells}"
+        # The last pass counts single rows, so it is shuffled just once, the way its window needs.
         return f"""
             WITH entries AS (
                 SELECT {self._group}_ranking, _value, {self.key} AS _key,
@@ -69,11 +83,9 @@ class Tiling:
             ),
             bands AS ({self._opening_parts_sql("entries", "_band")}),
             in_bands AS ({self._inside_sql("bands", "_band", hint)}),
-            cells AS ({self._opening_parts_sql("in_bands", "_value", "_key_band")}),
-            in_cells AS ({self._inside_sql("cells", "_value", hint)} AND {_IN_KEY_RANGE}),
-            fine_cells AS ({self._opening_parts_sql("in_cells", "_value", "_key_band")}),
-            in_fine_cells AS ({self._inside_sql("fine_cells", "_value", hint)} AND {_IN_KEY_RANGE}),
-            opening_rows AS ({self._opening_parts_sql("in_fine_cells", "_value", "_key")}),
+            {key_passes}
+            remaining AS (SELECT * FROM {narrowed} DISTRIBUTE BY {self._group}_ranking, _outer),
+            opening_rows AS ({self._opening_parts_sql("remaining", "_value", "_key")}),
             openers AS ({self._openers_sql("opening_rows")})
             SELECT * EXCEPT (_openers), {self._tile_columns_sql()}
             FROM ({self._beside_openers_sql(source, hint)})
@@ -88,7 +100,7 @@ class Tiling:
         key_range = "greatest(double(_highest_key) - _lowest_key, 1)"
         return f"""
             SELECT {hint} own.* EXCEPT (_outer), found._outer,
-                bigint((double(_key) - _lowest_key) / {key_range} * {_KEY_BANDS}) AS _key_band
+                bigint((double(_key) - _lowest_key) / {key_range} * {self.key_bands}) AS _key_band
             FROM {self._join_sql("entries", parts, ["_ranking", same])}
         """
 
