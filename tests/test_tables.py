@@ -49,6 +49,15 @@ def test_unfinished_batch_is_not_read_and_is_written_again(table, rows):
     assert rows_of(table.read()) == [(MAY, "a", 1)]
 
 
+def test_a_table_with_a_base_is_known_to_exist_without_listing_its_batches(table, rows):
+    assert not table.exists()
+    table.append(rows((MAY, "a", 1)), "one")
+    assert table.exists()
+    table.truncate()
+    table.batches = Mock()
+    assert table.exists() and not table.batches.called
+
+
 def test_replace_drops_all_batches_whatever_the_overwrite_mode(spark, table, rows):
     table.append(rows((MAY, "a", 1)), "one")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -42,6 +42,10 @@ class Table:
         """Whether a batch of this name is complete."""
         return files.exists(self.spark, f"{self.folder_of(batch)}/{_MARKER}")
 
+    def exists(self) -> bool:
+        """Whether any batch is complete. The base batch settles that without listing the others."""
+        return self.holds(BASE_BATCH) or bool(self.batches())
+
     def read(self) -> DataFrame:
         """The rows of the batches that are complete now."""
         return self.read_batches(self.batches()).drop("batch")

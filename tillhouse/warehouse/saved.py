@@ -36,7 +36,7 @@ class SavedWarehouse:
     def existing(cls, spark: SparkSession, root: str) -> "SavedWarehouse":
         """A warehouse that must be there already, so that a wrong path is not read as empty."""
         store = cls(spark, root)
-        if missing := [name for name, table in store.tables.items() if not table.batches()]:
+        if missing := [name for name, table in store.tables.items() if not table.exists()]:
             raise FileNotFoundError(f"{root} holds no complete {', '.join(missing)}")
         return store
 
@@ -46,7 +46,7 @@ class SavedWarehouse:
 
     def create(self) -> None:
         """Create those tables that do not exist yet, empty."""
-        missing = (table for table in self.tables.values() if not table.batches())
+        missing = (table for table in self.tables.values() if not table.exists())
         run_together(self.spark, (table.truncate for table in missing))
 
     def reset(self) -> None:
@@ -69,7 +69,7 @@ class SavedWarehouse:
         may therefore find no facts, but never facts with the dimensions of another load.
         """
         facts = self.tables["factsales"]
-        if facts.batches():
+        if facts.exists():
             facts.truncate()
         run_together(
             self.spark,
