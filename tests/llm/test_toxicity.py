@@ -49,6 +49,26 @@ def test_spellings_and_contexts():
         assert [hit[2:5] for hit in finder.hits(tokens_of(text))] == expected
 
 
+def test_every_spelling_within_the_allowed_edits_is_found():
+    chance = random.Random(2)
+    terms = {"".join(chance.choices("abcdé", k=length)) for length in [*range(2, 15)] * 3}
+    lexicon = FuzzyLexicon(terms)
+    for word in sorted(terms) * 10:
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randint(0, len(word))
+            word = word[:at] + chance.choice(["", "a", "x"]) + word[at + chance.randint(0, 1) :]
+        distances = ((term, edit_distance(word, term)) for term in sorted(terms))
+        expected = [(term, edits) for term, edits in distances if edits <= allowed_edits(term)]
+        assert lexicon.near(word) == expected
+
+
+def test_misspellings_of_often_quoted_and_of_rare_terms_count_by_their_strength():
+    lexicon = Lexicon({"numbskull": (80, 20), "nitwit": (3, 0)}, 0.1)
+    hits = AbuseFinder(lexicon).hits(tokens_of("numskull numb5ku1l nitwitt n1tw1t"))
+    assert [hit.term for hit in hits] == ["numbskull", "numbskull", "nitwit", "nitwit"]
+    assert all(0 < hit.weight <= lexicon.strength(*lexicon.counts[hit.term]) < 0.9 for hit in hits)
+
+
 def test_learned_model_rejects_misspelled_abuse_but_not_quotation(spark):
     chance = random.Random(1)
     labels = [(n, int(n % 8 == 0)) for n in range(400)]

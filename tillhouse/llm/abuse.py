@@ -1,7 +1,7 @@
 """The abusive terms in one text, weighed by their spelling and by the words around them."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from math import exp, log, log1p
 from typing import NamedTuple
@@ -18,8 +18,6 @@ _PRIOR_SHARE = 1e-3
 # How often an abusive term turns up in clean texts, relative to an ordinary word.
 _LEAKAGE = 0.05
 MIN_STRENGTH = 0.05
-# Among millions of words, thousands lean to the toxic examples by chance, but none this far.
-_SURE_ODDS = 1000
 _TRUST_PER_EDIT = 0.7
 _MAX_CACHED_WORDS = 200_000
 # The density of abuse, per hundred words, beyond which more of it says nothing new.
@@ -86,10 +84,6 @@ class Lexicon:
         strength = chance * toxic / max(toxic + clean, 1)
         return strength if strength >= MIN_STRENGTH else 0.0
 
-    def is_sure(self, toxic: int, clean: int) -> bool:
-        """Whether the word is so surely abusive that its unseen misspellings should count too."""
-        return self.log_odds(toxic, clean) >= log(_SURE_ODDS) and self.strength(toxic, clean) >= 0.9
-
 
 def tokens_of(text: str) -> list[str]:
     """The text's words in lower case, and its quotation marks."""
@@ -103,25 +97,30 @@ class AbuseFinder:
         self._lexicon, self._context = lexicon, context
         learned = {word: lexicon.strength(*counts) for word, counts in lexicon.counts.items()}
         self._strengths = learned | dict.fromkeys(lexicon.given, 1.0)
-        sure = (word for word, counts in lexicon.counts.items() if lexicon.is_sure(*counts))
-        self._trie = FuzzyLexicon({*sure, *lexicon.given})
+        self._terms = FuzzyLexicon(word for word, strength in self._strengths.items() if strength)
+        self._related: dict[str, list[tuple[str, int]]] = {}
         self._unrelated: set[str] = set()
 
-    def near(self, word: str) -> list[tuple[str, int]]:
-        """The terms that a word may spell, also with digits and symbols for letters."""
-        if word.isalpha():
-            return self._trie.near(word)
-        return self._trie.near(word) or self._trie.near(word.translate(_LOOK_ALIKES))
+    def spellings(self, words: Collection[str]) -> dict[str, list[tuple[str, int]]]:
+        """The words that may spell terms, also with digits and symbols for letters, and those."""
+        plain = {word: word.translate(_LOOK_ALIKES) for word in words if not word.isalpha()}
+        found = self._terms.spellings([*words, *plain.values()])
+        disguised = {word: found[letters] for word, letters in plain.items() if letters in found}
+        return disguised | {word: found[word] for word in found.keys() & words}
 
     def hits(self, tokens: list[str], own_label: int | None = None) -> list[Hit]:
         """The hits in a text. For a training example, its own part in the counts is left out."""
-        if len(self._unrelated) > _MAX_CACHED_WORDS:
+        if len(self._unrelated) + len(self._related) > _MAX_CACHED_WORDS:
             self._unrelated.clear()
+            self._related.clear()
+        words = set(tokens) - self._unrelated
+        if new := words.difference(self._related):
+            self._related |= {word: [] for word in new if word in self._strengths}
+            self._related |= self.spellings(new)
+            self._unrelated |= new.difference(self._related)
         spelled = {}
-        for word in set(tokens) - self._unrelated:
-            if word not in self._strengths and not self.near(word):
-                self._unrelated.add(word)
-            elif reading := self._reading(word, own_label):
+        for word in words - self._unrelated:
+            if reading := self._reading(word, own_label):
                 spelled[word] = reading
         if not spelled:
             return []
@@ -147,7 +146,7 @@ class AbuseFinder:
             return None
         readings = (
             (self._strengths[term] * _TRUST_PER_EDIT**edits, term, edits)
-            for term, edits in self.near(word)
+            for term, edits in self._related[word]
             if term != word
         )
         return max(readings, default=None)

@@ -1,15 +1,23 @@
-"""Looking up misspelled words in a lexicon, by a Levenshtein automaton run along its trie.
+"""Looking up misspelled words in a lexicon, by a deletion index and a Levenshtein automaton.
 
-The product of the two has a state for each trie node and number of edits spent on the way to it.
-It is made deterministic lazily, so after a short warm-up a word costs one dictionary lookup per
-letter, however large the lexicon is, and most words are given up after a few letters.
+A word within some edits of a term leaves the same remnant as the term when at most that many
+letters are struck out of each. An index of the terms' remnants therefore names every term that a
+word may spell, and few others. Those terms' automata, run on bit vectors as in Myers, "A fast
+bit-vector algorithm for approximate string matching" (1999), then give the exact distances.
 """
 
 from collections.abc import Iterable
+from itertools import combinations
+
+import numpy as np
 
 # The shortest terms that may be misspelled by one edit and by two.
 _LENGTH_FOR_EDITS = (4, 9)
-_MAX_CACHED_STATES = 50_000
+# Remnants are taken of a word's beginning, padded to this length. Spellings still share one.
+_BEGINNING = _LENGTH_FOR_EDITS[-1]
+_STRUCK_OUT = [places for edits in (1, 2) for places in combinations(range(_BEGINNING), edits)]
+# A table over the leading bits of the terms' hashes turns most remnants away in one step.
+_TABLE_BITS = 22
 
 
 def allowed_edits(term: str) -> int:
@@ -18,64 +26,70 @@ def allowed_edits(term: str) -> int:
 
 
 class FuzzyLexicon:
-    """A trie of terms that finds those within their allowed edits of a word."""
+    """An index of terms that finds those within their allowed edits of a word."""
 
     def __init__(self, terms: Iterable[str]):
-        self._children: list[dict[str, int]] = [{}]
-        # The most edits that any term at or below a node allows.
-        self._budgets = [len(_LENGTH_FOR_EDITS)]
-        self._terms: dict[int, str] = {}
-        for term in terms:
-            node = 0
-            for letter in term:
-                node = self._children[node].setdefault(letter, len(self._children))
-                if node == len(self._children):
-                    self._children.append({})
-                    self._budgets.append(0)
-                self._budgets[node] = max(self._budgets[node], allowed_edits(term))
-            self._terms[node] = term
-        self._forget_states()
+        automata = [_Automaton(term) for term in set(terms)]
+        self._weights = _remnant_weights()
+        self._index: dict[int, list[_Automaton]] = {}
+        for one, hashes in zip(automata, self._remnants([one.term for one in automata])):
+            own = hashes[_BEGINNING:] if one.allowed > 1 else hashes[:_BEGINNING]
+            for remnant in set(own.tolist()):
+                self._index.setdefault(remnant, []).append(one)
+        self._table = np.zeros(1 << _TABLE_BITS, bool)
+        self._table[np.fromiter(self._index, np.uint32) >> (32 - _TABLE_BITS)] = True
 
     def near(self, word: str) -> list[tuple[str, int]]:
         """The terms that the word may be a spelling of, each with its edit distance."""
-        if len(self._states) > _MAX_CACHED_STATES:
-            self._forget_states()
-        reached, moves, terms = self._start
+        return self.spellings([word]).get(word, [])
+
+    def spellings(self, words: list[str]) -> dict[str, list[tuple[str, int]]]:
+        """``near`` for many words at once, less those that spell no term."""
+        hashes = self._remnants(words).ravel()
+        places = np.flatnonzero(self._table.take(hashes >> (32 - _TABLE_BITS)))
+        candidates = {
+            (words[row], one)
+            for row, remnant in zip((places // len(_STRUCK_OUT)).tolist(), hashes[places].tolist())
+            for one in self._index.get(remnant, ())
+            if abs(len(one.term) - len(words[row])) <= one.allowed
+        }
+        found: dict[str, list[tuple[str, int]]] = {}
+        for word, one in candidates:
+            if (edits := one.edits(word)) <= one.allowed:
+                found.setdefault(word, []).append((one.term, edits))
+        return {word: sorted(terms) for word, terms in found.items()}
+
+    def _remnants(self, words: list[str]) -> np.ndarray:
+        """For each word, a hash of what each way to strike out letters leaves of it."""
+        letters = np.array(words, f"U{_BEGINNING}").view(np.uint32).reshape(-1, _BEGINNING)
+        return np.einsum("wl,lr->wr", letters, self._weights)
+
+
+def _remnant_weights() -> np.ndarray:
+    """A letter's factor in each hash: that of its place in the remnant, or 0 if struck out."""
+    factors = np.random.default_rng(0).integers(2**32, size=(2, _BEGINNING), dtype=np.uint32) | 1
+    weights = np.zeros((_BEGINNING, len(_STRUCK_OUT)), np.uint32)
+    for column, struck in enumerate(_STRUCK_OUT):
+        kept = [place for place in range(_BEGINNING) if place not in struck]
+        weights[kept, column] = factors[len(struck) - 1, : len(kept)]
+    return weights
+
+
+class _Automaton:
+    """Its state is where the distance rises and falls from one prefix of the term to the next."""
+
+    def __init__(self, term: str):
+        self.term, self.allowed = term, allowed_edits(term)
+        self._places: dict[str, int] = {}
+        for place, letter in enumerate(term):
+            self._places[letter] = self._places.get(letter, 0) | 1 << place
+
+    def edits(self, word: str) -> int:
+        everywhere = (1 << len(self.term)) - 1
+        rises, falls = everywhere, 0
         for letter in word:
-            if letter not in moves:
-                moves[letter] = self._state(self._after(reached, letter))
-            reached, moves, terms = moves[letter]
-            if not reached:
-                break
-        return terms
-
-    def _forget_states(self) -> None:
-        self._states: dict[tuple, tuple] = {}
-        self._start = self._state([(0, 0)])
-
-    def _after(self, reached: tuple, letter: str) -> list[tuple[int, int]]:
-        """Where a letter leads: it is one too many, or stands for a node's next letter."""
-        moved = []
-        for node, edits in zip(reached[::2], reached[1::2]):
-            children = self._children[node]
-            if edits < self._budgets[node]:
-                moved += [(other, edits + 1) for other in (node, *children.values())]
-            if letter in children:
-                moved.append((children[letter], edits))
-        return moved
-
-    def _state(self, pending: list[tuple[int, int]]) -> tuple:
-        """The deterministic state for these nodes and all that dropped letters lead to."""
-        fewest: dict[int, int] = {}
-        while pending:
-            node, edits = pending.pop()
-            if edits < fewest.get(node, self._budgets[node] + 1):
-                fewest[node] = edits
-                if edits < self._budgets[node]:
-                    pending += [(child, edits + 1) for child in self._children[node].values()]
-        reached = tuple(number for pair in sorted(fewest.items()) for number in pair)
-        if reached not in self._states:
-            ended = ((self._terms[node], n) for node, n in fewest.items() if node in self._terms)
-            terms = sorted((term, edits) for term, edits in ended if edits <= allowed_edits(term))
-            self._states[reached] = reached, {}, terms
-        return self._states[reached]
+            free = self._places.get(letter, 0) | falls
+            free |= ((free & rises) + rises) ^ rises
+            grown, shrunk = (falls | ~(free | rises)) << 1 | 1, (rises & free) << 1
+            rises, falls = (shrunk | ~(free | grown)) & everywhere, grown & free & everywhere
+        return len(word) + rises.bit_count() - falls.bit_count()

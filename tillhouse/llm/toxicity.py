@@ -159,8 +159,9 @@ def _learned_lexicon(examples: DataFrame, given: frozenset[str], max_terms: int)
     @F.arrow_udf("boolean")
     def resembles_a_term(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = AbuseFinder(term_lexicon)
-        for words in batches:
-            yield pa.array([bool(finder.near(word)) for word in words.to_pylist()], pa.bool_())
+        for batch in batches:
+            spellings = finder.spellings(words := batch.to_pylist())
+            yield pa.array([word in spellings for word in words], pa.bool_())
 
     ordinary = vocabulary.where(clean > toxic).where(resembles_a_term("word"))
     return with_words(terms + ordinary.orderBy(clean.desc(), "word").take(20 * max_terms))
