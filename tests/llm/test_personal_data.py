@@ -74,6 +74,15 @@ def test_patterns_find_unseen_forms_and_those_teach_further_patterns(spark):
     assert found_in(spark, texts, max_passes=1)[0] == []
 
 
+def test_a_context_trusted_for_numbers_finds_codes_and_counts_once(spark):
+    texts = ["ring AB-1234/5", "order CD-6789/0", "ring 555-0100"]
+    texts += [f"ring +1 202 555 0{number:03}" for number in range(40)]
+    found = find_personal_data(documents(spark, list(enumerate(texts))), max_passes=1)
+    (code,), other, (number,), *_ = (row.spans for row in sorted(found.documents.collect()))
+    assert code[:3] == ("phone", 5, 14) and code.learned and other == []
+    assert number.confidence == max(row.confidence for row in found.patterns.collect())
+
+
 def test_given_seeds_start_a_kind_and_copies_add_no_weight(spark, large_data_plans):
     badges = [("badge", f"EMP-{number:04}") for number in range(20)]
     seeds = spark.createDataFrame([*badges, (None, "x")], "kind string, entity string")

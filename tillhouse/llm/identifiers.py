@@ -81,13 +81,17 @@ def mentions(text: str) -> list[dict]:
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns that a mention fills, such as ``call me <number>``."""
+    """The lexical patterns that a mention fills, such as ``call me <number>``.
+
+    Each also comes with the slot ``<any>``, through which trust passes from one form to another.
+    """
     entity = text[start:end]
-    slot = "<address>" if "@" in entity else "<code>" if _WORD.search(entity) else "<number>"
+    typed = "<address>" if "@" in entity else "<code>" if _WORD.search(entity) else "<number>"
     before = _WORD.findall(text[max(start - _CONTEXT_CHARACTERS, 0) : start].lower())
     after = _WORD.findall(text[end : end + _CONTEXT_CHARACTERS].lower())
     return [
         " ".join([*before[len(before) - left :], slot, *after[:right]])
+        for slot in (typed, "<any>")
         for left, right in ((1, 0), (2, 0), (1, 1), (0, 2))
         if left <= len(before) and right <= len(after)
     ]

@@ -160,8 +160,12 @@ def _scored_patterns(edges: DataFrame, trusted: DataFrame) -> DataFrame:
 def _scored_entities(edges: DataFrame, patterns: DataFrame) -> DataFrame:
     """Each entity's likeliest kind: the chance that not all of its patterns for it are wrong."""
     not_all_wrong = F.round(1 - F.product(1 - F.col("confidence")), 6)
+    # A typed pattern and its untyped twin are the same evidence, so only the better one counts.
+    context = F.regexp_replace("pattern", "<[a-z]+>", "<>").alias("context")
     return (
         lookup(edges, {"pattern": patterns}, "inner")
+        .groupBy("entity", "kind", context)
+        .agg(F.max("confidence").alias("confidence"))
         .groupBy("entity", "kind")
         .agg(not_all_wrong.alias("confidence"))
         .groupBy("entity")
