@@ -83,6 +83,18 @@ def test_a_context_trusted_for_numbers_finds_codes_and_counts_once(spark):
     assert number.confidence == max(row.confidence for row in found.patterns.collect())
 
 
+def test_a_hot_pattern_does_not_end_the_passes_for_a_small_chain(spark):
+    texts = ["Her beeper shows 77 88 99 again"]
+    for number in range(20):
+        first, second = f"555-01{number:02}", f"555-02{number:02}"
+        texts += [f"Please ring {first} tonight", f"Her beeper shows {second} again"]
+        texts += [f"His pager reads 555-{number + more:04} today" for more in (100, 1000, 1020)]
+        texts += [f"His pager reads {second} today"]
+    texts += [f"Please ring 555-{number} tonight" for number in range(1000, 5000)]
+    texts += [f"Please ring +1 202 55{number:05} tonight" for number in range(24_000)]
+    assert found_in(spark, texts)[0] == [("phone", "77 88 99", True)]
+
+
 def test_given_seeds_start_a_kind_and_copies_add_no_weight(spark, large_data_plans):
     badges = [("badge", f"EMP-{number:04}") for number in range(20)]
     seeds = spark.createDataFrame([*badges, (None, "x")], "kind string, entity string")

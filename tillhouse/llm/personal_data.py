@@ -10,6 +10,7 @@ and those teach further patterns.
 The texts are read once and never shuffled. The graph holds digests of the entities, not their text.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,8 +27,6 @@ from tillhouse.sources.scratch import materialise
 _MENTIONS = "array<struct<kind:string,start:int,end:int,entity:string,patterns:array<string>>>"
 # The normal quantile for the 95% Wilson interval around a pattern's precision.
 _WILSON_Z = 1.96
-# The scores have settled when a pass adds less than this share to the total trust.
-_SETTLED = 0.01
 
 
 class PersonalData(NamedTuple):
@@ -48,7 +47,7 @@ def find_personal_data(
     docs: DataFrame,
     seeds: DataFrame | None = None,
     min_confidence: float = 0.6,
-    max_passes: int = 5,
+    max_passes: int | None = None,
 ) -> PersonalData:
     """Find the checked identifiers in all texts, and those that are used like them.
 
@@ -60,9 +59,10 @@ def find_personal_data(
         seeds: more known identifiers, as ``kind`` and ``entity``, such as staff numbers. Rows with
             a null are ignored.
         min_confidence: the share of a pattern's entities that must surely be of one kind.
-        max_passes: how far trust may travel from the seeds, which limits semantic drift.
+        max_passes: how far trust may travel from the seeds, which limits semantic drift. By default
+            it travels until no pattern and no entity gains any.
     """
-    if not 0.5 < min_confidence <= 1 or max_passes < 1:
+    if not 0.5 < min_confidence <= 1 or (max_passes is not None and max_passes < 1):
         raise ValueError("min_confidence must be above 0.5 and at most 1, and max_passes positive")
     scanned = materialise(_scanned(docs))
     found = scanned.select("row", F.inline("mentions"))
@@ -121,21 +121,28 @@ def _scanned(docs: DataFrame) -> DataFrame:
 
 
 def _bootstrapped(
-    edges: DataFrame, seeds: DataFrame, min_confidence: float, max_passes: int
+    edges: DataFrame, seeds: DataFrame, min_confidence: float, max_passes: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """The trusted entities and the accepted patterns, each with a kind and a confidence."""
-    trusted, learned_trust = seeds, 0.0
-    for _ in range(max_passes):
+    trusted, best = seeds, None
+    for _ in count() if max_passes is None else range(max_passes):
         patterns = materialise(
             _scored_patterns(edges, trusted).where(F.col("confidence") >= min_confidence)
         )
-        if patterns.isEmpty():
+        # Entities gain only through patterns. Holding each pattern against its best score so far
+        # ends the passes even where two kinds take an entity from each other in turn.
+        scores = patterns.withColumn("is_gain", F.lit(True))
+        if best is not None:
+            scores = materialise(
+                scores.unionByName(best.withColumn("is_gain", F.lit(False)))
+                .groupBy("pattern", "kind")
+                .agg(F.max(F.struct("confidence", (~F.col("is_gain")).alias("old"))).alias("top"))
+                .select("pattern", "kind", "top.confidence", (~F.col("top.old")).alias("is_gain"))
+            )
+        if scores.where("is_gain").isEmpty():
             break
         learned = materialise(_scored_entities(edges, patterns).join(seeds, "entity", "anti"))
-        trusted = seeds.unionByName(learned)
-        before, learned_trust = learned_trust, learned.agg(F.sum("confidence")).first()[0] or 0.0
-        if learned_trust <= before * (1 + _SETTLED):
-            break
+        trusted, best = seeds.unionByName(learned), scores
     return trusted, patterns
 
 
