@@ -77,6 +77,18 @@ def test_keys_are_found_and_names_are_left_alone(spark):
     assert sum(caught[len(keys) :]) <= 0.03 * len(names) and not caught[-1]
 
 
+def test_short_keys_are_found_and_short_words_are_left_alone(spark):
+    chance = random.Random(4)
+    alphabets = [alphabet for name, _, alphabet in ENCODINGS if name in ("base32", "base62")]
+    keys = ["".join(chance.choices(one, k=size)) for one in alphabets for size in [12, 16, 19] * 40]
+    words = ["understanding", "Switzerland", "getRequest", "well-known-fact", "2020-01-01"]
+    texts = [f"é {token} end" for token in [*keys, *words]]
+    found = sorted(find_secrets(documents(spark, list(enumerate(texts)))).collect())
+    caught = [row.spans == [("random", 2, len(text) - 4)] for row, text in zip(found, texts)]
+    assert sum(caught[: len(keys)]) >= 0.93 * len(keys)
+    assert not any(row.spans for row in found[len(keys) :])
+
+
 def test_query_digests_the_known_forms(spark, sample_dir):
     texts = spark.read.parquet(f"{sample_dir}/documents.parquet")
     for row in secret_spans(spark, sample_dir).join(texts, "doc_id").collect():

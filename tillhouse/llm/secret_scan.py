@@ -1,10 +1,11 @@
 """Finding credentials by their known forms and by their randomness, with DataFrame functions only.
 
-Every long token is put through the battery of ``randomness.py``. A token counts as a secret unless
-the tests show that it is not random. Those verdicts are held to a false-discovery rate by the
-Benjamini-Hochberg procedure over the corpus' distinct tokens, separately for each encoding and
-band of lengths. So the tests are strict where most tokens are words, and lenient where most are
-keys. The texts are read once and never shuffled, and no token is written to scratch.
+Every long token, and every shorter one that mixes classes of characters, is put through the battery
+of ``randomness.py``. A token counts as a secret unless the tests show that it is not random. Those
+verdicts are held to a false-discovery rate by the Benjamini-Hochberg procedure over the corpus'
+distinct tokens, separately for each encoding and band of lengths. So the tests are strict where
+most tokens are words, and lenient where most are keys. The texts are read once and never shuffled,
+and no token is written to scratch.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,11 @@ KNOWN_FORMS = {
 }
 RANDOM = "random"
 
+_SYMBOL = "[A-Za-z0-9+/_-]"
+_JOINED_WORDS = f"(?:[A-Z]?[a-z]{{2,}}+|[+/_-])++(?!{_SYMBOL})"
+# Ahead lie letters with digits, or capitals after small letters that do not just begin words.
+_MIXED = f"(?={_SYMBOL}*[0-9])(?={_SYMBOL}*[A-Za-z])|(?={_SYMBOL}*[a-z][A-Z])(?!{_JOINED_WORDS})"
+
 _BANDS_PER_DOUBLING = 2
 # P-values are counted on a logarithmic grid, so the procedure needs no global sort.
 _LEVELS_PER_HALVING = 8
@@ -35,7 +41,10 @@ _SMALLEST_P = 2.0**-60
 
 
 def find_secrets(
-    docs: DataFrame, min_length: int = 20, false_discovery_rate: float = 0.01
+    docs: DataFrame,
+    min_length: int = 20,
+    false_discovery_rate: float = 0.01,
+    min_mixed_length: int = 10,
 ) -> DataFrame:
     """``doc_id`` and ``spans`` (``kind``, ``start``, ``end``) for each input row.
 
@@ -45,17 +54,22 @@ def find_secrets(
     passed on, and repeating a row or a token changes no verdict.
 
     Args:
-        min_length: the shortest token to test; the tests can tell little below 20 symbols.
+        min_length: the length from which every token is tested. Below 20 symbols, the tests alone
+            cannot tell words from keys.
         false_discovery_rate: the expected share of truly random tokens among the dismissed ones.
+        min_mixed_length: the length from which tokens that mix letters and digits, or both cases
+            other than as joined words, are tested. These have bands of their own.
     """
-    if min_length < 10:
+    shortest = min(min_length, min_mixed_length)
+    if shortest < 10:
         raise ValueError("Tokens of under 10 symbols cannot be tested for randomness")
     text = text_or_empty()
     known = F.concat(*(_known_spans(text, kind, *form) for kind, form in KNOWN_FORMS.items()))
-    tokens = _matches(text, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
+    start = f"(?<!{_SYMBOL})(?={_SYMBOL}{{{shortest}}})(?:(?={_SYMBOL}{{{min_length}}})|{_MIXED})"
+    tokens = _matches(text, f"{start}{_SYMBOL}+={{0,2}}")
     scanned = materialise(
         docs.select("doc_id", known.alias("known"), tokens.alias("tokens")).withColumn(
-            "tokens", F.transform("tokens", _tested)
+            "tokens", F.transform("tokens", lambda token: _tested(token, min_length))
         )
     )
     dismissed_from = _dismissal_levels(scanned.select(F.inline("tokens")), false_discovery_rate)
@@ -101,15 +115,16 @@ def _known_spans(text: Column, kind: str, pattern: str, group: int, shortest: in
     return F.transform(long_enough, lambda match: _span(kind, match))
 
 
-def _tested(token: Column) -> Column:
+def _tested(token: Column, min_length: int) -> Column:
     def described(result: Column) -> Column:
         band = F.floor(F.log2(F.length(token["text"])) * _BANDS_PER_DOUBLING)
+        short = F.when(F.length(F.translate(token["text"], "=", "")) < min_length, "short")
         halvings = -F.log2(F.greatest(result["p_value"], F.lit(_SMALLEST_P)))
         return F.struct(
             token["start"].alias("start"),
             token["end"].alias("end"),
             F.xxhash64(token["text"]).alias("hash"),
-            F.concat_ws("/", result["encoding"], band).alias("stratum"),
+            F.concat_ws("/", result["encoding"], band, short).alias("stratum"),
             F.floor(halvings * _LEVELS_PER_HALVING).alias("level"),
         )
 
