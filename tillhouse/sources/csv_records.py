@@ -25,16 +25,7 @@ def rejoin_records(text: DataFrame) -> DataFrame:
     Args:
         text: lines with their ``source_file``, file ``split`` and ``place`` in that split.
     """
-    lines = materialise(_with_both_readings(text))
-    reading = F.col("readings")[F.col("beginning")]
-    record = F.col("records_before") + reading["records_before"]
-    lines = lookup(lines, {"split": materialise(_split_beginnings(lines))}).select(
-        *text.columns,
-        record.alias("record"),
-        (record == F.col("records_in_file")).alias("is_unclosed"),
-        (reading["was_open"] == 1).alias("was_open"),
-        (reading["is_open"] == 1).alias("is_open"),
-    )
+    lines = with_records(text)
     pieces = F.sort_array(F.collect_list(F.struct("split", "place", "line_text")))
     rejoined = (
         lines.where("(was_open OR is_open) AND NOT is_unclosed")
@@ -51,6 +42,23 @@ def rejoin_records(text: DataFrame) -> DataFrame:
     return rejoined.unionByName(others.select(rejoined.columns)).drop("record")
 
 
+def with_records(text: DataFrame) -> DataFrame:
+    """Add each line's ``record``, counted from 0 in its file, and whether that ``is_unclosed``.
+
+    ``was_open`` and ``is_open`` tell whether a quoted cell is open before and after the line.
+    """
+    lines = materialise(_with_both_readings(text))
+    reading = F.col("readings")[F.col("beginning")]
+    record = F.col("records_before") + reading["records_before"]
+    return lookup(lines, {"split": materialise(_split_beginnings(lines))}).select(
+        *text.columns,
+        record.alias("record"),
+        (record == F.col("records_in_file")).alias("is_unclosed"),
+        (reading["was_open"] == 1).alias("was_open"),
+        (reading["is_open"] == 1).alias("is_open"),
+    )
+
+
 def _is_open_after(ends: Column, in_order: WindowSpec, beginning: int) -> Column:
     """Chain stretches of text, each of which keeps, flips or sets the state; 1 is inside quotes."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
