@@ -8,7 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
+from tillhouse import execution
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.grouping import totals_per_key
 from tillhouse.operators.kmeans import assign_clusters
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import number_rows
@@ -45,6 +47,16 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark, skewed):
     assert largest_share(joined, F.spark_partition_id()) < 0.3
 
 
+@pytest.mark.parametrize("key", ["key", "id"])
+def test_totals_per_key_equal_a_plain_grouping(skewed, monkeypatch, key):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 2000)
+    rows = skewed.selectExpr("*", "id % 3 AS kind", "id AS amount")
+    amount = F.sum("amount").alias("amount")
+    expected = rows.groupBy(key, "kind").agg(amount)
+    assert rows_of(totals_per_key(rows, [key], [amount], ["kind"])) == rows_of(expected)
+    assert rows_of(totals_per_key(rows, [key])) == rows_of(rows.select(key).distinct())
+
+
 def test_numbers_are_dense_and_follow_the_order(skewed):
     numbered = rows_of(number_rows(skewed.select("key").dropna(), "number", ["key"], after=40))
     assert [number for number, _ in numbered] == list(range(41, 18_041))

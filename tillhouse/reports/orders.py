@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total, total_or_zero
+from tillhouse.operators.grouping import totals_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.running import with_running_totals
 from tillhouse.sources.scratch import materialise
@@ -22,11 +23,10 @@ def revenue_cube(warehouse: Warehouse) -> DataFrame:
     the region, 2 for the segment and 1 for the category.
     """
     sums = total("revenue").alias("revenue"), F.sum("line_count").alias("line_count")
-    order_cells = (
-        warehouse.facts_with(*CUBE_AXES)
-        .groupBy("orderid", *CUBE_AXES)
-        .agg(total("totalsales").alias("revenue"), F.count("*").alias("line_count"))
+    lines = warehouse.facts_with(*CUBE_AXES).withColumns(
+        {"revenue": F.col("totalsales"), "line_count": F.lit(1)}
     )
+    order_cells = totals_per_key(lines, ["orderid"], sums, CUBE_AXES, source=warehouse.facts)
     # Distinct orders do not add up across cells, and counting them per subtotal would shuffle every
     # order sixteen times. But orders that touch the same cells count alike in every subtotal, so
     # the cube is built from those few patterns instead.
@@ -58,11 +58,14 @@ def order_value_summary(warehouse: Warehouse) -> DataFrame:
 
     An order is the lines that share order id, customer and day.
     """
-    orders = (
-        warehouse.facts_with("fulldate", "segment")
-        .where(F.col("orderid").isNotNull())
-        .groupBy("orderid", "customerkey", "fulldate", "segment")
-        .agg(total_or_zero("totalsales").alias("value"), F.count("*").alias("lines"))
+    in_order = F.col("orderid").isNotNull()
+    lines = warehouse.facts_with("fulldate", "segment").where(in_order)
+    orders = totals_per_key(
+        lines.withColumns({"value": F.col("totalsales"), "lines": F.lit(1)}),
+        ["orderid"],
+        sums=[total_or_zero("value").alias("value"), F.sum("lines").alias("lines")],
+        within=["customerkey", "fulldate", "segment"],
+        source=warehouse.facts.where(in_order),
     )
     group = F.struct(month_start("fulldate").alias("period_start"), "segment")
     histogram = materialise(

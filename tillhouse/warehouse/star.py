@@ -58,7 +58,8 @@ class Warehouse:
 
         With ``how="left"`` the other facts stay too, with null attributes.
         """
-        return lookup(self.facts, self._dimensions_with(attributes), how, calendars=["datekey"])
+        dimensions = self._dimensions_with(attributes)
+        return lookup(self.facts, dimensions, how, calendars=["datekey"], sized_by_rows=True)
 
     def key_totals(self, key: str) -> DataFrame:
         """The measures of all facts per value of one of their keys, null included.
