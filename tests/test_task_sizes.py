@@ -1,10 +1,13 @@
-"""More facts make more tasks, not larger ones. All sales are made up for the tests."""
+"""How many rows the jobs shuffle, in all and to one task. All sales are made up for the tests."""
 
 import uuid
 
 import pytest
 
+from tests.helpers import rows_of
 from tillhouse import Warehouse, execution
+from tillhouse.operators.lookup import fits_broadcast
+from tillhouse.plans.flat_export import export_flat_sales, read_flat_sales
 from tillhouse.reports import orders
 from tillhouse.sources.scratch import materialise
 
@@ -76,3 +79,18 @@ def shuffled_rows_per_task(spark, job) -> list[int]:
 def test_order_reports_bound_their_tasks(spark, report, order):
     warehouse = retailer(spark, order)
     assert 0 < max(shuffled_rows_per_task(spark, lambda: report(warehouse).collect())) < 4500
+
+
+def test_flat_export_shuffles_the_facts_of_best_sellers_once(spark, tmp_path, large_data_plans):
+    # Nine lines in ten are of 50 products. The others have rare, unknown or null keys.
+    warehouse = retailer(spark, "id DIV 2", "IF(id % 10 > 0, id % 50, nullif(id % 5003, 70))")
+    limit, split, whole = "spark.sql.autoBroadcastJoinThreshold", tmp_path / "a", tmp_path / "b"
+    spark.conf.set(limit, "20k")
+    assert not any(fits_broadcast(warehouse.table(name)) for name in ("dimcustomer", "dimproduct"))
+    shuffled = shuffled_rows_per_task(spark, lambda: export_flat_sales(warehouse, str(split)))
+    assert LINES < sum(shuffled) < 2 * LINES
+
+    spark.conf.set(limit, "10m")
+    assert export_flat_sales(warehouse, str(whole)) == LINES
+    exported, expected = (rows_of(read_flat_sales(spark, str(out))) for out in (split, whole))
+    assert exported == expected

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import busiest_members, fits_broadcast
 from tillhouse.schemas import AMOUNT, BIGINT, DATE, INT, TEXT, layout
 from tillhouse.sources.csv_reports import read_csv, write_csv
 from tillhouse.warehouse.star import Warehouse
@@ -20,6 +21,8 @@ FLAT_SALES = layout(
     subcategory=TEXT,
     totalsales=AMOUNT,
 )
+_OF_DAY_AND_CUSTOMER = ("fulldate", "year", "customername", "segment", "region")
+_OF_PRODUCT = ("productname", "category", "subcategory")
 
 
 def export_flat_sales(warehouse: Warehouse, out_dir: str) -> int:
@@ -27,12 +30,32 @@ def export_flat_sales(warehouse: Warehouse, out_dir: str) -> int:
 
     A null or unknown key gives null attributes and never drops the fact.
     """
-    attributes = [name for name in FLAT_SALES.names if name not in warehouse.facts.columns]
     folder = F.coalesce(F.col("year").cast("string"), F.lit("undated")).alias("sales_year")
-    rows = warehouse.facts_with(*attributes, how="left").select(*FLAT_SALES.names, folder)
+    rows = _described_facts(warehouse).select(*FLAT_SALES.names, folder)
     return write_csv(rows, f"{out_dir}/flat_sales", folder_per="sales_year")
 
 
 def read_flat_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read an export back. Only empty text differs from the warehouse: it returns as null."""
     return read_csv(spark, f"{out_dir}/flat_sales", FLAT_SALES).drop("sales_year")
+
+
+def _described_facts(warehouse: Warehouse) -> DataFrame:
+    """Every fact with its attributes.
+
+    A shuffle by product is the costly one, as the facts carry their customers' text by then. So
+    where the products are too many to broadcast, the best sellers still are, and only the facts of
+    the others take that shuffle.
+    """
+    facts, key = warehouse.facts, "productkey"
+    products = warehouse.table("dimproduct").select(key, *_OF_PRODUCT)
+    if fits_broadcast(products):
+        return warehouse.facts_with(*_OF_DAY_AND_CUSTOMER, *_OF_PRODUCT, how="left")
+    best_sellers = F.broadcast(busiest_members(facts, key, products))
+    common = warehouse.with_facts(facts.join(best_sellers, key, "left_semi"))
+    others = warehouse.with_facts(facts.join(best_sellers, key, "left_anti"))
+    return (
+        common.facts_with(*_OF_DAY_AND_CUSTOMER, how="left")
+        .join(best_sellers, key, "left")
+        .unionByName(others.facts_with(*_OF_DAY_AND_CUSTOMER, *_OF_PRODUCT, how="left"))
+    )

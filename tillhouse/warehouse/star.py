@@ -53,6 +53,10 @@ class Warehouse:
         """All rows of ``factsales``."""
         return self.table("factsales")
 
+    def with_facts(self, facts: DataFrame) -> "Warehouse":
+        """The same dimensions around other facts."""
+        return Warehouse(lambda name: facts if name == "factsales" else self.table(name))
+
     def facts_with(self, *attributes: str, how: str = "inner") -> DataFrame:
         """The facts found in the dimensions that hold ``attributes``, with those columns added.
 
