@@ -1,6 +1,8 @@
 """How many rows the jobs shuffle, in all and to one task. All sales are made up for the tests."""
 
 import uuid
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -8,7 +10,7 @@ from tests.helpers import rows_of
 from tillhouse import Warehouse, execution
 from tillhouse.operators.lookup import fits_broadcast
 from tillhouse.plans.flat_export import export_flat_sales, read_flat_sales
-from tillhouse.reports import orders
+from tillhouse.reports import baskets, orders
 from tillhouse.sources.scratch import materialise
 
 LINES = 40_000
@@ -94,3 +96,20 @@ def test_flat_export_shuffles_the_facts_of_best_sellers_once(spark, tmp_path, la
     assert export_flat_sales(warehouse, str(whole)) == LINES
     exported, expected = (rows_of(read_flat_sales(spark, str(out))) for out in (split, whole))
     assert exported == expected
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("min_orders", [1, 3])
+def test_pairs_of_bulk_orders_are_counted_in_bounded_tasks(spark, min_orders):
+    bought = {f"O-{order}": range(order * 45, order * 46 + 100) for order in range(12)}
+    lines = [(order, product) for order, products in bought.items() for product in products]
+    facts = spark.createDataFrame(lines * 2, "orderid string, productkey bigint")
+    found = []
+
+    def job():
+        pairs = baskets.product_pairs(Warehouse.of(factsales=facts), min_orders)
+        found.extend(rows_of(pairs, "product_a", "product_b", "pair_orders"))
+
+    assert 0 < max(shuffled_rows_per_task(spark, job)) < 2000
+    counts = Counter(pair for products in bought.values() for pair in combinations(products, 2))
+    assert found and found == sorted((*pair, n) for pair, n in counts.items() if n >= min_orders)

@@ -1,8 +1,12 @@
 """Which products sell in the same orders."""
 
+from math import ceil, sqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.execution import tasks_for
+from tillhouse.operators.grouping import totals_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialise
 from tillhouse.warehouse.star import Warehouse
@@ -16,33 +20,31 @@ def product_pairs(warehouse: Warehouse, min_orders: int = 3) -> DataFrame:
     ``min_orders - 1`` largest orders are never paired up. A wanted pair also occurs in some other
     order, and those few are then counted for it by lookup.
     """
-    items = materialise(warehouse.facts.select("orderid", "productkey").dropna().distinct())
-    sizes = materialise(items.groupBy("orderid").count())
-    largest = sizes.orderBy(F.desc("count"), "orderid").take(max(min_orders - 1, 0))
+    lines = warehouse.facts.select("orderid", "productkey").dropna()
+    items = materialise(totals_per_key(lines, lines.columns))
+    sizes = materialise(_counted(items, "orderid", "size"))
+    largest = sizes.orderBy(F.desc("size"), "orderid").take(max(min_orders - 1, 0))
     is_large = F.col("orderid").isin([row.orderid for row in largest])
+    own_pairs = F.when(~is_large, F.col("size") * (F.col("size") - 1) / 2)
+    all_orders, all_pairs = sizes.agg(F.count("*"), F.sum(own_pairs)).first()
+
+    in_large = items.where(is_large).groupBy("productkey").agg(F.collect_set("orderid"))
     products = materialise(
-        items.groupBy("productkey")
-        .agg(
-            F.count("*").alias("orders"),
-            F.collect_set(F.when(is_large, F.col("orderid"))).alias("large"),
-        )
+        _counted(items, "productkey", "orders")
         .where(F.col("orders") >= min_orders)
+        .join(in_large.toDF("productkey", "large"), "productkey", "left")
+        .withColumn("large", F.coalesce("large", F.array()))
     )
-    paired = lookup(items.where(~is_large), {"productkey": products.select("productkey")}, "inner")
-    pairs = materialise(
-        paired.toDF("orderid", "product_a")
-        .join(paired.toDF("orderid", "product_b"), "orderid")
-        .where("product_a < product_b")
-        .groupBy("product_a", "product_b")
-        .count()
-    )
+    needs = products.select("productkey", (min_orders - F.size("large")).alias("needed"))
+    paired = lookup(items.where(~is_large), {"productkey": needs}, "inner", sized_by_rows=True)
+    pairs = materialise(_pair_counts(paired, items.count(), all_pairs or 0))
     sides = {
         f"product_{side}": products.toDF(f"product_{side}", f"orders_{side}", f"large_{side}")
         for side in "ab"
     }
     both = F.col("count") + F.size(F.array_intersect("large_a", "large_b"))
     return (
-        lookup(pairs, sides)
+        lookup(pairs, sides, sized_by_rows=True)
         .where(both >= min_orders)
         .select(
             "product_a",
@@ -52,6 +54,50 @@ def product_pairs(warehouse: Warehouse, min_orders: int = 3) -> DataFrame:
             "orders_b",
             (both / F.col("orders_a")).alias("confidence_a"),
             (both / F.col("orders_b")).alias("confidence_b"),
-            (both / F.col("orders_a") * sizes.count() / F.col("orders_b")).alias("lift"),
+            (both / F.col("orders_a") * all_orders / F.col("orders_b")).alias("lift"),
+        )
+    )
+
+
+def _counted(items: DataFrame, key: str, name: str) -> DataFrame:
+    return totals_per_key(items.withColumn(name, F.lit(1)), [key], [F.sum(name).alias(name)])
+
+
+def _pair_counts(items: DataFrame, item_count: int, pair_count: float) -> DataFrame:
+    """How many orders hold each pair, where that reaches what is ``needed`` by both its products.
+
+    Products are hashed into blocks, and a task counts one *tile*: the pairs between two blocks.
+    Tiles grow in number with the pairs, not in size, and a bulk order or a best seller is spread
+    over many. Orders travel as lists, so that pairs only arise in the task that counts them.
+    """
+    spark = items.sparkSession
+    blocks = ceil(sqrt(tasks_for(spark, pair_count)))
+    block = F.pmod(F.xxhash64("productkey"), F.lit(blocks)).cast("int")
+    baskets = (
+        items.repartition(tasks_for(spark, item_count), "orderid")
+        .groupBy("orderid", block.alias("block"), "needed")
+        .agg(F.collect_list("productkey").alias("products"))
+        .groupBy("orderid")
+        .agg(F.collect_list(F.struct("block", "needed", "products")).alias("lists"))
+    )
+    tiles = (
+        baskets.select(F.explode("lists").alias("a"), "lists")
+        .select("a", F.explode("lists").alias("b"))
+        .where(F.array_min("a.products") < F.array_max("b.products"))
+        .select(
+            (F.col("a.block") * blocks + F.col("b.block")).alias("tile"),
+            F.greatest("a.needed", "b.needed").alias("needed"),
+            F.col("a.products").alias("product_a"),
+            F.col("b.products").alias("product_b"),
         )
+        .repartitionById(blocks**2, "tile")
+    )
+    return (
+        tiles.withColumn("product_a", F.explode("product_a"))
+        .withColumn("product_b", F.explode("product_b"))
+        .where("product_a < product_b")
+        .groupBy("tile", "needed", "product_a", "product_b")
+        .count()
+        .where("count >= needed")
+        .drop("tile", "needed")
     )
