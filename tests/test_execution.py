@@ -1,9 +1,11 @@
-"""Actions that run side by side."""
+"""Actions that run side by side, or under settings of their own."""
 
 from functools import partial
 from threading import Barrier
 
-from tillhouse.execution import run_together
+from pyspark.sql import SparkSession
+
+from tillhouse.execution import SHUFFLE_PARTITIONS, in_own_session, run_together
 
 
 def test_each_action_has_its_own_copy_of_the_callers_properties(spark):
@@ -18,3 +20,16 @@ def test_each_action_has_its_own_copy_of_the_callers_properties(spark):
     seen = run_together(spark, [partial(action, "totals"), partial(action, "scores")])
     context.setLocalProperty("caller", None)
     assert seen == [("export", "totals"), ("export", "scores")]
+
+
+def test_own_session_inherits_a_checkpoint_folder_given_to_a_running_session(spark, tmp_path):
+    setting = "spark.checkpoint.dir"
+    folder, partitions = spark.conf.get(setting), spark.conf.get(SHUFFLE_PARTITIONS)
+    shared = SparkSession.builder.config(setting, str(tmp_path)).getOrCreate()
+    try:
+        rows = in_own_session(shared.range(5), {SHUFFLE_PARTITIONS: 3})
+    finally:
+        SparkSession.builder.config(setting, folder).getOrCreate()
+    own = rows.sparkSession.conf
+    assert (own.get(setting), own.get(SHUFFLE_PARTITIONS)) == (str(tmp_path), "3")
+    assert rows.count() == 5 and shared.conf.get(SHUFFLE_PARTITIONS) == partitions
